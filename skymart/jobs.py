@@ -11,7 +11,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from skymart import session
-from skymart.plans import marts, physical, reports, staging
+import datetime as dt
+
+from skymart.plans import checks, marts, physical, quality, reports, staging
 from skymart.sources import tables
 
 
@@ -75,6 +77,11 @@ class Feed:
     def operating_wide(self) -> DataFrame:
         return physical.with_operating_airline(self.physical_wide, self.dim_airline)
 
+    def star_marts(self) -> dict[str, DataFrame]:
+        """The five marts as written by a fresh full rebuild."""
+        star = self.built_star()
+        return {name: star.table(name) for name in marts.MARTS}
+
     def built_star(self) -> marts.StarSchema:
         """Run the whole transformation job into a fresh run folder and return the written schema."""
         star, _ = marts.build_star_schema(self.raw, session.new_run_dir(self.spark, "star"))
@@ -139,3 +146,127 @@ def fact_operating_airline(spark: SparkSession, data_dir: str) -> DataFrame:
 def airport_departure_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = Feed(spark, data_dir)
     return reports.airport_departure_delay(feed.fact, feed.dim_airport)
+
+
+# --- data-quality assertions on the marts ---------------------------------------------------------------
+
+def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.check_unique(Feed(spark, data_dir).star_marts())
+
+
+def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.check_not_null(Feed(spark, data_dir).star_marts())
+
+
+def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.check_relationships(Feed(spark, data_dir).star_marts())
+
+
+def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.check_accepted_values(Feed(spark, data_dir).star_marts())
+
+
+def check_fact_grain(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.check_fact_grain(Feed(spark, data_dir).star_marts())
+
+
+def check_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.check_suite(Feed(spark, data_dir).star_marts())
+
+
+# --- raw feed quality ------------------------------------------------------------------------------------
+
+def quarantine_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected raw rows with every failed rule, written to the quarantine layer."""
+    feed = Feed(spark, data_dir)
+    _, rejected = quality.quarantine_split(feed.raw)
+    path = session.new_run_dir(feed.spark, "quarantine") + "/flights"
+    return marts.publish_table(rejected.select("raw_id", "batch_id", "reasons"), path)
+
+
+def raw_exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.raw_exact_duplicates(Feed(spark, data_dir).raw)
+
+
+def payload_key_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.payload_key_inventory(Feed(spark, data_dir).raw)
+
+
+def source_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.source_quality_profile(Feed(spark, data_dir).raw)
+
+
+FRESHNESS_AS_OF = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
+FRESHNESS_MAX_AGE = dt.timedelta(hours=24)
+
+
+def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.source_freshness(Feed(spark, data_dir).raw, FRESHNESS_AS_OF, FRESHNESS_MAX_AGE)
+
+
+def staging_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.staging_null_profile(Feed(spark, data_dir).stg)
+
+
+# --- reports ----------------------------------------------------------------------------------------------
+
+def delay_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.delay_by_route(Feed(spark, data_dir).physical_wide)
+
+
+def delay_by_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    feed = Feed(spark, data_dir)
+    return reports.delay_by_calendar(feed.physical_wide, feed.dim_date)
+
+
+def delay_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.delay_by_hour(Feed(spark, data_dir).physical_wide)
+
+
+def airline_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.airline_reliability(Feed(spark, data_dir).operating_wide)
+
+
+def airport_traffic_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    feed = Feed(spark, data_dir)
+    return reports.airport_traffic_daily(feed.physical_wide, feed.dim_airport)
+
+
+def airport_hourly_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.airport_hourly_peaks(Feed(spark, data_dir).physical_wide)
+
+
+def route_traffic_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.route_traffic_monthly(Feed(spark, data_dir).operating_wide)
+
+
+def codeshare_partners(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.codeshare_partners(Feed(spark, data_dir).flat)
+
+
+def top_delayed_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.top_delayed_routes(Feed(spark, data_dir).physical_wide)
+
+
+def on_time_trend_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.on_time_trend_rolling(Feed(spark, data_dir).operating_wide)
+
+
+def block_time_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.block_time_by_route(Feed(spark, data_dir).physical_wide)
+
+
+def delay_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.delay_histogram(Feed(spark, data_dir).operating_wide)
+
+
+def new_routes_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.new_routes_monthly(Feed(spark, data_dir).physical_wide)
+
+
+def aircraft_utilization_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.aircraft_utilization_daily(Feed(spark, data_dir).physical_wide)
+
+
+def airport_zone_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.airport_zone_variants(Feed(spark, data_dir).stg)

@@ -12,7 +12,7 @@ from pathlib import Path
 SQL_DIR = Path(__file__).parent / "plans" / "sql"
 INPUT_TABLES = {"raw_flights", "api_pages", "extraction_runs", "quota_watermarks"}
 # Relations that are building blocks rather than jobs of their own.
-HELPERS = {"stg_flights_wide", "fact_grain", "physical_wide", "operating_wide"}
+HELPERS = {"stg_flights_wide", "fact_grain", "physical_wide", "operating_wide", "not_null_counts"}
 
 
 def _text(name: str) -> str:
@@ -43,8 +43,11 @@ def sql(name: str) -> str:
     chain: list[str] = []
     _order(name, chain)
     ctes = [f"{dep} AS (\n{_body(dep)}\n)" for dep in chain[:-1]]
+    body = _body(name)
+    if body.upper().startswith("WITH ") and ctes:
+        return "WITH " + ",\n".join(ctes) + ",\n" + body[len("WITH "):]
     head = ("WITH " + ",\n".join(ctes) + "\n") if ctes else ""
-    return head + _body(name)
+    return head + body
 
 
 def names() -> list[str]:
