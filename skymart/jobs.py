@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from skymart import session
 import datetime as dt
 
-from skymart.plans import checks, marts, physical, quality, reports, staging
-from skymart.sources import tables
+from skymart.plans import batches, checks, control, marts, physical, quality, reports, staging
+from skymart.sources import landing, pages, tables
 
 
 class Feed:
@@ -270,3 +270,143 @@ def aircraft_utilization_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def airport_zone_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.airport_zone_variants(Feed(spark, data_dir).stg)
+
+
+# --- landing zone and ingestion ---------------------------------------------------------------------------
+
+def page_unnest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per record of every page whose body holds a data array: (page_id, run, position, record)."""
+    unnested = pages.page_unnest(Feed(spark, data_dir).pages)
+    return unnested.select("page_id", "pipeline_run_id", unnested["position"].cast("int").alias("position"),
+                           "record")
+
+
+def page_count_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pages.page_count_check(Feed(spark, data_dir).pages)
+
+
+def page_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unloadable pages with their reason, written to the page quarantine."""
+    feed = Feed(spark, data_dir)
+    path = session.new_run_dir(feed.spark, "quarantine") + "/pages"
+    return marts.publish_table(pages.page_validation(feed.pages), path)
+
+
+def raw_land(spark: SparkSession, data_dir: str) -> DataFrame:
+    feed = Feed(spark, data_dir)
+    return landing.raw_land(feed.pages, feed.runs)
+
+
+class Ingestion:
+    """One run of the whole ingestion job against a warehouse copy of the raw table.
+
+    Steps: the quota is replayed over the runs; unloadable pages go to the page quarantine; the raw table's
+    touched batches are replaced; each charged run appends a ledger entry; the control table is rewritten as
+    a merge; one audit row per run is appended.
+    """
+
+    def __init__(self, feed: Feed):
+        self.feed = feed
+        self.root = session.new_run_dir(feed.spark, "ingest")
+        self.raw_path = f"{self.root}/raw/flights_raw"
+
+    def run(self) -> DataFrame:
+        feed, spark = self.feed, self.feed.spark
+        landing.write_raw_table(feed.raw, self.raw_path)
+        decisions = marts.publish_table(control.quota_check(feed.runs, feed.watermarks), f"{self.root}/control/decisions")
+        marts.publish_table(pages.page_validation(feed.pages), f"{self.root}/quarantine/pages")
+        winners = landing.batch_winners(feed.pages, feed.runs)
+        landed = landing.raw_land(feed.pages, feed.runs)
+        _, new = landing.replacement(feed.raw, landed, winners)
+        landing.replace_batches(spark, self.raw_path, new, winners)
+        raw_after = landing.read_raw_table(spark, self.raw_path)
+        control.charged_runs(feed.runs, decisions).write.mode("append").parquet(f"{self.root}/control/usage_ledger")
+        marts.publish_table(control.quota_watermark_upsert(feed.runs, feed.watermarks),
+                            f"{self.root}/control/watermarks")
+        audit = control.run_audit(feed.runs, decisions, feed.pages, raw_after)
+        audit.write.mode("append").parquet(f"{self.root}/audit_logs/pipeline_runs")
+        return raw_after
+
+
+def extraction_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw table after landing every loadable page of the landing zone."""
+    return Ingestion(Feed(spark, data_dir)).run()
+
+
+def batch_replace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows removed and inserted per touched batch; the raw table copy is rewritten accordingly."""
+    feed = Feed(spark, data_dir)
+    report = marts.publish_table(landing.batch_replace_report(feed.raw, feed.pages, feed.runs),
+                                 session.new_run_dir(feed.spark, "batch_replace") + "/report")
+    Ingestion(feed).run()
+    return report
+
+
+def quota_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    feed = Feed(spark, data_dir)
+    return control.quota_check(feed.runs, feed.watermarks)
+
+
+def quota_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly usage per source; every charged run is appended to the usage ledger."""
+    feed = Feed(spark, data_dir)
+    decisions = control.quota_check(feed.runs, feed.watermarks)
+    ledger_path = session.new_run_dir(feed.spark, "control") + "/usage_ledger"
+    control.charged_runs(feed.runs, decisions).write.mode("append").parquet(ledger_path)
+    return control.quota_usage(feed.runs, feed.watermarks, decisions)
+
+
+def quota_watermark_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    feed = Feed(spark, data_dir)
+    path = session.new_run_dir(feed.spark, "control") + "/watermarks"
+    return marts.publish_table(control.quota_watermark_upsert(feed.runs, feed.watermarks), path)
+
+
+def run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    feed = Feed(spark, data_dir)
+    ingestion = Ingestion(feed)
+    ingestion.run()
+    return spark.read.parquet(f"{ingestion.root}/audit_logs/pipeline_runs")
+
+
+def run_history_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    feed = Feed(spark, data_dir)
+    return control.run_history_daily(run_audit(spark, data_dir), feed.runs)
+
+
+def quota_refusals_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    feed = Feed(spark, data_dir)
+    return control.quota_refusals_monthly(feed.runs, feed.watermarks)
+
+
+def run_duration_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return control.run_duration_stats(Feed(spark, data_dir).runs)
+
+
+def stale_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    feed = Feed(spark, data_dir)
+    return control.stale_runs(feed.runs, feed.raw)
+
+
+def retry_replacements(spark: SparkSession, data_dir: str) -> DataFrame:
+    feed = Feed(spark, data_dir)
+    return control.retry_replacements(feed.runs, feed.watermarks, feed.raw)
+
+
+# --- landed batches ----------------------------------------------------------------------------------------
+
+def batch_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return batches.batch_coverage_gaps(Feed(spark, data_dir).raw)
+
+
+def batch_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return batches.batch_volume_anomalies(Feed(spark, data_dir).raw)
+
+
+def late_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    return batches.late_snapshots(Feed(spark, data_dir).flat)
+
+
+def batch_lineage_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    feed = Feed(spark, data_dir)
+    return batches.batch_lineage_reconciliation(feed.raw, feed.flat)

@@ -12,7 +12,8 @@ from pathlib import Path
 SQL_DIR = Path(__file__).parent / "plans" / "sql"
 INPUT_TABLES = {"raw_flights", "api_pages", "extraction_runs", "quota_watermarks"}
 # Relations that are building blocks rather than jobs of their own.
-HELPERS = {"stg_flights_wide", "fact_grain", "physical_wide", "operating_wide", "not_null_counts"}
+HELPERS = {"stg_flights_wide", "fact_grain", "physical_wide", "operating_wide", "not_null_counts", "page_envelope",
+           "page_records", "run_batch", "batch_winner", "current_watermark", "charged_run"}
 
 
 def _text(name: str) -> str:
@@ -44,8 +45,9 @@ def sql(name: str) -> str:
     _order(name, chain)
     ctes = [f"{dep} AS (\n{_body(dep)}\n)" for dep in chain[:-1]]
     body = _body(name)
-    if body.upper().startswith("WITH ") and ctes:
-        return "WITH " + ",\n".join(ctes) + ",\n" + body[len("WITH "):]
+    for opener in ("WITH RECURSIVE ", "WITH "):
+        if body.upper().startswith(opener) and ctes:
+            return opener + ",\n".join(ctes) + ",\n" + body[len(opener):]
     head = ("WITH " + ",\n".join(ctes) + "\n") if ctes else ""
     return head + body
 

@@ -6,13 +6,26 @@ from skymart import jobs, oracles
 from tests.compare import assert_same, duck
 
 NAMES = oracles.names()
+# Columns that are fresh on every run (new row ids, load and build times) and so are not compared.
+FRESH = {
+    "raw_land": ("raw_id", "ingestion_timestamp"),
+    "extraction_run": ("raw_id", "ingestion_timestamp"),
+}
+# Columns holding JSON text, compared as JSON values.
+JSON_COLUMNS = {"page_unnest": ("record",), "raw_land": ("raw_payload",), "extraction_run": ("raw_payload",)}
+
+
+def check(spark, data_dir, name):
+    skip = ("updated_at",) + FRESH.get(name, ())
+    assert_same(getattr(jobs, name)(spark, data_dir), duck(data_dir), oracles.sql(name), skip=skip,
+                json_cols=JSON_COLUMNS.get(name, ()))
 
 
 @pytest.mark.parametrize("name", NAMES)
 def test_matches_sql_small(spark, sf_small, name):
-    assert_same(getattr(jobs, name)(spark, sf_small), duck(sf_small), oracles.sql(name))
+    check(spark, sf_small, name)
 
 
 @pytest.mark.parametrize("name", NAMES)
 def test_matches_sql_odd(spark, odd_dir, name):
-    assert_same(getattr(jobs, name)(spark, odd_dir), duck(odd_dir), oracles.sql(name))
+    check(spark, odd_dir, name)
