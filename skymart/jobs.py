@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from skymart import session
 import datetime as dt
 
-from skymart.plans import batches, checks, control, marts, physical, quality, reports, staging
+from skymart.plans import (approximate, batches, checks, control, history, marts, network, operations, physical,
+                           quality, reports, staging)
 from skymart.sources import landing, pages, tables
 
 
@@ -410,3 +411,64 @@ def late_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_lineage_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = Feed(spark, data_dir)
     return batches.batch_lineage_reconciliation(feed.raw, feed.flat)
+
+
+# --- listing history -------------------------------------------------------------------------------------
+
+STATUS_AS_OF = dt.datetime(2026, 5, 15, tzinfo=dt.timezone.utc)
+
+
+def latest_flight_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.latest_flight_status(Feed(spark, data_dir).stg, STATUS_AS_OF)
+
+
+def flight_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.flight_status_history(Feed(spark, data_dir).stg)
+
+
+def status_transition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.status_transition_counts(Feed(spark, data_dir).stg)
+
+
+# --- ground operations and network -----------------------------------------------------------------------
+
+def gate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return operations.gate_conflicts(Feed(spark, data_dir).physical_wide)
+
+
+def aircraft_rotations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return operations.aircraft_rotations(Feed(spark, data_dir).physical_wide)
+
+
+def connection_opportunities(spark: SparkSession, data_dir: str) -> DataFrame:
+    return operations.connection_opportunities(Feed(spark, data_dir).physical_wide)
+
+
+def airport_hub_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    return network.airport_hub_rank(Feed(spark, data_dir).physical_wide)
+
+
+def route_reachability(spark: SparkSession, data_dir: str) -> DataFrame:
+    return network.route_reachability(Feed(spark, data_dir).physical_wide)
+
+
+def airline_code_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return network.airline_code_clusters(Feed(spark, data_dir).stg)
+
+
+# --- approximate answers and sampling ---------------------------------------------------------------------
+
+def delay_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.delay_quantiles_approx(Feed(spark, data_dir).physical_wide)
+
+
+def distinct_listings_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.distinct_listings_approx(Feed(spark, data_dir).stg)
+
+
+def heavy_hitter_routes_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.heavy_hitter_routes_approx(Feed(spark, data_dir).stg)
+
+
+def stratified_record_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.stratified_record_sample(Feed(spark, data_dir).raw)

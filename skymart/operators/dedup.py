@@ -29,3 +29,14 @@ def asc_last(c: Column | str) -> Column:
     """Ascending with NULLs last, as most warehouses sort."""
     c = F.col(c) if isinstance(c, str) else c
     return c.asc_nulls_last()
+
+
+def newest_first_key(ts: Column | str, tie: Column | str) -> Column:
+    """An ordering key whose minimum is the newest ``ts``, ties going to the smallest ``tie``.
+
+    Used with ``min_by`` so a latest-snapshot choice is an ordinary aggregate: it combines map-side and a
+    key holding a large share of the rows is reduced before the shuffle.
+    """
+    ts = F.col(ts) if isinstance(ts, str) else ts
+    tie = F.col(tie) if isinstance(tie, str) else tie
+    return F.struct((-F.unix_micros(ts)).alias("newest"), tie.alias("tie"))
