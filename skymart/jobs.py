@@ -16,6 +16,8 @@ import datetime as dt
 from skymart.plans import (approximate, batches, checks, control, history, marts, network, operations, physical,
                            quality, reports, staging)
 from skymart.sources import landing, pages, tables
+from skymart.streaming import ingest as stream_landing
+from skymart.streaming import live
 
 
 class Feed:
@@ -472,3 +474,36 @@ def heavy_hitter_routes_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stratified_record_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return approximate.stratified_record_sample(Feed(spark, data_dir).raw)
+
+
+# --- streaming --------------------------------------------------------------------------------------------
+# The stream sources read the table files of the data folder; a landing directory that receives new files
+# works the same way.
+
+def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the landing zone's pages as a stream into a copy of the raw table; returns the final table."""
+    feed = Feed(spark, data_dir)
+    job = stream_landing.StreamingIngestion(feed.spark, session.new_run_dir(feed.spark, "stream_ingest"),
+                                            feed.runs, feed.watermarks)
+    job.start_from(feed.raw)
+    return job.run(stream_landing.page_stream(feed.spark, data_dir, "api_pages.parquet", max_files_per_trigger=1))
+
+
+def _raw_stream(feed: Feed, data_dir: str) -> DataFrame:
+    return live.raw_record_stream(feed.spark, data_dir, "raw_flights.parquet", max_files_per_trigger=1)
+
+
+def status_board_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    feed = Feed(spark, data_dir)
+    return live.status_board_upsert(_raw_stream(feed, data_dir), session.new_run_dir(feed.spark, "status_board"))
+
+
+def stream_airport_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    feed = Feed(spark, data_dir)
+    return live.stream_airport_movements(_raw_stream(feed, data_dir),
+                                         session.new_run_dir(feed.spark, "airport_movements"))
+
+
+def stream_delay_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    feed = Feed(spark, data_dir)
+    return live.stream_delay_alerts(_raw_stream(feed, data_dir), session.new_run_dir(feed.spark, "delay_alerts"))

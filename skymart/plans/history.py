@@ -28,7 +28,16 @@ LISTING = ["flight_date", "flight_code", "departure_airport_iata", "arrival_airp
 
 def status_board(stg: DataFrame) -> DataFrame:
     """Newest state of every listing: status, estimated times, last seen and distinct snapshots."""
-    keyed = stg.select(*listing_key(), "raw_id", "ingestion_timestamp", *BOARD_FIELDS)
+    return board_from_snapshots(listing_snapshots(stg))
+
+
+def listing_snapshots(stg: DataFrame) -> DataFrame:
+    """The compact snapshot rows a status board is computed from."""
+    return stg.select(*listing_key(), "raw_id", "ingestion_timestamp", *BOARD_FIELDS)
+
+
+def board_from_snapshots(keyed: DataFrame) -> DataFrame:
+    """One board row per listing from ``listing_snapshots`` rows (copies of a snapshot count once)."""
     latest = F.min_by(F.struct("ingestion_timestamp", *BOARD_FIELDS),
                       newest_first_key("ingestion_timestamp", "raw_id"))
     board = keyed.groupBy(*LISTING).agg(latest.alias("latest"),

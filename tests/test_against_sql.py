@@ -10,9 +10,11 @@ NAMES = oracles.names()
 FRESH = {
     "raw_land": ("raw_id", "ingestion_timestamp"),
     "extraction_run": ("raw_id", "ingestion_timestamp"),
+    "stream_ingest": ("raw_id", "ingestion_timestamp"),
 }
 # Columns holding JSON text, compared as JSON values.
-JSON_COLUMNS = {"page_unnest": ("record",), "raw_land": ("raw_payload",), "extraction_run": ("raw_payload",)}
+JSON_COLUMNS = {"page_unnest": ("record",), "raw_land": ("raw_payload",), "extraction_run": ("raw_payload",),
+                "stream_ingest": ("raw_payload",)}
 
 
 def check(spark, data_dir, name):
