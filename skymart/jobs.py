@@ -9,12 +9,13 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skymart import session
 import datetime as dt
 
-from skymart.plans import (approximate, batches, checks, control, history, marts, network, operations, physical,
-                           quality, reports, staging)
+from skymart.plans import (approximate, batches, checks, control, history, incremental, learning, marts, network,
+                           operations, physical, quality, reports, staging)
 from skymart.sources import landing, pages, tables
 from skymart.streaming import ingest as stream_landing
 from skymart.streaming import live
@@ -507,3 +508,48 @@ def stream_airport_movements(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_delay_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = Feed(spark, data_dir)
     return live.stream_delay_alerts(_raw_stream(feed, data_dir), session.new_run_dir(feed.spark, "delay_alerts"))
+
+
+# --- incremental fact refresh ---------------------------------------------------------------------------
+
+class IncrementalRefresh:
+    """Build the fact, land the landing zone into a raw table copy, refresh only the touched flight dates."""
+
+    def __init__(self, feed: Feed):
+        self.feed = feed
+        self.root = session.new_run_dir(feed.spark, "fact_incremental")
+        self.fact_path = f"{self.root}/marts/fact_flight"
+        self.raw_path = f"{self.root}/raw/flights_raw"
+
+    def run(self) -> DataFrame:
+        feed, spark, root = self.feed, self.feed.spark, self.root
+        incremental.write_fact(incremental.fact_for(feed.stg, F.lit(dt.datetime.now(dt.timezone.utc))),
+                               self.fact_path)
+        landing.write_raw_table(feed.raw, self.raw_path)
+        winners = landing.batch_winners(feed.pages, feed.runs)
+        landed = landing.raw_land(feed.pages, feed.runs)
+        new_rows = marts.publish_table(landing.replacement(feed.raw, landed, winners)[1], f"{root}/landing/new_rows")
+        removed = feed.raw.join(winners.select(*landing.BATCH), landing.BATCH, "left_semi")
+        dates = marts.publish_table(incremental.affected_dates(removed, new_rows), f"{root}/landing/affected_dates")
+        landing.replace_batches(spark, self.raw_path, new_rows, winners)
+        incremental.refresh_fact(spark, self.fact_path, landing.read_raw_table(spark, self.raw_path), dates,
+                                 F.lit(dt.datetime.now(dt.timezone.utc)))
+        return incremental.read_fact(spark, self.fact_path).select(*incremental.INCREMENTAL_COLUMNS)
+
+    def raw_after(self) -> DataFrame:
+        return landing.read_raw_table(self.feed.spark, self.raw_path)
+
+
+def fact_flight_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact after landing the landing zone, refreshed only for the flight dates the landing touched."""
+    return IncrementalRefresh(Feed(spark, data_dir)).run()
+
+
+# --- learning ---------------------------------------------------------------------------------------------
+
+def delay_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    return learning.delay_prediction(Feed(spark, data_dir).operating_wide)
+
+
+def cancellation_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    return learning.cancellation_risk(Feed(spark, data_dir).operating_wide)

@@ -1,9 +1,11 @@
 """Left lookups of dimension keys.
 
-A lookup keeps every input row. The dimension side is broadcast only after its row count has been checked
-against a bound; beyond the bound Spark shuffles both sides, and rows whose lookup code is NULL get a
-spread-out key that can never match, so a mostly-NULL code (such as the aircraft transponder) does not pile
-up in one shuffle partition.
+A lookup keeps every input row. A dimension whose row count is known to be within ``BROADCAST_MAX_ROWS``
+(for example one just written and counted) is broadcast. Otherwise no hint is given and Spark decides at
+run time: adaptive execution measures the dimension's shuffle output and turns the join into a broadcast
+join only below ``spark.sql.adaptive.autoBroadcastJoinThreshold``, keeping the sort-merge join beyond it.
+For that shuffled case, rows whose lookup code is NULL get a spread-out key that can never match, so a
+mostly-NULL code (such as the aircraft transponder) does not pile up in one shuffle partition.
 """
 
 from __future__ import annotations
@@ -27,12 +29,11 @@ def lookup(df: DataFrame, code: Column, dim: DataFrame, dim_code: Column, value:
     """Add ``out`` = ``value`` of the ``dim`` row whose ``dim_code`` equals ``code``; NULL when none does.
 
     ``dim_code`` must be unique in ``dim`` so the row count is kept. NULL never matches (plain equality).
-    ``broadcast`` may be decided by the caller from a known row count; by default it is checked here.
+    ``broadcast=True`` is for callers that know the dimension's row count is within the bound; otherwise the
+    join strategy is left to adaptive execution.
     """
     k, dk = f"__{out}_code", f"__{out}_dim_code"
     right = dim.select(dim_code.alias(dk), value.alias(out)).filter(F.col(dk).isNotNull())
-    if broadcast is None:
-        broadcast = fits(right, BROADCAST_MAX_ROWS)
     if broadcast:
         left = df.withColumn(k, code)
         right = F.broadcast(right)

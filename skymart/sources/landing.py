@@ -108,7 +108,8 @@ def read_raw_table(spark: SparkSession, path: str) -> DataFrame:
 
 def write_raw_table(df: DataFrame, path: str) -> None:
     """Write a whole raw table, one partition per batch."""
-    df.select(*RAW_COLUMNS).write.mode("overwrite").partitionBy(*reversed(BATCH)).parquet(path)
+    (df.select(*RAW_COLUMNS).repartition(*BATCH).write.mode("overwrite")
+     .partitionBy(*reversed(BATCH)).parquet(path))
 
 
 def replace_batches(spark: SparkSession, path: str, new_rows: DataFrame, winners: DataFrame) -> None:
@@ -122,5 +123,5 @@ def replace_batches(spark: SparkSession, path: str, new_rows: DataFrame, winners
                            F.lit(None).cast("string").alias("pipeline_run_id"),
                            F.lit(None).cast("timestamp").alias("ingestion_timestamp"),
                            F.lit(None).cast("string").alias("raw_payload"))
-    (new_rows.select(*RAW_COLUMNS).unionByName(markers).write.mode("overwrite")
+    (new_rows.select(*RAW_COLUMNS).unionByName(markers).repartition(*BATCH).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(*reversed(BATCH)).parquet(path))

@@ -24,14 +24,27 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Give a scan at least as many partitions as the session has cores.
+
+    JSON parsing is the heavy step of most jobs; a small table stored as one Parquet row group arrives as a
+    single split and would be parsed by one task. A large table already arrives in many splits and is
+    returned unchanged, so no shuffle is added where the data is big.
+    """
+    target = partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def raw_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed records: one row per inserted record, payload kept as JSON text."""
-    return read_table(spark, data_dir, "raw_flights").select(*RAW_COLUMNS)
+    return spread(read_table(spark, data_dir, "raw_flights").select(*RAW_COLUMNS))
 
 
 def api_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Response pages waiting in the landing zone, one row per page."""
-    return read_table(spark, data_dir, "api_pages").select(*PAGE_COLUMNS)
+    return spread(read_table(spark, data_dir, "api_pages").select(*PAGE_COLUMNS))
 
 
 def extraction_runs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,7 +60,7 @@ class StreamingIngestion:
             F.col("run_endpoint").alias("source_endpoint"), "batch_id", "pipeline_run_id", "execution_start")
         owners.write.mode("overwrite").parquet(f"{self.owners_path}/{epoch}")
         landed = landing.raw_land(pages, self.runs, dt.datetime.now(dt.timezone.utc), salt=f"{self.root}|{epoch_id}")
-        landed.write.mode("overwrite").partitionBy("batch_id").parquet(f"{self.records_path}/{epoch}")
+        landed.repartition("batch_id").write.mode("overwrite").partitionBy("batch_id").parquet(f"{self.records_path}/{epoch}")
 
         touched = spark.read.parquet(f"{self.owners_path}/{epoch}").select(*landing.BATCH).distinct()
         all_owners = spark.read.option("basePath", self.owners_path).parquet(self.owners_path)

@@ -53,7 +53,7 @@ class KeyedTable:
         spark = self.spark
         keyed = rows.withColumn(KEY, key_of(self.key_cols))
         epoch_dir = f"{self.store}/epoch={epoch_id}"
-        keyed.write.mode("overwrite").partitionBy(self.part_col).parquet(epoch_dir)
+        keyed.repartition(self.part_col).write.mode("overwrite").partitionBy(self.part_col).parquet(epoch_dir)
         store_schema = StructType(keyed.schema.fields + [StructField("epoch", IntegerType())])
         history = spark.read.schema(store_schema).option("basePath", self.store).parquet(self.store).drop("epoch")
         batch = spark.read.schema(keyed.schema).parquet(epoch_dir)
@@ -70,7 +70,7 @@ class KeyedTable:
         staged = f"{self.root}/staged/epoch={epoch_id}"
         merged.write.mode("overwrite").parquet(staged)
         staged_df = spark.read.schema(merged.schema).parquet(staged)
-        (staged_df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (staged_df.repartition(self.part_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(self.part_col).parquet(self.table))
         if self.table_schema is None:
             self.table_schema = StructType([f for f in merged.schema.fields if f.name != self.part_col]
