@@ -7,7 +7,7 @@ value that does not convert gives NULL instead of failing the job, and ``quarant
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # An ISO calendar date, nothing more; Spark's date cast alone would also accept "2026" or "2026-03".
@@ -59,11 +59,24 @@ CODESHARE_PATH = "$.flight.codeshared"
 MODELLED_PATHS = [path[2:] for _, path, _ in PAYLOAD_FIELDS] + [CODESHARE_PATH[2:]]
 
 
+VARIANT = "__payload"
+
+
 def parse(text: Column) -> Column:
     """Parse JSON text into a variant; text that is not valid JSON gives NULL."""
     return F.try_parse_json(text)
 
 
+def with_variant(raw: DataFrame, text: str = "raw_payload") -> DataFrame:
+    """Add the parsed payload as a column of its own.
+
+    Paths are then read from that column. Writing the parse inline in every path expression would leave
+    parses inside conditional branches, which whole-stage code generation does not share, so a record could
+    be parsed once per rule instead of once.
+    """
+    return raw.withColumn(VARIANT, parse(F.col(text)))
+
+
 def text_at(v: Column, path: str) -> Column:
     """The value at ``path`` as text, byte for byte for JSON strings."""
     return F.try_variant_get(v, path, "string")

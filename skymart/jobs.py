@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,8 +47,16 @@ class Feed:
 
     @cached_property
     def flat(self) -> DataFrame:
-        """Flattened feed with ``source_endpoint`` and ``codeshare_is_object``."""
-        return staging.flatten(self.raw, keep_extras=True)
+        """Flattened feed with ``source_endpoint`` and ``codeshare_is_object``, written once as the job's
+        staging table so that every later step reads typed columns instead of parsing JSON again."""
+        path = session.new_run_dir(self.spark, "staging") + "/stg_flights"
+        return marts.publish_table(staging.flatten(self.raw, keep_extras=True), path)
+
+    @cached_property
+    def envelopes(self) -> DataFrame:
+        """Pages with their parsed envelope, parsed once for all steps of a job (kept in executor memory
+        and disk; lost blocks are recomputed)."""
+        return pages.with_envelope(self.pages).persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def stg(self) -> DataFrame:
@@ -183,9 +192,8 @@ def check_suite(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected raw rows with every failed rule, written to the quarantine layer."""
     feed = Feed(spark, data_dir)
-    _, rejected = quality.quarantine_split(feed.raw)
-    path = session.new_run_dir(feed.spark, "quarantine") + "/flights"
-    return marts.publish_table(rejected.select("raw_id", "batch_id", "reasons"), path)
+    _, rejected = quality.quarantine_split(feed.raw, session.new_run_dir(feed.spark, "quarantine") + "/flights")
+    return rejected.select("raw_id", "batch_id", "reasons")
 
 
 def raw_exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -318,16 +326,16 @@ class Ingestion:
         feed, spark = self.feed, self.feed.spark
         landing.write_raw_table(feed.raw, self.raw_path)
         decisions = marts.publish_table(control.quota_check(feed.runs, feed.watermarks), f"{self.root}/control/decisions")
-        marts.publish_table(pages.page_validation(feed.pages), f"{self.root}/quarantine/pages")
-        winners = landing.batch_winners(feed.pages, feed.runs)
-        landed = landing.raw_land(feed.pages, feed.runs)
+        marts.publish_table(pages.page_validation(feed.envelopes), f"{self.root}/quarantine/pages")
+        winners = landing.batch_winners(feed.envelopes, feed.runs)
+        landed = landing.raw_land(feed.envelopes, feed.runs)
         _, new = landing.replacement(feed.raw, landed, winners)
         landing.replace_batches(spark, self.raw_path, new, winners)
         raw_after = landing.read_raw_table(spark, self.raw_path)
         control.charged_runs(feed.runs, decisions).write.mode("append").parquet(f"{self.root}/control/usage_ledger")
         marts.publish_table(control.quota_watermark_upsert(feed.runs, feed.watermarks),
                             f"{self.root}/control/watermarks")
-        audit = control.run_audit(feed.runs, decisions, feed.pages, raw_after)
+        audit = control.run_audit(feed.runs, decisions, feed.envelopes, raw_after)
         audit.write.mode("append").parquet(f"{self.root}/audit_logs/pipeline_runs")
         return raw_after
 
@@ -340,7 +348,7 @@ def extraction_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows removed and inserted per touched batch; the raw table copy is rewritten accordingly."""
     feed = Feed(spark, data_dir)
-    report = marts.publish_table(landing.batch_replace_report(feed.raw, feed.pages, feed.runs),
+    report = marts.publish_table(landing.batch_replace_report(feed.raw, feed.envelopes, feed.runs),
                                  session.new_run_dir(feed.spark, "batch_replace") + "/report")
     Ingestion(feed).run()
     return report
@@ -526,8 +534,8 @@ class IncrementalRefresh:
         incremental.write_fact(incremental.fact_for(feed.stg, F.lit(dt.datetime.now(dt.timezone.utc))),
                                self.fact_path)
         landing.write_raw_table(feed.raw, self.raw_path)
-        winners = landing.batch_winners(feed.pages, feed.runs)
-        landed = landing.raw_land(feed.pages, feed.runs)
+        winners = landing.batch_winners(feed.envelopes, feed.runs)
+        landed = landing.raw_land(feed.envelopes, feed.runs)
         new_rows = marts.publish_table(landing.replacement(feed.raw, landed, winners)[1], f"{root}/landing/new_rows")
         removed = feed.raw.join(winners.select(*landing.BATCH), landing.BATCH, "left_semi")
         dates = marts.publish_table(incremental.affected_dates(removed, new_rows), f"{root}/landing/affected_dates")

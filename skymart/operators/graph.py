@@ -29,9 +29,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
     ``nodes`` has a ``node`` column and ``edges`` has ``src`` and ``dst``. Returns (node, component).
     """
+    session.checkpoint_dir(nodes.sparkSession)
     links = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    links = links.filter(F.col("src") != F.col("dst")).distinct()
-    labels = nodes.select("node", F.col("node").alias("component")).distinct()
+    links = links.filter(F.col("src") != F.col("dst")).distinct().checkpoint(eager=True)
+    labels = nodes.select("node", F.col("node").alias("component")).distinct().checkpoint(eager=True)
     for i in range(1, MAX_ITERATIONS + 1):
         offers = links.join(labels.withColumnRenamed("node", "src"), "src").select(
             F.col("dst").alias("node"), F.col("component").alias("offer"))
@@ -101,8 +102,9 @@ def bfs_levels(edges: DataFrame, origin: DataFrame) -> DataFrame:
 
     ``origin`` is a one-row DataFrame with a ``node`` column; ``edges`` has ``src`` and ``dst``.
     """
-    links = edges.select("src", "dst").distinct()
-    visited = origin.select("node", F.lit(0).alias("level"))
+    session.checkpoint_dir(edges.sparkSession)
+    links = edges.select("src", "dst").distinct().checkpoint(eager=True)
+    visited = origin.select("node", F.lit(0).alias("level")).checkpoint(eager=True)
     frontier = visited
     for i in range(1, MAX_ITERATIONS + 1):
         reached = frontier.join(links, frontier["node"] == links["src"]).select(F.col("dst").alias("node")).distinct()

@@ -45,14 +45,23 @@ def _any(conds: list[Column]) -> Column:
 
 
 def with_reasons(raw: DataFrame) -> DataFrame:
-    return raw.withColumn("reasons", rejection_reasons(payload.parse(F.col("raw_payload"))))
+    parsed = payload.with_variant(raw)
+    return parsed.withColumn("reasons", rejection_reasons(F.col(payload.VARIANT))).drop(payload.VARIANT)
 
 
-def quarantine_split(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split raw rows into (valid, rejected); rejected rows carry ``reasons``. Together they are the input."""
-    checked = with_reasons(raw)
-    failed = F.size("reasons") > 0
-    return checked.filter(~failed).drop("reasons"), checked.filter(failed)
+def quarantine_split(raw: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Split raw rows into (valid, rejected) in one pass; rejected rows carry ``reasons``.
+
+    Every row is checked once and written once under ``path``, partitioned by a ``rejected`` flag; the two
+    sides are then read back by partition. Filtering on the computed reasons instead would let the optimizer
+    push the filter below the parse and repeat the JSON parse inside the predicate.
+    """
+    checked = with_reasons(raw).withColumn("rejected", F.size("reasons") > 0)
+    checked.write.mode("overwrite").partitionBy("rejected").parquet(path)
+    stored = raw.sparkSession.read.schema(checked.schema).parquet(path)
+    valid = stored.filter(~F.col("rejected")).drop("reasons", "rejected")
+    rejected = stored.filter(F.col("rejected")).drop("rejected")
+    return valid, rejected
 
 
 def raw_exact_duplicates(raw: DataFrame) -> DataFrame:
@@ -71,7 +80,8 @@ def payload_key_inventory(raw: DataFrame, max_depth: int = 32) -> DataFrame:
     Each level explodes the objects of the level above into (path, value); paths are counted per level with
     partial aggregation, so only one row per path and task is shuffled. The loop runs once per nesting level.
     """
-    frontier = raw.select(F.lit(None).cast("string").alias("path"), payload.parse(F.col("raw_payload")).alias("v"))
+    frontier = payload.with_variant(raw).select(F.lit(None).cast("string").alias("path"),
+                                                F.col(payload.VARIANT).alias("v"))
     levels = []
     for _ in range(max_depth):
         children = frontier.select("path", F.explode(_as_object(F.col("v"))).alias("key", "child")).select(
@@ -94,7 +104,8 @@ def _is_offset(tz: Column) -> Column:
 
 def source_quality_profile(flat_raw: DataFrame) -> DataFrame:
     """Known source defects counted per landed batch (source_endpoint, batch_id), every row counted."""
-    v = payload.parse(F.col("raw_payload"))
+    flat_raw = payload.with_variant(flat_raw)
+    v = F.col(payload.VARIANT)
     dep_tz, arr_tz = payload.text_at(v, "$.departure.timezone"), payload.text_at(v, "$.arrival.timezone")
     dep_s, arr_s = payload.instant_at(v, "$.departure.scheduled"), payload.instant_at(v, "$.arrival.scheduled")
     aircraft = F.variant_get(v, "$.aircraft", "variant")

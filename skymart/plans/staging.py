@@ -26,11 +26,12 @@ def flatten(raw: DataFrame, keep_extras: bool = False) -> DataFrame:
     With ``keep_extras`` the result also carries ``source_endpoint`` and ``codeshare_is_object`` (the
     codeshare key holds an object, not JSON null), which later models need and staging does not publish.
     """
-    v = payload.parse(F.col("raw_payload"))
+    parsed = payload.with_variant(raw)
+    v = F.col(payload.VARIANT)
     extras = []
     if keep_extras:
         extras = [F.col(SOURCE_ENDPOINT), payload.is_object_at(v, payload.CODESHARE_PATH).alias(CODESHARE_OBJECT)]
-    return raw.select(*[F.col(c) for c in LINEAGE], *payload.flattened_columns(v), *extras)
+    return parsed.select(*[F.col(c) for c in LINEAGE], *payload.flattened_columns(v), *extras)
 
 
 def stg_flights(raw: DataFrame) -> DataFrame:

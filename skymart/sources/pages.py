@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 PAGE_REASONS = ["http_error", "no_body", "bad_json", "no_data"]
+ENVELOPE_COLUMNS = {"body", "parse_ok", "data", "declared_raw", "loadable"}
 
 
 def body_variant(body: Column) -> Column:
@@ -27,7 +28,13 @@ def data_array(v: Column) -> Column:
 
 
 def with_envelope(pages: DataFrame) -> DataFrame:
-    """Add ``parse_ok`` (an object parsed), ``data`` (the record array or NULL) and ``loadable``."""
+    """Add ``parse_ok`` (an object parsed), ``data`` (the record array or NULL) and ``loadable``.
+
+    Pages that already carry these columns are returned as they are, so a job can parse its pages once and
+    hand the result to every step.
+    """
+    if "loadable" in pages.columns:
+        return pages
     v = body_variant(F.col("body"))
     parsed = pages.withColumn("__v", v)
     ok = is_object(F.col("__v"))
@@ -79,7 +86,7 @@ def page_unnest(pages: DataFrame, loadable_only: bool = False) -> DataFrame:
     env = with_envelope(pages)
     if loadable_only:
         env = env.filter(F.col("loadable"))
-    kept = [c for c in pages.columns if c != "body"]
+    kept = [c for c in pages.columns if c not in ENVELOPE_COLUMNS]
     paired = F.arrays_zip(F.col("data").alias("v"), element_texts(F.col("body")).alias("t"))
     exploded = env.select(*kept, F.posexplode(paired).alias("position", "element"))
     v, t = F.col("element.v"), F.col("element.t")
