@@ -106,22 +106,37 @@ def read_raw_table(spark: SparkSession, path: str) -> DataFrame:
             .filter(F.col("raw_id").isNotNull()).select(*RAW_COLUMNS))
 
 
+def _clustered(df: DataFrame) -> DataFrame:
+    """Rows of one hour and source together, so each hour is written as a few files, one source per file."""
+    return df.select(*RAW_COLUMNS).repartition("batch_id", "source_endpoint")
+
+
 def write_raw_table(df: DataFrame, path: str) -> None:
-    """Write a whole raw table, one partition per batch."""
-    (df.select(*RAW_COLUMNS).repartition(*BATCH).write.mode("overwrite")
-     .partitionBy(*reversed(BATCH)).parquet(path))
+    """Write a whole raw table, one partition per batch hour."""
+    _clustered(df).write.mode("overwrite").partitionBy("batch_id").parquet(path)
+
+
+def _markers(hours: DataFrame) -> DataFrame:
+    return hours.select(F.lit(None).cast("string").alias("raw_id"), F.lit(None).cast("string").alias("source_endpoint"),
+                        "batch_id", F.lit(None).cast("string").alias("pipeline_run_id"),
+                        F.lit(None).cast("timestamp").alias("ingestion_timestamp"),
+                        F.lit(None).cast("string").alias("raw_payload"))
 
 
 def replace_batches(spark: SparkSession, path: str, new_rows: DataFrame, winners: DataFrame) -> None:
-    """Overwrite exactly the partitions of the touched batches with their new rows.
+    """Rewrite exactly the hours of the touched batches: other sources' rows stay, touched batches are replaced.
 
-    Touched batches that receive no rows get one marker row so their partition is replaced too.
+    The new content of the touched hours is staged in a folder of its own first (a table cannot be overwritten
+    while the same job reads it), then swapped in with dynamic partition overwrite.
     """
-    present = new_rows.select(*BATCH).distinct()
-    empty = winners.select(*BATCH).join(present, BATCH, "left_anti")
-    markers = empty.select(F.lit(None).cast("string").alias("raw_id"), "source_endpoint", "batch_id",
-                           F.lit(None).cast("string").alias("pipeline_run_id"),
-                           F.lit(None).cast("timestamp").alias("ingestion_timestamp"),
-                           F.lit(None).cast("string").alias("raw_payload"))
-    (new_rows.select(*RAW_COLUMNS).unionByName(markers).repartition(*BATCH).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(*reversed(BATCH)).parquet(path))
+    hours = winners.select("batch_id").distinct()
+    current = read_raw_table(spark, path).join(F.broadcast(hours) if fits(hours, BROADCAST_MAX_ROWS) else hours,
+                                               "batch_id", "left_semi")
+    kept = current.join(winners.select(*BATCH), BATCH, "left_anti")
+    content = kept.unionByName(new_rows.select(*RAW_COLUMNS))
+    staged = f"{path.rstrip('/')}_staging/{uuid.uuid4().hex}"
+    content.write.mode("overwrite").parquet(staged)
+    written = spark.read.schema(RAW_SCHEMA).parquet(staged)
+    empty_hours = hours.join(written.select("batch_id").distinct(), "batch_id", "left_anti")
+    (_clustered(written.unionByName(_markers(empty_hours))).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
