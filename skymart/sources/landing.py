@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skymart.functions import calendar
-from skymart.operators.lookup import BROADCAST_MAX_ROWS, fits
 from skymart.sources import pages as page_ops
 from skymart.sources.tables import RAW_COLUMNS
 
@@ -68,11 +67,12 @@ def batch_winners(pages: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def replacement(raw: DataFrame, landed: DataFrame, winners: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(untouched rows of ``raw``, new rows of the winning runs) for a batch replacement."""
-    small = fits(winners, BROADCAST_MAX_ROWS)
-    w = F.broadcast(winners) if small else winners
-    kept = raw.join(w.select(*BATCH), BATCH, "left_anti")
-    new = landed.join(w, BATCH, "inner").filter(F.col("pipeline_run_id") == F.col("winning_run_id")).select(
+    """(untouched rows of ``raw``, new rows of the winning runs) for a batch replacement.
+
+    The touched batches are one row per batch of the landing; adaptive execution broadcasts them when small.
+    """
+    kept = raw.join(winners.select(*BATCH), BATCH, "left_anti")
+    new = landed.join(winners, BATCH, "inner").filter(F.col("pipeline_run_id") == F.col("winning_run_id")).select(
         *RAW_COLUMNS)
     return kept, new
 
@@ -126,17 +126,13 @@ def _markers(hours: DataFrame) -> DataFrame:
 def replace_batches(spark: SparkSession, path: str, new_rows: DataFrame, winners: DataFrame) -> None:
     """Rewrite exactly the hours of the touched batches: other sources' rows stay, touched batches are replaced.
 
-    The new content of the touched hours is staged in a folder of its own first (a table cannot be overwritten
-    while the same job reads it), then swapped in with dynamic partition overwrite.
+    One job reads the touched hours (partition-pruned), drops the touched batches, adds the new rows and a
+    marker row per hour, and swaps the hours in with dynamic partition overwrite, which stages its output
+    and replaces the partitions only when the job commits, so the read sees the old files throughout.
     """
     hours = winners.select("batch_id").distinct()
-    current = read_raw_table(spark, path).join(F.broadcast(hours) if fits(hours, BROADCAST_MAX_ROWS) else hours,
-                                               "batch_id", "left_semi")
+    current = read_raw_table(spark, path).join(hours, "batch_id", "left_semi")
     kept = current.join(winners.select(*BATCH), BATCH, "left_anti")
-    content = kept.unionByName(new_rows.select(*RAW_COLUMNS))
-    staged = f"{path.rstrip('/')}_staging/{uuid.uuid4().hex}"
-    content.write.mode("overwrite").parquet(staged)
-    written = spark.read.schema(RAW_SCHEMA).parquet(staged)
-    empty_hours = hours.join(written.select("batch_id").distinct(), "batch_id", "left_anti")
-    (_clustered(written.unionByName(_markers(empty_hours))).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
+    content = kept.unionByName(new_rows.select(*RAW_COLUMNS)).unionByName(_markers(hours))
+    (_clustered(content).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("batch_id").parquet(path))

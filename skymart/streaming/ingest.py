@@ -47,6 +47,15 @@ class StreamingIngestion:
         self.watermarks = watermarks
         self.owners_path = f"{self.root}/landing/owners"
         self.records_path = f"{self.root}/landing/records"
+        self.decisions_path = f"{self.root}/control/decisions"
+        self._decisions: DataFrame | None = None
+
+    def decisions(self) -> DataFrame:
+        """The quota replay over the run log, computed once per stream run and read by every micro-batch."""
+        if self._decisions is None:
+            control.quota_check(self.runs, self.watermarks).write.mode("overwrite").parquet(self.decisions_path)
+            self._decisions = self.spark.read.parquet(self.decisions_path)
+        return self._decisions
 
     def start_from(self, raw: DataFrame) -> None:
         """Write the starting raw table (before any page is consumed)."""
@@ -54,6 +63,7 @@ class StreamingIngestion:
 
     def process(self, pages: DataFrame, epoch_id: int) -> None:
         spark, epoch = self.spark, f"epoch={epoch_id}"
+        pages = page_ops.with_envelope(pages).persist()
         page_ops.page_validation(pages).write.mode("overwrite").parquet(f"{self.root}/quarantine/pages/{epoch}")
         loadable = page_ops.with_envelope(pages).filter("loadable").select("pipeline_run_id").distinct()
         owners = landing.run_batches(self.runs).join(loadable, "pipeline_run_id").select(
@@ -74,12 +84,13 @@ class StreamingIngestion:
             F.col("pipeline_run_id") == F.col("winning_run_id")).select(*landing.RAW_COLUMNS)
         landing.replace_batches(spark, self.raw_path, new_rows, winners)
 
-        decisions = control.quota_check(self.runs, self.watermarks)
+        decisions = self.decisions()
         epoch_runs = self.runs.join(pages.select("pipeline_run_id").distinct(), "pipeline_run_id", "left_semi")
         raw_after = landing.read_raw_table(spark, self.raw_path).join(epoch_runs.select("pipeline_run_id"),
                                                                       "pipeline_run_id", "left_semi")
         control.run_audit(epoch_runs, decisions, pages, raw_after).write.mode("overwrite").parquet(
             f"{self.root}/audit_logs/pipeline_runs/{epoch}")
+        pages.unpersist()
 
     def run(self, pages_stream: DataFrame) -> DataFrame:
         run_to_end(pages_stream.writeStream.foreachBatch(self.process), f"{self.root}/_checkpoint")
