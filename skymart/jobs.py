@@ -25,9 +25,12 @@ from skymart.streaming import live
 class Feed:
     """Lazily built relations of one data folder; nothing runs until a job acts."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, staging_table: str | None = None):
+        """``staging_table`` names an already written flattened feed (as ``build_star_schema`` writes it);
+        without one, a job flattens the raw table once into its own run folder."""
         self.spark = session.prepare(spark)
         self.data_dir = data_dir
+        self.staging_table = staging_table
 
     @cached_property
     def raw(self) -> DataFrame:
@@ -49,6 +52,8 @@ class Feed:
     def flat(self) -> DataFrame:
         """Flattened feed with ``source_endpoint`` and ``codeshare_is_object``, written once as the job's
         staging table so that every later step reads typed columns instead of parsing JSON again."""
+        if self.staging_table:
+            return self.spark.read.parquet(self.staging_table)
         path = session.new_run_dir(self.spark, "staging") + "/stg_flights"
         return marts.publish_table(staging.flatten(self.raw, keep_extras=True), path)
 
@@ -317,14 +322,18 @@ class Ingestion:
     a merge; one audit row per run is appended.
     """
 
-    def __init__(self, feed: Feed):
+    def __init__(self, feed: Feed, raw_table: str | None = None):
+        """``raw_table`` is the path of the warehouse raw table to land into; without one, the feed's raw
+        table is first copied into a raw table of the run folder."""
         self.feed = feed
         self.root = session.new_run_dir(feed.spark, "ingest")
-        self.raw_path = f"{self.root}/raw/flights_raw"
+        self.raw_path = raw_table or f"{self.root}/raw/flights_raw"
+        self.copy_raw = raw_table is None
 
     def run(self) -> DataFrame:
         feed, spark = self.feed, self.feed.spark
-        landing.write_raw_table(feed.raw, self.raw_path)
+        if self.copy_raw:
+            landing.write_raw_table(feed.raw, self.raw_path)
         decisions = marts.publish_table(control.quota_check(feed.runs, feed.watermarks), f"{self.root}/control/decisions")
         marts.publish_table(pages.page_validation(feed.envelopes), f"{self.root}/quarantine/pages")
         winners = landing.batch_winners(feed.envelopes, feed.runs)

@@ -4,7 +4,9 @@ Every micro-batch first writes its compact rows to an epoch folder of a history
 folder, so a replayed epoch after a restart writes the same data again instead of adding it twice). The
 result rows of the keys the micro-batch touched are then recomputed from the whole history of those keys,
 so the table is exact whatever the arrival order or the micro-batch split. Both the store and the table are
-partitioned by a coarse column (a date), and only the partitions the micro-batch touched are rewritten.
+partitioned by a coarse column (a date), and only the partitions the micro-batch touched are read and
+rewritten; dynamic partition overwrite stages its output and swaps partitions at commit, so the job may read
+the partitions it replaces.
 """
 
 from __future__ import annotations
@@ -14,10 +16,12 @@ from collections.abc import Callable, Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 KEY = "__key"
+PART = "__part"
 NULL_MARK = "\u0000"
+NO_PART = "none"
 
 
 def key_of(cols: Sequence[str]) -> Column:
@@ -48,34 +52,39 @@ class KeyedTable:
         except AnalysisException:
             return None
 
+    def _part(self) -> Column:
+        """Partition value: the coarse column as text behind a letter, so reading it back never infers a type."""
+        return F.concat(F.lit("p"), F.coalesce(F.col(self.part_col).cast("string"), F.lit(NO_PART)))
+
     def merge(self, rows: DataFrame, epoch_id: int) -> None:
-        """Add one micro-batch: store its rows under its epoch, then rewrite the rows of the keys it touched."""
+        """Add one micro-batch: store its rows under its epoch, then rewrite the rows of the keys it touched.
+
+        Store and table are partitioned by the text of the coarse column, so reading the touched keys' history
+        and the touched partitions of the table is pruned to those partitions (dynamic partition pruning).
+        """
         spark = self.spark
-        keyed = rows.withColumn(KEY, key_of(self.key_cols))
+        keyed = rows.withColumn(KEY, key_of(self.key_cols)).withColumn(PART, self._part())
         epoch_dir = f"{self.store}/epoch={epoch_id}"
-        keyed.repartition(self.part_col).write.mode("overwrite").partitionBy(self.part_col).parquet(epoch_dir)
+        keyed.repartition(PART).write.mode("overwrite").partitionBy(PART).parquet(epoch_dir)
         store_schema = StructType(keyed.schema.fields + [StructField("epoch", IntegerType())])
         history = spark.read.schema(store_schema).option("basePath", self.store).parquet(self.store).drop("epoch")
         batch = spark.read.schema(keyed.schema).parquet(epoch_dir)
-        keys = batch.select(KEY).distinct()
-        parts = batch.select(F.col(self.part_col).alias("__part")).distinct()
-        fresh = self.compute(history.join(keys, KEY, "left_semi")).withColumn(KEY, key_of(self.key_cols))
+        keys = batch.select(KEY, PART).distinct()
+        fresh = (self.compute(history.join(keys, [KEY, PART], "left_semi").drop(PART))
+                 .withColumn(KEY, key_of(self.key_cols)).withColumn(PART, self._part()))
         current = self._read_table()
         if current is not None:
-            kept = (current.join(parts, current[self.part_col].eqNullSafe(parts["__part"]), "left_semi")
-                    .join(keys, KEY, "left_anti"))
+            kept = (current.join(keys.select(PART).distinct(), PART, "left_semi")
+                    .join(keys.select(KEY), KEY, "left_anti"))
             merged = kept.unionByName(fresh.select(*current.columns))
         else:
             merged = fresh
-        staged = f"{self.root}/staged/epoch={epoch_id}"
-        merged.write.mode("overwrite").parquet(staged)
-        staged_df = spark.read.schema(merged.schema).parquet(staged)
-        (staged_df.repartition(self.part_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(self.part_col).parquet(self.table))
+        (merged.repartition(PART).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(PART).parquet(self.table))
         if self.table_schema is None:
-            self.table_schema = StructType([f for f in merged.schema.fields if f.name != self.part_col]
-                                           + [merged.schema[self.part_col]])
+            self.table_schema = StructType([f for f in merged.schema.fields if f.name != PART]
+                                           + [StructField(PART, StringType())])
 
     def read(self) -> DataFrame:
         table = self._read_table()
-        return table.drop(KEY)
+        return table.drop(KEY, PART)
