@@ -56,5 +56,16 @@ def names() -> list[str]:
     return sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem not in HELPERS)
 
 
+# Jobs whose output holds values fresh on every run (build stamps, new row ids, load times) or JSON text whose
+# formatting differs between engines; their SQL states everything else and is compared column-wise in tests.
+NOT_EXACT = {"dim_airport", "dim_airline", "dim_aircraft", "fact_flight", "quota_watermark_upsert", "raw_land",
+             "extraction_run", "stream_ingest", "page_unnest"}
+
+
 def all_sql() -> dict[str, str]:
     return {name: sql(name) for name in names()}
+
+
+def exact_sql() -> dict[str, str]:
+    """SQL whose result a job must reproduce exactly, row for row."""
+    return {name: sql(name) for name in names() if name not in NOT_EXACT}
