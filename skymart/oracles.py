@@ -13,7 +13,8 @@ SQL_DIR = Path(__file__).parent / "plans" / "sql"
 INPUT_TABLES = {"raw_flights", "api_pages", "extraction_runs", "quota_watermarks"}
 # Relations that are building blocks rather than jobs of their own.
 HELPERS = {"stg_flights_wide", "fact_grain", "physical_wide", "operating_wide", "not_null_counts", "page_envelope",
-           "page_records", "run_batch", "batch_winner", "current_watermark", "charged_run", "listing_snapshot"}
+           "page_records", "run_batch", "batch_winner", "current_watermark", "charged_run", "listing_snapshot",
+           "dim_date"}
 
 
 def _text(name: str) -> str:
