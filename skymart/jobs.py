@@ -530,27 +530,27 @@ def stream_delay_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- incremental fact refresh ---------------------------------------------------------------------------
 
 class IncrementalRefresh:
-    """Build the fact, land the landing zone into a raw table copy, refresh only the touched flight dates."""
+    """Build staging and fact, land the landing zone, then refresh only the touched flight dates."""
 
     def __init__(self, feed: Feed):
         self.feed = feed
         self.root = session.new_run_dir(feed.spark, "fact_incremental")
+        self.staging_path = f"{self.root}/staging/stg_flights"
         self.fact_path = f"{self.root}/marts/fact_flight"
         self.raw_path = f"{self.root}/raw/flights_raw"
 
     def run(self) -> DataFrame:
         feed, spark, root = self.feed, self.feed.spark, self.root
-        incremental.write_fact(incremental.fact_for(feed.stg, F.lit(dt.datetime.now(dt.timezone.utc))),
-                               self.fact_path)
+        incremental.write_staging(feed.raw, self.staging_path)
+        incremental.write_fact(incremental.read_staging(spark, self.staging_path), self.fact_path,
+                               F.lit(dt.datetime.now(dt.timezone.utc)))
         landing.write_raw_table(feed.raw, self.raw_path)
         winners = landing.batch_winners(feed.envelopes, feed.runs)
         landed = landing.raw_land(feed.envelopes, feed.runs)
         new_rows = marts.publish_table(landing.replacement(feed.raw, landed, winners)[1], f"{root}/landing/new_rows")
-        removed = feed.raw.join(winners.select(*landing.BATCH), landing.BATCH, "left_semi")
-        dates = marts.publish_table(incremental.affected_dates(removed, new_rows), f"{root}/landing/affected_dates")
         landing.replace_batches(spark, self.raw_path, new_rows, winners)
-        incremental.refresh_fact(spark, self.fact_path, landing.read_raw_table(spark, self.raw_path), dates,
-                                 F.lit(dt.datetime.now(dt.timezone.utc)))
+        incremental.refresh(spark, self.staging_path, self.fact_path, winners, new_rows,
+                            f"{root}/landing/affected_dates", F.lit(dt.datetime.now(dt.timezone.utc)))
         return incremental.read_fact(spark, self.fact_path).select(*incremental.INCREMENTAL_COLUMNS)
 
     def raw_after(self) -> DataFrame:

@@ -1,10 +1,14 @@
 """Refreshing the flight fact for the flight dates a landing touched, instead of rebuilding it.
 
-The fact is stored partitioned by ``date_key``. Fact rows of one flight date depend only on staged rows of
-that date (the grain includes the date), and every dimension key is the hash of a code that the same staged
-rows put into the dimension, so recomputing the touched dates from their own staged rows gives exactly the
-rows a full rebuild would give. Only those dates' partitions are rewritten; a date left with no rows gets
-one marker row (``flight_key`` NULL) that readers drop.
+The flattened feed (staging) and the fact are both stored partitioned by the flight date key. Fact rows of
+one flight date depend only on staged rows of that date (the grain includes the date), and every dimension
+key is the hash of a code that the same staged rows put into the dimension, so recomputing a date from its
+own staged rows gives exactly the rows a full rebuild would give.
+
+A landing replaces whole batches. Its affected dates are the dates of the staged rows of the replaced batches
+(found by scanning two plain columns of the staging table, no JSON) and of the new records (the only records
+parsed). Only those dates' partitions of staging and fact are rewritten; a date left with no rows gets one
+marker row (key NULL) that readers drop, because an overwrite with no rows would leave the old partition.
 """
 
 from __future__ import annotations
@@ -14,8 +18,9 @@ from pyspark.sql import functions as F
 
 from skymart.functions import calendar
 from skymart.plans import marts, staging
-from skymart.sources.tables import RAW_COLUMNS
 
+DATE_KEY = "date_key"
+BATCH = ["source_endpoint", "batch_id"]
 INCREMENTAL_COLUMNS = ["flight_key", "date_key", "departure_airport_key", "arrival_airport_key", "airline_key",
                        "aircraft_key", "flight_status", "departure_delay_minutes", "arrival_delay_minutes", "raw_id",
                        "batch_id", "updated_at"]
@@ -28,30 +33,58 @@ def fact_for(stg: DataFrame, as_of: Column) -> DataFrame:
                              marts.dim_aircraft(staging.stg_aircraft(stg), as_of), as_of)
 
 
-def write_fact(fact: DataFrame, path: str) -> None:
-    fact.repartition("date_key").write.mode("overwrite").partitionBy("date_key").parquet(path)
+def _with_date_key(df: DataFrame) -> DataFrame:
+    return df.withColumn(DATE_KEY, calendar.date_key(F.col("flight_date")))
+
+
+def _write_by_date(df: DataFrame, path: str, dynamic: bool) -> None:
+    writer = df.repartition(DATE_KEY).write.mode("overwrite")
+    if dynamic:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(DATE_KEY).parquet(path)
+
+
+def _markers(dates: DataFrame, like: DataFrame, key: str) -> DataFrame:
+    """One row per date whose columns are NULL except the date key; ``key`` NULL marks it for readers."""
+    return dates.select(*[F.col(DATE_KEY) if c == DATE_KEY else F.lit(None).cast(like.schema[c].dataType).alias(c)
+                          for c in like.columns])
+
+
+def write_staging(raw: DataFrame, path: str) -> None:
+    """Flatten the whole raw table into a staging table partitioned by flight date key."""
+    _write_by_date(_with_date_key(staging.flatten(raw, keep_extras=True)), path, dynamic=False)
+
+
+def read_staging(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(path).filter(F.col("raw_id").isNotNull())
+
+
+def write_fact(stg: DataFrame, path: str, as_of: Column) -> None:
+    _write_by_date(fact_for(stg.drop(DATE_KEY), as_of), path, dynamic=False)
 
 
 def read_fact(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).filter(F.col("flight_key").isNotNull())
 
 
-def affected_dates(removed: DataFrame, added: DataFrame) -> DataFrame:
-    """Flight dates (as date keys) of every raw row removed or added; NULL dates are included."""
-    rows = removed.select(*RAW_COLUMNS).unionByName(added.select(*RAW_COLUMNS))
-    return staging.stg_flights(rows).select(calendar.date_key(F.col("flight_date")).alias("date_key")).distinct()
-
-
-def refresh_fact(spark: SparkSession, path: str, raw_after: DataFrame, dates: DataFrame, as_of: Column) -> None:
-    """Rewrite the partitions of ``dates`` from the new raw table; other partitions are not touched."""
-    stg = staging.stg_flights(raw_after)
-    touched_stg = stg.join(F.broadcast(dates.filter(F.col("date_key").isNotNull())),
-                           calendar.date_key(F.col("flight_date")) == F.col("date_key"), "left_semi")
-    fresh = fact_for(touched_stg, as_of)
-    columns = fresh.columns
-    empty_dates = dates.filter(F.col("date_key").isNotNull()).join(fresh.select("date_key").distinct(), "date_key",
-                                                                    "left_anti")
-    markers = empty_dates.select(*[F.col("date_key") if c == "date_key" else F.lit(None).alias(c) for c in columns])
-    markers = markers.select(*[F.col(c).cast(fresh.schema[c].dataType) for c in columns])
-    (fresh.unionByName(markers).repartition("date_key").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("date_key").parquet(path))
+def affected_dates(stg: DataFrame, touched_batches: DataFrame, new_staged: DataFrame) -> DataFrame:
+    """Date keys of the staged rows of the replaced batches and of the new rows (NULL included)."""
+    removed = stg.select(*BATCH, DATE_KEY).join(touched_batches.select(*BATCH), BATCH, "left_semi")
+    return removed.select(DATE_KEY).unionByName(new_staged.select(DATE_KEY)).distinct()
+
+
+def refresh(spark: SparkSession, staging_path: str, fact_path: str, touched_batches: DataFrame, new_rows: DataFrame,
+            dates_path: str, as_of: Column) -> None:
+    """Apply a landing to staging and fact: rewrite only the partitions of the affected dates."""
+    new_staged = _with_date_key(staging.flatten(new_rows, keep_extras=True))
+    stg = read_staging(spark, staging_path)
+    affected_dates(stg, touched_batches, new_staged).write.mode("overwrite").parquet(dates_path)
+    dates = spark.read.parquet(dates_path)
+    keyed_dates = dates.filter(F.col(DATE_KEY).isNotNull())
+
+    kept = stg.join(keyed_dates, DATE_KEY, "left_semi").join(touched_batches.select(*BATCH), BATCH, "left_anti")
+    content = kept.unionByName(new_staged.select(*stg.columns))
+    _write_by_date(content.unionByName(_markers(dates, stg, "raw_id")), staging_path, dynamic=True)
+
+    fresh = fact_for(read_staging(spark, staging_path).join(keyed_dates, DATE_KEY, "left_semi").drop(DATE_KEY), as_of)
+    _write_by_date(fresh.unionByName(_markers(keyed_dates, fresh, "flight_key")), fact_path, dynamic=True)

@@ -86,8 +86,9 @@ class StreamingIngestion:
 
         decisions = self.decisions()
         epoch_runs = self.runs.join(pages.select("pipeline_run_id").distinct(), "pipeline_run_id", "left_semi")
-        raw_after = landing.read_raw_table(spark, self.raw_path).join(epoch_runs.select("pipeline_run_id"),
-                                                                      "pipeline_run_id", "left_semi")
+        hours = winners.select("batch_id").distinct()
+        raw_after = (landing.read_raw_table(spark, self.raw_path).join(hours, "batch_id", "left_semi")
+                     .join(epoch_runs.select("pipeline_run_id"), "pipeline_run_id", "left_semi"))
         control.run_audit(epoch_runs, decisions, pages, raw_after).write.mode("overwrite").parquet(
             f"{self.root}/audit_logs/pipeline_runs/{epoch}")
         pages.unpersist()
