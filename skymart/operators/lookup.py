@@ -19,11 +19,6 @@ BROADCAST_MAX_ROWS = 500_000
 NULL_SPREAD = 512
 
 
-def fits(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1`` of them."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
 def lookup(df: DataFrame, code: Column, dim: DataFrame, dim_code: Column, value: Column, out: str,
            broadcast: bool | None = None) -> DataFrame:
     """Add ``out`` = ``value`` of the ``dim`` row whose ``dim_code`` equals ``code``; NULL when none does.
