@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skymart import session
 from skymart.functions import calendar, payload
 from skymart.plans import staging
 
@@ -77,18 +78,22 @@ def _as_object(c: Column) -> Column:
 def payload_key_inventory(raw: DataFrame, max_depth: int = 32) -> DataFrame:
     """Every dotted key path of the payloads, descending into objects only, with presence and null counts.
 
-    Each level explodes the objects of the level above into (path, value); paths are counted per level with
-    partial aggregation, so only one row per path and task is shuffled. The loop runs once per nesting level.
+    Each level explodes the objects of the level above into (path, value) rows, which are checkpointed into
+    the shared checkpoint folder, so the raw JSON is parsed once and every deeper level reads only the nested
+    objects of the level above. Paths are counted per level with partial aggregation, so only one row per
+    path and task is shuffled. The loop runs once per nesting level.
     """
+    session.checkpoint_dir(raw.sparkSession)
     frontier = payload.with_variant(raw).select(F.lit(None).cast("string").alias("path"),
                                                 F.col(payload.VARIANT).alias("v"))
     levels = []
     for _ in range(max_depth):
         children = frontier.select("path", F.explode(_as_object(F.col("v"))).alias("key", "child")).select(
-            F.concat_ws(".", "path", "key").alias("path"), F.col("child").alias("v"))
+            F.concat_ws(".", "path", "key").alias("path"), F.col("child").alias("v"),
+            _as_object(F.col("child")).isNotNull().alias("is_object")).checkpoint(eager=True)
         levels.append(children.groupBy("path").agg(
             F.count(F.lit(1)).alias("rows_present"), F.count_if(F.is_variant_null("v")).alias("rows_null")))
-        frontier = children.filter(_as_object(F.col("v")).isNotNull())
+        frontier = children.filter("is_object").select("path", "v")
         if frontier.isEmpty():
             break
     counted = levels[0]
