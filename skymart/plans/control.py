@@ -28,26 +28,53 @@ def current_watermarks(watermarks: DataFrame) -> DataFrame:
 def quota_check(runs: DataFrame, watermarks: DataFrame, limit: int = MONTHLY_LIMIT) -> DataFrame:
     """Replay the quota over all runs: (pipeline_run_id, source_name, usage_month, used_before, admitted).
 
-    ``charged_before`` counts a source's earlier error-free runs of the month with a running window. Because
-    each run adds at most one request, admitted runs form a prefix of the month and usage stops exactly at the
-    limit, so ``used_before`` is ``min(base + charged_before, limit)``, or ``base`` when the starting count
-    is already at or over the limit. The window's partitions hold one source's runs of one month, which the
-    polling schedule bounds whatever the data volume.
+    Each error-free admitted run charges one request, so a source's admitted runs in a month are exactly the
+    runs up to its L-th error-free run, where L = limit - base is what the month has left (base: the starting
+    count when the control row belongs to that month, else 0). The replay therefore only needs the first
+    ``limit`` error-free runs of each source and month, ranked by (start, run id): a top-k window that Spark
+    trims map-side before the shuffle, so a source holding a large share of all runs never lands in one task.
+
+    * refused runs: ``used_before`` is the limit (or the starting count when that is already over it);
+    * an admitted error-free run of rank r: ``base + r - 1``;
+    * an admitted failed run: ``base`` plus the error-free runs before it, counted by joining it with the at
+      most ``limit`` ranked runs of its source and month.
     """
     state = current_watermarks(watermarks).select(
         "source_name", F.col("requests_used_this_month").alias("start_used"), F.col("usage_month").alias("start_month"))
     month = calendar.month_label(F.col("execution_start"))
-    order = (Window.partitionBy("source_name", "usage_month").orderBy("execution_start", "pipeline_run_id")
-             .rowsBetween(Window.unboundedPreceding, -1))
-    replay = (runs.select("pipeline_run_id", "source_name", "execution_start", "error_text", month.alias("usage_month"))
-              .withColumn("charged_before", F.coalesce(F.count_if(F.col("error_text").isNull()).over(order), F.lit(0)))
-              .join(F.broadcast(state), "source_name", "left"))
-    registered = F.col("start_used").isNotNull()
-    base = F.when(F.col("start_month") == F.col("usage_month"), F.col("start_used")).otherwise(F.lit(0))
-    used = F.when(~registered, F.lit(0)).when(base >= limit, base).otherwise(
-        F.least(base + F.col("charged_before"), F.lit(limit)))
-    return replay.select("pipeline_run_id", "source_name", "usage_month", used.cast("long").alias("used_before"),
-                         (registered & (used < limit)).alias("admitted"))
+    keyed = (runs.select("pipeline_run_id", "source_name", "execution_start", "error_text", month.alias("usage_month"))
+             .join(F.broadcast(state), "source_name", "left")
+             .withColumn("registered", F.col("start_used").isNotNull())
+             .withColumn("base", F.when(F.col("start_month") == F.col("usage_month"), F.col("start_used"))
+                         .otherwise(F.lit(0)).cast("long"))
+             .withColumn("left", F.lit(limit) - F.col("base")))
+    group = ["source_name", "usage_month"]
+    order = Window.partitionBy(*group).orderBy("execution_start", "pipeline_run_id")
+    ranked = (keyed.filter(F.col("registered") & F.col("error_text").isNull())
+              .withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= limit)
+              .select("pipeline_run_id", *group, "execution_start", "rank", "left"))
+    cutoffs = ranked.filter(F.col("rank") == F.col("left")).select(
+        *group, F.col("execution_start").alias("cut_start"), F.col("pipeline_run_id").alias("cut_id"))
+    before_cut = (F.col("cut_start").isNull() | (F.col("execution_start") < F.col("cut_start"))
+                  | ((F.col("execution_start") == F.col("cut_start")) & (F.col("pipeline_run_id") <= F.col("cut_id"))))
+    decided = (keyed.join(cutoffs, group, "left")
+               .join(ranked.select("pipeline_run_id", F.col("rank").alias("own_rank")), "pipeline_run_id", "left")
+               .withColumn("admitted", F.col("registered") & (F.col("left") > 0) & before_cut))
+
+    failed_admitted = decided.filter(F.col("admitted") & F.col("error_text").isNotNull()).select(
+        "pipeline_run_id", *group, F.col("execution_start").alias("at"))
+    earlier = ranked.select(*group, F.col("execution_start").alias("r_start"), F.col("pipeline_run_id").alias("r_id"))
+    counted = (failed_admitted.join(earlier, group)
+               .filter((F.col("r_start") < F.col("at"))
+                       | ((F.col("r_start") == F.col("at")) & (F.col("r_id") < F.col("pipeline_run_id"))))
+               .groupBy("pipeline_run_id").agg(F.count(F.lit(1)).alias("charged_before")))
+
+    used = (F.when(~F.col("registered"), F.lit(0))
+            .when(~F.col("admitted"), F.when(F.col("base") >= limit, F.col("base")).otherwise(F.lit(limit)))
+            .when(F.col("error_text").isNull(), F.col("base") + F.col("own_rank") - 1)
+            .otherwise(F.col("base") + F.coalesce("charged_before", F.lit(0))))
+    return decided.join(counted, "pipeline_run_id", "left").select(
+        "pipeline_run_id", "source_name", "usage_month", used.cast("long").alias("used_before"), "admitted")
 
 
 def charged_runs(runs: DataFrame, decisions: DataFrame) -> DataFrame:

@@ -107,3 +107,13 @@ def test_quota_resets_in_a_new_month(spark):
 def test_quota_refuses_unregistered_sources(spark):
     other = ("r1", "feed_x", "/e/x", dt.datetime(2026, 1, 1, 1, tzinfo=UTC), None, None)
     assert quota(spark, [other], [wm(0, "2026-01")]) == {"r1": (0, False)}
+
+
+def test_quota_counts_charged_runs_around_failed_ones(spark):
+    def failed(run_id, hour):
+        start = dt.datetime(2026, 1, 1, hour, tzinfo=UTC)
+        return (run_id, "feed_a", "/e/a", start, start, "fetch failed")
+
+    runs = [run("r1", 1), failed("r2", 2), run("r3", 3), failed("r4", 4), run("r5", 5), run("r6", 6)]
+    assert quota(spark, runs, [wm(97, "2026-01")]) == {
+        "r1": (97, True), "r2": (98, True), "r3": (98, True), "r4": (99, True), "r5": (99, True), "r6": (100, False)}
