@@ -73,9 +73,11 @@ def flight_status_history(stg: DataFrame) -> DataFrame:
 def status_transition_counts(stg: DataFrame) -> DataFrame:
     """Counts of status changes between consecutive snapshots of a listing; NULL is a status of its own.
 
-    Copies of a row sit next to each other in snapshot order with equal status, so they add no transition.
+    Copies of one raw row are collapsed first (a distinct that combines map-side), so the ordered window
+    holds each listing's distinct snapshots only, however many copies a record has.
     """
-    keyed = _eligible(stg).select(*listing_key(), "raw_id", "ingestion_timestamp", "flight_status")
+    keyed = (_eligible(stg).select(*listing_key(), "raw_id", "ingestion_timestamp", "flight_status")
+             .dropDuplicates(["raw_id", "ingestion_timestamp", *LISTING]))
     w = Window.partitionBy(*LISTING).orderBy("ingestion_timestamp", "raw_id")
     steps = keyed.select(F.lag("flight_status").over(w).alias("from_status"),
                          F.col("flight_status").alias("to_status"),

@@ -6,7 +6,7 @@ physical flight. Listings without one are the operator's own and identify it by
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skymart.functions import keys
@@ -33,21 +33,21 @@ def physical_flights_wide(flat: DataFrame) -> DataFrame:
 
     ``flat`` is the flattened feed with its extra columns (see ``staging.flatten``). The kept listing has no
     codeshare object if one exists, then the smallest marketing IATA code, the newest snapshot, the smallest
-    row id. ``codeshare_count`` counts distinct flight codes of the group's listings with a codeshare object.
-    Both come from one shuffle on the grain; a group holds the snapshots of one flight, which the polling
-    schedule bounds.
+    row id: a keep-first window that Spark trims map-side before its shuffle. ``codeshare_count`` counts
+    distinct flight codes of the group's listings with a codeshare object: a grouped distinct count, also
+    combined map-side. So even a group holding a large share of the rows (many copies of one record) is
+    reduced before it is shuffled; the two one-row-per-flight results are joined on the grain, NULLs equal.
     """
     eligible = flat.dropna(how="any", subset=["flight_date", "departure_airport_iata", "arrival_airport_iata"]) \
         .withColumn("operating_id", operating_id())
     code = keys.flight_code(F.col("flight_icao"), F.col("flight_iata"))
-    group = Window.partitionBy(*GRAIN)
-    order = group.orderBy(F.col(CODESHARE_OBJECT).asc(), asc_last("airline_iata"), F.col("ingestion_timestamp").desc(),
-                          F.col("raw_id").asc())
-    ranked = (eligible.withColumn("__rank", F.row_number().over(order))
-              .withColumn("codeshare_count",
-                          F.size(F.collect_set(F.when(F.col(CODESHARE_OBJECT), code)).over(group)).cast("int")))
-    return (ranked.filter(F.col("__rank") == 1).drop("__rank")
-            .withColumn("flight_code", code).withColumn("has_codeshare", F.col(CODESHARE_OBJECT)))
+    kept = keep_first(eligible, GRAIN, [F.col(CODESHARE_OBJECT).asc(), asc_last("airline_iata"),
+                                        F.col("ingestion_timestamp").desc(), F.col("raw_id").asc()])
+    kept = kept.withColumn("flight_code", code).withColumn("has_codeshare", F.col(CODESHARE_OBJECT))
+    listed = eligible.groupBy(*[F.col(c).alias(f"__{c}") for c in GRAIN]).agg(
+        F.count_distinct(F.when(F.col(CODESHARE_OBJECT), code)).cast("int").alias("codeshare_count"))
+    cond = [kept[c].eqNullSafe(listed[f"__{c}"]) for c in GRAIN]
+    return kept.join(listed, cond, "inner").drop(*[f"__{c}" for c in GRAIN])
 
 
 def physical_flights(flat: DataFrame) -> DataFrame:
