@@ -1,4 +1,4 @@
-"""DuckDB reference SQL for the jobs, used to check them.
+"""DuckDB checking SQL for the jobs: an independent statement of what each job returns.
 
 Each ``plans/sql/NAME.sql`` file computes the relation NAME from the input tables (registered as views under
 their table names) or from other such relations, which it lists on a ``-- uses:`` line. ``sql(name)`` chains

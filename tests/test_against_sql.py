@@ -1,4 +1,4 @@
-"""Every job that has reference SQL returns the same rows as that SQL, on the clean and the odd tables."""
+"""Every job that has checking SQL returns the same rows as that SQL, on the clean and the odd tables."""
 
 import pytest
 
