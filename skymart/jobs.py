@@ -124,17 +124,25 @@ def stg_aircraft(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging.stg_aircraft(Feed(spark, data_dir).stg)
 
 
+def _publish_mart(feed: Feed, name: str, df: DataFrame) -> DataFrame:
+    """Write one mart in full into the marts layer of a fresh run folder and return its reader."""
+    return marts.publish_table(df, f"{session.new_run_dir(feed.spark, 'marts')}/{name}")
+
+
 def dim_airport(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The airport dimension as written by a full rebuild."""
-    return Feed(spark, data_dir).built_star().table("dim_airport")
+    """The airport dimension, written in full as a mart table."""
+    feed = Feed(spark, data_dir)
+    return _publish_mart(feed, "dim_airport", marts.dim_airport(staging.stg_airports(feed.stg)))
 
 
 def dim_airline(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Feed(spark, data_dir).built_star().table("dim_airline")
+    feed = Feed(spark, data_dir)
+    return _publish_mart(feed, "dim_airline", marts.dim_airline(staging.stg_airlines(feed.stg)))
 
 
 def dim_aircraft(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Feed(spark, data_dir).built_star().table("dim_aircraft")
+    feed = Feed(spark, data_dir)
+    return _publish_mart(feed, "dim_aircraft", marts.dim_aircraft(staging.stg_aircraft(feed.stg)))
 
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
