@@ -17,6 +17,8 @@ from skymart.operators.dedup import keep_first
 from skymart.sources import pages as page_ops
 
 MONTHLY_LIMIT = 100
+# Per-source tables (control rows, registrations) grow with the number of sources, so joins with them carry
+# no broadcast hint: adaptive execution broadcasts them only when their measured size is small.
 QUOTA_EXHAUSTED = "Monthly API quota exhausted"
 
 
@@ -43,7 +45,7 @@ def quota_check(runs: DataFrame, watermarks: DataFrame, limit: int = MONTHLY_LIM
         "source_name", F.col("requests_used_this_month").alias("start_used"), F.col("usage_month").alias("start_month"))
     month = calendar.month_label(F.col("execution_start"))
     keyed = (runs.select("pipeline_run_id", "source_name", "execution_start", "error_text", month.alias("usage_month"))
-             .join(F.broadcast(state), "source_name", "left")
+             .join(state, "source_name", "left")
              .withColumn("registered", F.col("start_used").isNotNull())
              .withColumn("base", F.when(F.col("start_month") == F.col("usage_month"), F.col("start_used"))
                          .otherwise(F.lit(0)).cast("long"))
@@ -96,7 +98,7 @@ def quota_usage(runs: DataFrame, watermarks: DataFrame, decisions: DataFrame | N
         "source_name", "usage_month", F.col("requests_used_this_month").alias("start_used"),
         F.col("last_successful_run").alias("start_run"), F.col("last_batch_id").alias("start_batch"))
     registered = start.select("source_name")
-    monthly = monthly.join(F.broadcast(registered), "source_name", "left_semi")
+    monthly = monthly.join(registered, "source_name", "left_semi")
     both = monthly.join(start, ["source_name", "usage_month"], "full")
     return both.select(
         "source_name", "usage_month",
@@ -173,7 +175,7 @@ def quota_refusals_monthly(runs: DataFrame, watermarks: DataFrame) -> DataFrame:
     agg = joined.groupBy("source_name", "usage_month").agg(
         F.count_if("admitted").alias("admitted"), F.count_if(~F.col("admitted")).alias("refused"),
         F.min(F.when(~F.col("admitted"), F.col("execution_start"))).alias("first_refused_at"))
-    return agg.join(F.broadcast(registered), "source_name", "left").select(
+    return agg.join(registered, "source_name", "left").select(
         "source_name", "usage_month", "admitted", "refused", "first_refused_at",
         F.coalesce("registered", F.lit(False)).alias("registered"))
 

@@ -31,8 +31,12 @@ def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
     single split and would be parsed by one task. A large table already arrives in many splits and is
     returned unchanged, so no shuffle is added where the data is big.
     """
-    target = partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    try:
+        target = partitions or df.sparkSession.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except (AttributeError, NotImplementedError):
+        return df
+    if current < target:
         return df.repartition(target)
     return df
 
