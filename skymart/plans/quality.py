@@ -75,32 +75,40 @@ def _as_object(c: Column) -> Column:
     return F.try_variant_get(c, "$", "map<string,variant>")
 
 
-def payload_key_inventory(raw: DataFrame, max_depth: int = 32) -> DataFrame:
+DEEPER = "\u0000deeper"
+
+
+def payload_key_inventory(raw: DataFrame, depth: int = 8) -> DataFrame:
     """Every dotted key path of the payloads, descending into objects only, with presence and null counts.
 
-    Each level explodes the objects of the level above into (path, value) rows, which are checkpointed into
-    the shared checkpoint folder, so the raw JSON is parsed once and every deeper level reads only the nested
-    objects of the level above. Paths are counted per level with partial aggregation, so only one row per
-    path and task is shuffled. The loop runs once per nesting level.
+    One pass: each record is parsed once and its objects are unfolded level by level with chained
+    ``posexplode_outer`` generators in the same stage, so every row of the result stands for one deepest
+    path. A path of level k is counted on the rows whose deeper positions are all first or absent, so each
+    occurrence counts once. Paths are then aggregated with partial aggregation. Objects still nested below
+    ``depth`` are counted under a marker path; if any exist, the pass is repeated with twice the depth.
     """
     session.checkpoint_dir(raw.sparkSession)
-    frontier = payload.with_variant(raw).select(F.lit(None).cast("string").alias("path"),
-                                                F.col(payload.VARIANT).alias("v"))
-    levels = []
-    for _ in range(max_depth):
-        children = frontier.select("path", F.explode(_as_object(F.col("v"))).alias("key", "child")).select(
-            F.concat_ws(".", "path", "key").alias("path"), F.col("child").alias("v"),
-            _as_object(F.col("child")).isNotNull().alias("is_object")).checkpoint(eager=True)
-        levels.append(children.groupBy("path").agg(
-            F.count(F.lit(1)).alias("rows_present"), F.count_if(F.is_variant_null("v")).alias("rows_null")))
-        frontier = children.filter("is_object").select("path", "v")
-        if frontier.isEmpty():
-            break
-    counted = levels[0]
-    for level in levels[1:]:
-        counted = counted.unionByName(level)
-    return counted.select(F.col("path").alias("key_path"), "rows_present", "rows_null",
-                          F.col("path").isin(*payload.MODELLED_PATHS).alias("is_modelled"))
+    df = payload.with_variant(raw).select(F.col(payload.VARIANT).alias("v0"))
+    for k in range(1, depth + 1):
+        df = df.select("*", F.posexplode_outer(_as_object(F.col(f"v{k - 1}"))).alias(f"pos{k}", f"key{k}", f"v{k}"))
+    entries = []
+    for k in range(1, depth + 1):
+        deeper_first = [F.coalesce(F.col(f"pos{j}") == 0, F.lit(True)) for j in range(k + 1, depth + 1)]
+        once = F.col(f"key{k}").isNotNull()
+        for cond in deeper_first:
+            once = once & cond
+        entries.append(F.when(once, F.struct(F.concat_ws(".", *[F.col(f"key{j}") for j in range(1, k + 1)]).alias("path"),
+                                             F.is_variant_null(F.col(f"v{k}")).alias("is_null"))))
+    entries.append(F.when(_as_object(F.col(f"v{depth}")).isNotNull(),
+                          F.struct(F.lit(DEEPER).alias("path"), F.lit(False).alias("is_null"))))
+    counted = (df.select(F.explode(F.array_compact(F.array(*entries))).alias("e"))
+               .groupBy(F.col("e.path").alias("key_path"))
+               .agg(F.count(F.lit(1)).alias("rows_present"), F.count_if(F.col("e.is_null")).alias("rows_null"))
+               .checkpoint(eager=True))
+    if not counted.filter(F.col("key_path") == DEEPER).isEmpty():
+        return payload_key_inventory(raw, depth * 2)
+    return counted.select("key_path", "rows_present", "rows_null",
+                          F.col("key_path").isin(*payload.MODELLED_PATHS).alias("is_modelled"))
 
 
 def _is_offset(tz: Column) -> Column:
