@@ -3,7 +3,8 @@
 Each micro-batch of page files is processed in ``foreachBatch``:
 
 1. unloadable pages are written to the page quarantine;
-2. the runs owning loadable pages and the records of those pages are stored under the micro-batch's epoch;
+2. the runs owning loadable pages and the records of those pages are stored under the micro-batch's epoch,
+   both partitioned by batch hour so later micro-batches read only the hours they touch;
 3. for every batch the micro-batch touched, the winning run is chosen again from all owners seen so far
    (latest ``execution_start``, then run id), and the batch's partition of the raw table is rewritten with
    that run's stored records, so the latest run wins whatever order the files arrive in;
@@ -68,12 +69,16 @@ class StreamingIngestion:
         loadable = page_ops.with_envelope(pages).filter("loadable").select("pipeline_run_id").distinct()
         owners = landing.run_batches(self.runs).join(loadable, "pipeline_run_id").select(
             F.col("run_endpoint").alias("source_endpoint"), "batch_id", "pipeline_run_id", "execution_start")
-        owners.write.mode("overwrite").parquet(f"{self.owners_path}/{epoch}")
+        owners.repartition("batch_id").write.mode("overwrite").partitionBy("batch_id").parquet(
+            f"{self.owners_path}/{epoch}")
         landed = landing.raw_land(pages, self.runs, dt.datetime.now(dt.timezone.utc), salt=f"{self.root}|{epoch_id}")
         landed.repartition("batch_id").write.mode("overwrite").partitionBy("batch_id").parquet(f"{self.records_path}/{epoch}")
 
-        touched = spark.read.parquet(f"{self.owners_path}/{epoch}").select(*landing.BATCH).distinct()
-        all_owners = spark.read.option("basePath", self.owners_path).parquet(self.owners_path)
+        owner_schema = ("source_endpoint string, batch_id string, pipeline_run_id string, "
+                        "execution_start timestamp, epoch int")
+        touched = (spark.read.schema(owner_schema).option("basePath", self.owners_path)
+                   .parquet(f"{self.owners_path}/{epoch}").select(*landing.BATCH).distinct())
+        all_owners = spark.read.schema(owner_schema).option("basePath", self.owners_path).parquet(self.owners_path)
         candidates = all_owners.join(touched, landing.BATCH, "left_semi")
         winners = keep_first(candidates, landing.BATCH,
                                      [F.col("execution_start").desc(), F.col("pipeline_run_id").desc()]).select(
