@@ -57,3 +57,17 @@ def test_live_tables_match_batch_in_any_order(spark, odd_dir):
         root = tempfile.mkdtemp(prefix=f"{name}-")
         records = live.raw_record_stream(spark, landing_dir, "part_*.parquet", max_files_per_trigger=2)
         assert_same(build(records, root), con, oracles.sql(name))
+
+
+def test_status_board_resumes_after_restart(spark, odd_dir):
+    stash = tempfile.mkdtemp(prefix="records-later-")
+    landing_dir = tempfile.mkdtemp(prefix="records-")
+    files = split_files(tables.table_path(odd_dir, "raw_flights"), stash, 4, seed=11)
+    root = tempfile.mkdtemp(prefix="board-")
+    for f in files[:2]:
+        shutil.copy(f, landing_dir)
+    live.status_board_upsert(live.raw_record_stream(spark, landing_dir, "part_*.parquet", 1), root)
+    for f in files[2:]:
+        shutil.copy(f, landing_dir)
+    board = live.status_board_upsert(live.raw_record_stream(spark, landing_dir, "part_*.parquet", 1), root)
+    assert_same(board, duck(odd_dir), oracles.sql("status_board_upsert"))
