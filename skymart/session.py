@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 WAREHOUSE_CONF = "skymart.warehouse.dir"
 
@@ -48,6 +48,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return current
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Write the rows to the shared checkpoint folder and read them from there, whichever executors are lost."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job, so runs never overwrite tables another run still reads."""
     return f"{warehouse_root(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
