@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skymart.llm import boilerplate, language, near_copies, packing, personal, repeats, secrets, spans
+from skymart.llm import boilerplate, language, near_copies, near_vectors, neighbours, packing, personal, repeats, secrets, spans
 from skymart.sources.tables import read_table
 
 #: Id that ends every packed document.
@@ -75,3 +75,13 @@ def near_copies_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def drop_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the passages of fifty words or more that an earlier one has."""
     return repeats.drop_repeats(read_table(spark, data_dir, "documents")).select("doc_id", "n_words", "n_removed", "kept_sha256")
+
+
+def near_copies_of_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of embeddings whose cosines are 0.95 or more."""
+    return near_vectors.near_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty nearest other embeddings of each one whose id is a multiple of twenty."""
+    return neighbours.nearest_neighbours(read_table(spark, data_dir, "embeddings"), "vec_id % 20 = 0")
