@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skymart.llm import boilerplate, language, near_copies, near_vectors, neighbours, packing, personal, repeats, secrets, spans
+from skymart.llm import boilerplate, language, near_copies, near_vectors, neighbours, packing, personal, pieces, repeats, secrets, spans
 from skymart.sources.tables import read_table
 
 #: Id that ends every packed document.
@@ -22,6 +22,11 @@ def byte_ranks() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
+def piece_model() -> pieces.PieceModel:
+    """The SentencePiece model in the folder that TOKENIZER_DIR names."""
+    return pieces.PieceModel(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+
+
 def is_held_out() -> F.Column:
     """Whether a document is kept from training: one in five, by a checksum of its id."""
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
@@ -85,3 +90,12 @@ def near_copies_of_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty nearest other embeddings of each one whose id is a multiple of twenty."""
     return neighbours.nearest_neighbours(read_table(spark, data_dir, "embeddings"), "vec_id % 20 = 0")
+
+
+def encode_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as SentencePiece ids, and a checksum of the text that they decode to."""
+    model = piece_model()
+    encoded = pieces.encode_texts(read_table(spark, data_dir, "documents"), model)
+    decoded = pieces.decode_ids(encoded.withColumn("doc", F.struct("doc_id", "ids")), model, "doc")
+    return decoded.select("doc.doc_id", (F.length("doc.ids") / 4).cast("long").alias("n_ids"), F.crc32("doc.ids").alias("ids_crc32"),
+                          F.crc32("text").alias("text_crc32"))
