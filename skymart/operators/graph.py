@@ -8,13 +8,14 @@ an executor loss. Convergence is checked with one small aggregate per iteration.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skymart import session
 
 CHECKPOINT_EVERY = 5
-MAX_ITERATIONS = 10_000
 
 
 def _cut(df: DataFrame, iteration: int) -> DataFrame:
@@ -25,26 +26,29 @@ def _cut(df: DataFrame, iteration: int) -> DataFrame:
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Label every node with the smallest node of its component (undirected), by min-label propagation.
+    """Label every node with the smallest node of its component (undirected).
 
     ``nodes`` has a ``node`` column and ``edges`` has ``src`` and ``dst``. Returns (node, component).
+
+    In each step every node takes the smallest label among its neighbours, and then the label of the node that
+    its own label names, so labels travel twice as far in every step. A star is done after the first one.
     """
-    session.checkpoint_dir(nodes.sparkSession)
-    links = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    links = links.filter(F.col("src") != F.col("dst")).distinct().checkpoint(eager=True)
-    labels = nodes.select("node", F.col("node").alias("component")).distinct().checkpoint(eager=True)
-    for i in range(1, MAX_ITERATIONS + 1):
-        offers = links.join(labels.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), F.col("component").alias("offer"))
-        best = offers.groupBy("node").agg(F.min("offer").alias("offer"))
-        updated = labels.join(best, "node", "left").select(
-            "node", F.least("component", F.coalesce("offer", "component")).alias("component"),
-            (F.coalesce(F.col("offer") < F.col("component"), F.lit(False))).alias("changed"))
-        updated = _cut(updated, i)
-        labels = updated.select("node", "component")
-        if updated.filter("changed").isEmpty():
-            break
-    return labels
+    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    links = session.checkpointed(both.filter(F.col("src") != F.col("dst")).distinct())
+    labels = session.checkpointed(links.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("component"))
+                                  .select("node", F.least("node", "component").alias("component")))
+    changed = True
+    while changed:
+        offers = links.join(labels.withColumnRenamed("node", "dst"), "dst").groupBy(F.col("src").alias("node")).agg(
+            F.min("component").alias("offer"))
+        nearer = labels.join(offers, "node").select("node", "component", F.least("component", "offer").alias("label"))
+        jumps = labels.select(F.col("node").alias("label"), F.col("component").alias("jump"))
+        updated = session.checkpointed(nearer.join(jumps, "label", "left").select(
+            "node", F.least("label", "jump").alias("label"), (F.least("label", "jump") < F.col("component")).alias("changed")))
+        changed = not updated.filter("changed").isEmpty()
+        labels = updated.select("node", F.col("label").alias("component"))
+    return nodes.select("node").distinct().join(labels, "node", "left").select(
+        "node", F.coalesce("component", "node").alias("component"))
 
 
 DANGLING = "\u0000dangling"
@@ -67,15 +71,15 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleranc
     spark = nodes.sparkSession
     session.checkpoint_dir(spark)
     all_nodes = nodes.select("node").distinct()
-    count = all_nodes.count()
+    size = all_nodes.count()
     out = edges.groupBy("src").agg(F.sum("weight").alias("total"),
                                    F.collect_list(F.struct("dst", "weight")).alias("edges"))
     shares = out.select(F.col("src").alias("node"), F.transform(
         "edges", lambda e: F.struct(e["dst"].alias("dst"), (e["weight"] / F.col("total")).alias("share"))
     ).alias("out")).checkpoint(eager=True)
-    ranks = all_nodes.select("node", F.lit(1.0 / count).alias("rank"),
+    ranks = all_nodes.select("node", F.lit(1.0 / size).alias("rank"),
                              F.lit(None).cast("double").alias("moved")).checkpoint(eager=True)
-    for i in range(1, MAX_ITERATIONS + 1):
+    for i in count(1):
         joined = ranks.join(shares, "node", "left")
         give = F.when(F.col("out").isNull(), F.array(F.struct(
             F.lit(DANGLING).alias("dst"), F.col("rank").alias("give"), F.lit(None).cast("double").alias("old")))
@@ -87,7 +91,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleranc
                   .agg(F.sum("e.give").alias("flow"), F.max("e.old").alias("old")))
         dangling = F.coalesce(F.sum(F.when(F.col("node") == DANGLING, F.col("flow"))).over(Window.partitionBy()),
                               F.lit(0.0))
-        new = (1 - damping) / count + damping * (F.col("flow") + dangling / count)
+        new = (1 - damping) / size + damping * (F.col("flow") + dangling / size)
         ranks = (summed.withColumn("rank", new).filter(F.col("node") != DANGLING)
                  .select("node", "rank", F.abs(F.col("rank") - F.col("old")).alias("moved")))
         if i % check_every == 0:
@@ -106,7 +110,7 @@ def bfs_levels(edges: DataFrame, origin: DataFrame) -> DataFrame:
     links = edges.select("src", "dst").distinct().checkpoint(eager=True)
     visited = origin.select("node", F.lit(0).alias("level")).checkpoint(eager=True)
     frontier = visited
-    for i in range(1, MAX_ITERATIONS + 1):
+    for i in count(1):
         reached = frontier.join(links, frontier["node"] == links["src"]).select(F.col("dst").alias("node")).distinct()
         new = reached.join(visited, "node", "left_anti").select("node", F.lit(i).alias("level"))
         session.checkpoint_dir(new.sparkSession)
