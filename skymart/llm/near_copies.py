@@ -64,6 +64,13 @@ def _pivot_pairs(shared: DataFrame, pivots: int, percent: int) -> tuple[DataFram
     return pairs, rest
 
 
+def _first_labels(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """(id, component): the smallest document that two links reach, which splits no group of copies of one document."""
+    ends = links.select(F.col("src").alias("id"), F.col("dst").alias("other")).unionByName(links.select(F.col("dst").alias("id"), F.col("src").alias("other")))
+    low = nodes.select(F.col("node").alias("id"), F.col("node").alias("other")).unionByName(ends).groupBy("id").agg(F.min("other").alias("near"))
+    return low.join(low.select(F.col("id").alias("near"), F.col("near").alias("component")), "near").select("id", "component")
+
+
 def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5, percent: int = 75,
                 bands: int = 40, rows: int = 4) -> DataFrame:
     """One row per document: ``key``, n_shingles, component_id and kept.
@@ -74,8 +81,8 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", width:
     exactly 0.75 becomes a candidate with probability 0.9999997, more similar pairs more surely.
 
     Equal sets are one class from the start. In each round, every band that still joins several components
-    compares its first documents with the others and then drops them, four times as many as in the round
-    before, so large groups of copies cost a comparison each, not one for each pair.
+    compares its first documents with the others and then drops them, sixteen times as many as in the
+    round before, so large groups of copies cost a comparison each, not one for each pair.
     """
     sketched = checkpointed(sketches(docs, key, text, width, bands, rows))
     classes = sketched.filter("size > 0").groupBy("same").agg(F.min("id").alias("class"))
@@ -91,22 +98,23 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", width:
 
     texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
     sets = checkpointed(map_rows(texts.join(nodes, F.col("id") == F.col("node"), "left_semi"), shingled, "id long, codes array<long>"))
-    links = None
-    components = nodes.select("node", F.col("node").alias("component"))
+    links = tested = None
     pivots = 1
     while not shared.isEmpty():
         pairs, shared = _pivot_pairs(shared, pivots, percent)
+        pairs = checkpointed(pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti"))
+        tested = pairs if tested is None else tested.unionByName(pairs)
         both = (pairs.join(sets.select(F.col("id").alias("b"), F.col("codes").alias("codes_b")), "b")
                 .join(sets.select(F.col("id").alias("a"), F.col("codes").alias("codes_a")), "a"))
         common = F.size(F.array_intersect("codes_a", "codes_b"))
         found = both.filter(100 * common >= percent * (F.size("codes_a") + F.size("codes_b") - common)).select(
             F.col("a").alias("src"), F.col("b").alias("dst"))
         links = checkpointed(found if links is None else links.unionByName(found))
-        components = connected_components(nodes, links)
-        shared = shared.drop("component").join(components.withColumnRenamed("node", "id"), "id")
+        shared = shared.drop("component").join(_first_labels(nodes, links), "id")
         split = shared.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
         shared = checkpointed(shared.join(split.select("band"), "band", "left_semi"))
-        pivots *= 4
+        pivots *= 16
+    components = nodes.select("node", F.col("node").alias("component")) if links is None else connected_components(nodes, links)
     by_class = members.join(components, F.col("class") == F.col("node"), "left").select("id", F.coalesce("component", "class").alias("component"))
     return sketched.join(by_class, "id", "left").select(
         F.col("id").alias(key), F.col("size").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"),
