@@ -7,11 +7,12 @@ link is confirmed on the full shingle sets.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skymart.llm.words import map_rows, mix, shingles
@@ -19,6 +20,10 @@ from skymart.operators.graph import connected_components
 from skymart.session import checkpointed
 
 
+#: Documents in a block.
+BLOCK = 256
+
+
 def signature(codes: np.ndarray, bands: int, rows: int) -> list[int]:
     """One key per band of ``rows`` values: half of the bands hold smallest values, half largest ones.
 
@@ -48,27 +53,67 @@ def sketches(docs: DataFrame, key: str, text: str, width: int, bands: int, rows:
     return map_rows(docs.select(F.col(key).cast("long"), text), sketch, "id long, size long, same binary, bands array<long>")
 
 
-def _pivot_pairs(shared: DataFrame, pivots: int, percent: int) -> tuple[DataFrame, DataFrame]:
-    """Pairs of each band's first ``pivots`` documents with its others, and what is left without those pivots.
-
-    ``shared`` has band, id, size and component; pairs within a component and pairs whose sizes alone rule
-    a link out are left out.
+def _links_to_first(shared: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (src, dst) between the first document of each band and its others."""
+    first = shared.groupBy("band").agg(F.min(F.struct("id", "size", "common")).alias("first"))
+    most = F.least("common", "first.common")
+    pairs = shared.join(first, "band").filter((F.col("id") != F.col("first.id")) & (100 * most >= percent * (F.col("size") + F.col("first.size") - most)))
+    both = (pairs.select(F.col("first.id").alias("src"), F.col("id").alias("dst")).distinct()
+            .join(sets.toDF("dst", "codes"), "dst").join(sets.toDF("src", "others"), "src"))
+    common = F.size(F.array_intersect("codes", "others"))
+    return both.filter(100 * common >= percent * (F.size("codes") + F.size("others") - common)).select("src", "dst")
+
+
+def common_counts(a: list[np.ndarray], b: list[np.ndarray]) -> np.ndarray:
+    """How many codes each set in ``a`` shares with each set in ``b``."""
+    codes_a, codes_b = np.concatenate(a), np.concatenate(b)
+    both = np.intersect1d(codes_a, codes_b)
+    counts = np.zeros((len(a), len(b)), np.float32)
+    for at in range(0, len(both), 4096):
+        part = both[at : at + 4096]
+        held = []
+        for sets, codes in ((a, codes_a), (b, codes_b)):
+            place = np.minimum(np.searchsorted(part, codes), len(part) - 1)
+            hit = part[place] == codes
+            matrix = np.zeros((len(sets), len(part)), np.float32)
+            matrix[np.repeat(np.arange(len(sets)), [len(s) for s in sets])[hit], place[hit]] = 1
+            held.append(matrix)
+        counts += held[0] @ held[1].T
+    return counts
+
+
+def _links_in_blocks(shared: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (src, dst) between components that share a band, with one link for every two components at least.
+
+    Documents that bands connect are dealt to blocks, and every two blocks meet in a row of their own, so a large
+    group is neither gathered in one task nor written out as pairs.
     """
-    ranked = Window.partitionBy("band").orderBy("id")
-    first = shared.withColumn("rank", F.row_number().over(ranked)).filter(F.col("rank") <= pivots)
-    first = first.select("band", F.col("id").alias("pivot"), F.col("size").alias("pivot_size"), F.col("component").alias("pivot_component"))
-    fits = (100 * F.least("size", "pivot_size") >= percent * F.greatest("size", "pivot_size")) & (F.col("component") != F.col("pivot_component"))
-    pairs = shared.join(first, "band").filter((F.col("pivot") != F.col("id")) & fits)
-    pairs = pairs.select(F.least("pivot", "id").alias("a"), F.greatest("pivot", "id").alias("b")).distinct()
-    rest = shared.join(first.select("band", F.col("pivot").alias("id")), ["band", "id"], "left_anti")
-    return pairs, rest
-
-
-def _first_labels(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """(id, component): the smallest document that two links reach, which splits no group of copies of one document."""
-    ends = links.select(F.col("src").alias("id"), F.col("dst").alias("other")).unionByName(links.select(F.col("dst").alias("id"), F.col("src").alias("other")))
-    low = nodes.select(F.col("node").alias("id"), F.col("node").alias("other")).unionByName(ends).groupBy("id").agg(F.min("other").alias("near"))
-    return low.join(low.select(F.col("id").alias("near"), F.col("near").alias("component")), "near").select("id", "component")
+    first = shared.groupBy("band").agg(F.min("id").alias("src"))
+    groups = checkpointed(connected_components(shared.select(F.col("id").alias("node")), shared.join(first, "band").select("src", F.col("id").alias("dst"))))
+    sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    dealt = groups.join(sizes, "component").select(F.col("component").alias("group"), F.col("node").alias("id"), "blocks",
+                                                   F.pmod(F.xxhash64("node"), F.col("blocks")).alias("block"))
+    own = shared.select("id", "component").distinct()
+    packed = checkpointed(dealt.join(own, "id").join(sets, "id").groupBy("group", "block", "blocks").agg(
+        F.collect_list(F.struct("id", "component", "codes")).alias("docs")))
+    met = packed.select("group", "docs", F.explode(F.sequence("block", F.col("blocks") - 1)).alias("block")).join(
+        packed.select("group", "block", F.col("docs").alias("others")), ["group", "block"])
+
+    def columns(docs: pa.StructArray) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+        ids, components, codes = docs.flatten()
+        return ids.to_numpy(), components.to_numpy(), [c.values.to_numpy() for c in codes]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for docs, others in zip(batch.column("docs"), batch.column("others"), strict=True):
+                (ids_a, part_a, a), (ids_b, part_b, b) = columns(docs.values), columns(others.values)
+                common = common_counts(a, b)
+                either = np.array([len(s) for s in a])[:, None] + np.array([len(s) for s in b]) - common
+                i, j = np.nonzero((100 * common >= percent * either) & (part_a[:, None] != part_b))
+                one = np.unique(np.stack((part_a[i], part_b[j])), axis=1, return_index=True)[1]
+                yield pa.RecordBatch.from_arrays([pa.array(ids_a[i[one]]), pa.array(ids_b[j[one]])], ["src", "dst"])
+
+    return met.select("docs", "others").mapInArrow(run, "src long, dst long")
 
 
 def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5, percent: int = 75,
@@ -80,9 +125,10 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", width:
     text has no shingles and no links. Keys must be unique whole numbers. With the standard bands a pair at
     exactly 0.75 becomes a candidate with probability 0.9999997, more similar pairs more surely.
 
-    Equal sets are one class from the start. In each round, every band that still joins several components
-    compares its first documents with the others and then drops them, sixteen times as many as in the
-    round before, so large groups of copies cost a comparison each, not one for each pair.
+    Equal sets are one class from the start. A candidate with over a quarter of its shingles to itself can have no
+    link and leaves, so a passage that many documents quote makes no pairs of them.
+    Then every band compares its first document with the others, and only where that leaves several components,
+    their documents are compared in blocks.
     """
     sketched = checkpointed(sketches(docs, key, text, width, bands, rows))
     classes = sketched.filter("size > 0").groupBy("same").agg(F.min("id").alias("class"))
@@ -98,23 +144,17 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", width:
 
     texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
     sets = checkpointed(map_rows(texts.join(nodes, F.col("id") == F.col("node"), "left_semi"), shingled, "id long, codes array<long>"))
-    links = tested = None
-    pivots = 1
-    while not shared.isEmpty():
-        pairs, shared = _pivot_pairs(shared, pivots, percent)
-        pairs = checkpointed(pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti"))
-        tested = pairs if tested is None else tested.unionByName(pairs)
-        both = (pairs.join(sets.select(F.col("id").alias("b"), F.col("codes").alias("codes_b")), "b")
-                .join(sets.select(F.col("id").alias("a"), F.col("codes").alias("codes_a")), "a"))
-        common = F.size(F.array_intersect("codes_a", "codes_b"))
-        found = both.filter(100 * common >= percent * (F.size("codes_a") + F.size("codes_b") - common)).select(
-            F.col("a").alias("src"), F.col("b").alias("dst"))
-        links = checkpointed(found if links is None else links.unionByName(found))
-        shared = shared.drop("component").join(_first_labels(nodes, links), "id")
-        split = shared.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
-        shared = checkpointed(shared.join(split.select("band"), "band", "left_semi"))
-        pivots *= 16
-    components = nodes.select("node", F.col("node").alias("component")) if links is None else connected_components(nodes, links)
+    single = sets.select("id", F.explode("codes").alias("code")).groupBy("code").agg(F.min("id").alias("id"), F.count("*").alias("n"))
+    alone = single.filter("n = 1").groupBy("id").agg(F.count("*").alias("alone"))
+    shared = shared.join(alone, "id", "left").withColumn("common", F.col("size") - F.coalesce("alone", F.lit(0))).drop("alone")
+    shared = checkpointed(shared.filter(100 * F.col("common") >= percent * F.col("size")))
+    links = checkpointed(_links_to_first(shared, sets, percent))
+    components = connected_components(nodes, links)
+    shared = shared.drop("component").join(components.withColumnRenamed("node", "id"), "id")
+    split = shared.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"))
+    shared = checkpointed(shared.join(split.filter("low < high and n > 2").select("band"), "band", "left_semi"))
+    if not shared.isEmpty():
+        components = connected_components(nodes, links.unionByName(checkpointed(_links_in_blocks(shared, sets, percent))))
     by_class = members.join(components, F.col("class") == F.col("node"), "left").select("id", F.coalesce("component", "class").alias("component"))
     return sketched.join(by_class, "id", "left").select(
         F.col("id").alias(key), F.col("size").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"),
