@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 # An ISO calendar date, nothing more; Spark's date cast alone would also accept "2026" or "2026-03".
 ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+# An ISO local time with a UTC offset (or Z), as the feed sends scheduled, estimated and actual times.
+ISO_OFFSET_TIME_PATTERN = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?"
+                           r"(Z|[+-][0-9]{2}:?[0-9]{2})$")
 # The marketing airline name the feed sends when it has none.
 EMPTY_NAME_SENTINEL = "empty"
 
@@ -89,13 +92,14 @@ def date_at(v: Column, path: str) -> Column:
 
 
 def minutes_at(v: Column, path: str) -> Column:
-    """A number or numeric text rounded half away from zero to whole minutes."""
-    return F.try_variant_get(v, path, "decimal(38,0)").cast("long")
+    """A number or numeric text rounded half away from zero to whole minutes; NULL for anything else, and for
+    numbers that no long holds."""
+    return text_at(v, path).try_cast("decimal(38,0)").try_cast("long")
 
 
 def instant_at(v: Column, path: str) -> Column:
-    """An ISO local time with UTC offset, as the UTC instant it names."""
-    return F.try_variant_get(v, path, "timestamp")
+    """An ISO local time with UTC offset, as the UTC instant it names; NULL for any other value."""
+    return F.when(text_at(v, path).rlike(ISO_OFFSET_TIME_PATTERN), F.try_variant_get(v, path, "timestamp"))
 
 
 _READERS = {"text": text_at, "date": date_at, "minutes": minutes_at, "instant": instant_at}

@@ -19,21 +19,23 @@ from skymart.plans import (approximate, batches, checks, control, history, incre
 from skymart.sources import landing, pages, tables
 from skymart.streaming import ingest as stream_landing
 from skymart.streaming import live
+from skymart.streaming.sources import table_pattern
 
 
 class Feed:
     """Lazily built relations of one data folder; nothing runs until a job acts."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, staging_table: str | None = None):
+    def __init__(self, spark: SparkSession, data_dir: str, staging_table: str | None = None, records: str = "raw_flights"):
         """``staging_table`` names an already written flattened feed (as ``build_star_schema`` writes it);
-        without one, a job flattens the raw table once into its own run folder."""
+        without one, a job flattens the raw table once into its own run folder. ``records`` names the raw table."""
         self.spark = session.prepare(spark)
         self.data_dir = data_dir
         self.staging_table = staging_table
+        self.records = records
 
     @cached_property
     def raw(self) -> DataFrame:
-        return tables.raw_flights(self.spark, self.data_dir)
+        return tables.raw_flights(self.spark, self.data_dir, self.records)
 
     @cached_property
     def pages(self) -> DataFrame:
@@ -349,7 +351,7 @@ class Ingestion:
         landing.replace_batches(spark, self.raw_path, new, winners)
         raw_after = landing.read_raw_table(spark, self.raw_path)
         control.charged_runs(feed.runs, decisions).write.mode("append").parquet(f"{self.root}/control/usage_ledger")
-        marts.publish_table(control.quota_watermark_upsert(feed.runs, feed.watermarks),
+        marts.publish_table(control.quota_watermark_upsert(feed.runs, feed.watermarks, decisions=decisions),
                             f"{self.root}/control/watermarks")
         audit = control.run_audit(feed.runs, decisions, feed.envelopes, raw_after)
         audit.write.mode("append").parquet(f"{self.root}/audit_logs/pipeline_runs")
@@ -411,6 +413,10 @@ def run_duration_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return control.run_duration_stats(Feed(spark, data_dir).runs)
 
 
+def source_poll_regularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return control.source_poll_regularity(Feed(spark, data_dir).runs, tables.read_table(spark, data_dir, "source_schedules"))
+
+
 def stale_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = Feed(spark, data_dir)
     return control.stale_runs(feed.runs, feed.raw)
@@ -453,6 +459,12 @@ def flight_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.flight_status_history(Feed(spark, data_dir).stg)
 
 
+def flight_state_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history table of listing states, written to the warehouse."""
+    feed = Feed(spark, data_dir)
+    return marts.publish_table(history.flight_state_periods(feed.stg), session.new_run_dir(feed.spark, "history") + "/flight_states")
+
+
 def status_transition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.status_transition_counts(Feed(spark, data_dir).stg)
 
@@ -467,6 +479,11 @@ def aircraft_rotations(spark: SparkSession, data_dir: str) -> DataFrame:
     return operations.aircraft_rotations(Feed(spark, data_dir).physical_wide)
 
 
+def route_delay_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late arrivals and the late departures that follow them, over the feed that reports aircraft."""
+    return operations.route_delay_propagation(Feed(spark, data_dir, records="tracked_flights").physical_wide)
+
+
 def connection_opportunities(spark: SparkSession, data_dir: str) -> DataFrame:
     return operations.connection_opportunities(Feed(spark, data_dir).physical_wide)
 
@@ -505,17 +522,20 @@ def stratified_record_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 # The stream sources read the table files of the data folder; a landing directory that receives new files
 # works the same way.
 
+FILES_PER_TRIGGER = 64
+
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the landing zone's pages as a stream into a copy of the raw table; returns the final table."""
     feed = Feed(spark, data_dir)
     job = stream_landing.StreamingIngestion(feed.spark, session.new_run_dir(feed.spark, "stream_ingest"),
                                             feed.runs, feed.watermarks)
     job.start_from(feed.raw)
-    return job.run(stream_landing.page_stream(feed.spark, data_dir, "api_pages.parquet", max_files_per_trigger=1))
+    return job.run(stream_landing.page_stream(
+        feed.spark, table_pattern(tables.table_path(data_dir, "api_pages")), "*.parquet", FILES_PER_TRIGGER), feed.pages)
 
 
 def _raw_stream(feed: Feed, data_dir: str) -> DataFrame:
-    return live.raw_record_stream(feed.spark, data_dir, "raw_flights.parquet", max_files_per_trigger=1)
+    return live.raw_record_stream(feed.spark, table_pattern(tables.table_path(data_dir, "raw_flights")), "*.parquet", FILES_PER_TRIGGER)
 
 
 def status_board_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

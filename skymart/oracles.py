@@ -10,7 +10,7 @@ from __future__ import annotations
 from pathlib import Path
 
 SQL_DIR = Path(__file__).parent / "plans" / "sql"
-INPUT_TABLES = {"raw_flights", "api_pages", "extraction_runs", "quota_watermarks"}
+INPUT_TABLES = {"raw_flights", "api_pages", "extraction_runs", "quota_watermarks", "source_schedules"}
 # Relations that are building blocks rather than jobs of their own.
 HELPERS = {"stg_flights_wide", "fact_grain", "physical_wide", "operating_wide", "not_null_counts", "page_envelope",
            "page_records", "run_batch", "batch_winner", "current_watermark", "charged_run", "listing_snapshot",

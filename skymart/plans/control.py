@@ -107,11 +107,11 @@ def quota_usage(runs: DataFrame, watermarks: DataFrame, decisions: DataFrame | N
         F.when(F.col("last").isNotNull(), F.col("last.batch_id")).otherwise(F.col("start_batch")).alias("last_batch_id"))
 
 
-def quota_watermark_upsert(runs: DataFrame, watermarks: DataFrame, updated_at: dt.datetime | None = None
-                           ) -> DataFrame:
+def quota_watermark_upsert(runs: DataFrame, watermarks: DataFrame, updated_at: dt.datetime | None = None,
+                           decisions: DataFrame | None = None) -> DataFrame:
     """The control table after the runs, one row per registered source: updated in place or kept."""
     updated_at = updated_at or dt.datetime.now(dt.timezone.utc)
-    decisions = quota_check(runs, watermarks)
+    decisions = decisions or quota_check(runs, watermarks)
     usage = quota_usage(runs, watermarks, decisions)
     admitted = decisions.filter("admitted").join(runs.select("pipeline_run_id", "execution_start"), "pipeline_run_id")
     latest_admitted = admitted.groupBy("source_name").agg(
@@ -210,3 +210,22 @@ def retry_replacements(runs: DataFrame, watermarks: DataFrame, raw: DataFrame) -
     return multi.join(survivors, ["source_endpoint", "batch_id"], "left").select(
         "source_endpoint", "batch_id", "runs", "surviving_run_id",
         F.coalesce("surviving_rows", F.lit(0)).alias("surviving_rows"))
+
+
+def source_poll_regularity(runs: DataFrame, schedules: DataFrame) -> DataFrame:
+    """Per source, the gaps between consecutive runs against the interval intended when the earlier run started.
+
+    Schedule rows and runs are ordered on one time line, so each run sees the latest schedule before it.
+    """
+    intended = schedules.groupBy("source_name", F.col("valid_from").alias("at")).agg(F.min("interval_minutes").alias("interval"))
+    events = intended.select("source_name", "at", F.lit("").alias("run"), F.struct("interval").alias("schedule")).unionByName(
+        runs.select("source_name", F.col("execution_start").alias("at"), F.col("pipeline_run_id").alias("run"),
+                    F.lit(None).cast("struct<interval: bigint>").alias("schedule")))
+    in_time = Window.partitionBy("source_name").orderBy("at", "run")
+    started = events.withColumn("minutes", F.last("schedule", ignorenulls=True).over(in_time)["interval"]).filter(F.col("schedule").isNull())
+    gap = (F.unix_micros(F.lead("at").over(in_time)) - F.unix_micros("at")) / 60_000_000
+    gaps = started.withColumn("gap", gap).withColumn("minutes", F.when(F.col("gap").isNotNull(), F.col("minutes")))
+    return gaps.groupBy("source_name").agg(
+        F.count("*").alias("runs"), F.min("gap").alias("min_gap_minutes"), F.median("gap").alias("median_gap_minutes"),
+        F.max("gap").alias("max_gap_minutes"), F.count("minutes").alias("scheduled_gaps"),
+        F.count_if(F.col("gap") > F.col("minutes")).alias("late_gaps"), F.avg(F.abs(F.col("gap") - F.col("minutes"))).alias("mean_abs_deviation_minutes"))

@@ -84,3 +84,21 @@ def status_transition_counts(stg: DataFrame) -> DataFrame:
                          F.row_number().over(w).alias("n"))
     changed = steps.filter((F.col("n") > 1) & ~F.col("from_status").eqNullSafe(F.col("to_status")))
     return changed.groupBy("from_status", "to_status").agg(F.count(F.lit(1)).alias("transitions"))
+
+
+STATE = ["flight_status", "departure_estimated", "arrival_estimated", "departure_gate"]
+
+
+def flight_state_periods(stg: DataFrame) -> DataFrame:
+    """Every state of every listing with the time span in which it was the newest known.
+
+    Of a listing's snapshots loaded at the same instant the one with the smallest raw_id counts. The last period
+    stays open. The aggregate leaves one row per listing and load time before the ordered windows.
+    """
+    keyed = _eligible(stg).select(*listing_key(), "raw_id", "ingestion_timestamp", *STATE)
+    snapshots = keyed.groupBy(*LISTING, "ingestion_timestamp").agg(F.min_by(F.struct(*STATE), "raw_id").alias("state"))
+    w = Window.partitionBy(*LISTING).orderBy("ingestion_timestamp")
+    before = F.lag("state").over(w)
+    opened = snapshots.withColumn("opens", before.isNull() | ~before.eqNullSafe(F.col("state"))).filter("opens")
+    return opened.select(*LISTING, *[F.col(f"state.{c}").alias(c) for c in STATE], F.col("ingestion_timestamp").alias("valid_from"),
+                         F.lead("ingestion_timestamp").over(w).alias("valid_to"))

@@ -38,7 +38,7 @@ def _with_date_key(df: DataFrame) -> DataFrame:
 
 
 def _write_by_date(df: DataFrame, path: str, dynamic: bool) -> None:
-    writer = df.repartition(DATE_KEY).write.mode("overwrite")
+    writer = df.hint("rebalance", DATE_KEY).write.mode("overwrite")
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(DATE_KEY).parquet(path)
@@ -73,6 +73,16 @@ def affected_dates(stg: DataFrame, touched_batches: DataFrame, new_staged: DataF
     return removed.select(DATE_KEY).unionByName(new_staged.select(DATE_KEY)).distinct()
 
 
+def on_dates(dates: DataFrame) -> Column:
+    """Whether a row's date key, which may be NULL, is among ``dates``.
+
+    There are at most as many keys as calendar days, so they become literals that prune partitions.
+    """
+    keys = [row[0] for row in dates.select(DATE_KEY).collect()]
+    known = F.coalesce(F.col(DATE_KEY).isin([k for k in keys if k is not None]), F.lit(False))
+    return known | F.col(DATE_KEY).isNull() if None in keys else known
+
+
 def refresh(spark: SparkSession, staging_path: str, fact_path: str, touched_batches: DataFrame, new_rows: DataFrame,
             dates_path: str, as_of: Column) -> None:
     """Apply a landing to staging and fact: rewrite only the partitions of the affected dates."""
@@ -81,10 +91,11 @@ def refresh(spark: SparkSession, staging_path: str, fact_path: str, touched_batc
     affected_dates(stg, touched_batches, new_staged).write.mode("overwrite").parquet(dates_path)
     dates = spark.read.parquet(dates_path)
     keyed_dates = dates.filter(F.col(DATE_KEY).isNotNull())
+    touched = on_dates(dates)
 
-    kept = stg.join(keyed_dates, DATE_KEY, "left_semi").join(touched_batches.select(*BATCH), BATCH, "left_anti")
+    kept = stg.filter(touched).join(touched_batches.select(*BATCH), BATCH, "left_anti")
     content = kept.unionByName(new_staged.select(*stg.columns))
     _write_by_date(content.unionByName(_markers(dates, stg, "raw_id")), staging_path, dynamic=True)
 
-    fresh = fact_for(read_staging(spark, staging_path).join(keyed_dates, DATE_KEY, "left_semi").drop(DATE_KEY), as_of)
+    fresh = fact_for(read_staging(spark, staging_path).filter(touched & F.col(DATE_KEY).isNotNull()).drop(DATE_KEY), as_of)
     _write_by_date(fresh.unionByName(_markers(keyed_dates, fresh, "flight_key")), fact_path, dynamic=True)

@@ -2,7 +2,7 @@
 
 Features are known before departure: route, operating airline, scheduled UTC departure hour, weekday,
 month, scheduled block minutes and whether the flight is sold under other codes. Flights are split by
-flight date: the latest fifth of the date range is held out, so the model is scored on days it never saw.
+flight date: the latest fifth of the flights is held out, so the model is scored on days it never saw.
 Every physical flight gets a prediction, with its split, so held-out accuracy can be measured on the output.
 Training runs on Spark ML (distributed gradient steps over the feature vectors), not on one machine.
 """
@@ -11,9 +11,11 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import MulticlassClassificationEvaluator, RegressionEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
+from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +26,7 @@ from skymart.plans.physical import GRAIN
 CATEGORICAL = ["departure_airport_iata", "arrival_airport_iata", "operating_code", "dep_hour", "weekday", "month"]
 NUMERIC = ["block_minutes", "sold_as_codeshare"]
 HOLDOUT_SHARE = 0.2
+PENALTIES = [1.0, 30.0, 1000.0]
 
 
 def features(operating: DataFrame) -> DataFrame:
@@ -41,10 +44,11 @@ def features(operating: DataFrame) -> DataFrame:
 
 
 def with_split(df: DataFrame, holdout: float = HOLDOUT_SHARE) -> DataFrame:
-    """Mark the latest ``holdout`` share of the flight-date range as 'test', the rest as 'train'."""
-    bounds = df.agg(F.min(F.unix_date("flight_date")).alias("lo"), F.max(F.unix_date("flight_date")).alias("hi"))
-    cut = bounds.select(F.lit(1).alias("__one"),
-                        (F.col("hi") - F.floor((F.col("hi") - F.col("lo")) * holdout)).alias("cut"))
+    """Mark the flights of the latest days as 'test', about ``holdout`` of all, the rest as 'train'.
+
+    The first of those days is a quantile over flights, so a few flights with far-off dates do not move it.
+    """
+    cut = df.agg(F.percentile_approx(F.unix_date("flight_date"), 1 - holdout, 10_000).alias("cut")).select(F.lit(1).alias("__one"), "cut")
     return (df.withColumn("__one", F.lit(1)).join(F.broadcast(cut), "__one")
             .withColumn("split", F.when(F.unix_date("flight_date") >= F.col("cut"), "test").otherwise("train"))
             .drop("__one", "cut"))
@@ -65,14 +69,22 @@ def _encoder_stages():
             VectorAssembler(inputCols=encoded + NUMERIC, outputCol="features")]
 
 
+def _fitted(estimator, evaluator, train: DataFrame):
+    """Fit the encoders and the estimator with the penalty that does best on a quarter of the training flights.
+
+    Few flights call for a large penalty, which takes the model towards a constant; many for a small one.
+    """
+    pipeline = Pipeline(stages=[*_encoder_stages(), estimator])
+    grid = ParamGridBuilder().addGrid(estimator.regParam, PENALTIES).build()
+    return TrainValidationSplit(estimator=pipeline, estimatorParamMaps=grid, evaluator=evaluator, seed=1).fit(train)
+
+
 def delay_prediction(operating: DataFrame) -> DataFrame:
     """Predicted arrival delay for every physical flight from a regularised linear model."""
     data = prepared(operating)
     train = data.filter((F.col("split") == "train") & F.col("arrival_delay_minutes").isNotNull()).withColumn(
         "label", F.col("arrival_delay_minutes").cast("double"))
-    model = Pipeline(stages=_encoder_stages() + [
-        LinearRegression(featuresCol="features", labelCol="label", regParam=1.0, elasticNetParam=0.0, maxIter=50)
-    ]).fit(train)
+    model = _fitted(LinearRegression(elasticNetParam=0.0, maxIter=50), RegressionEvaluator(), train)
     return model.transform(data).select(*GRAIN, "split", "arrival_delay_minutes",
                                         F.col("prediction").alias("predicted_arrival_delay"))
 
@@ -81,8 +93,6 @@ def cancellation_risk(operating: DataFrame) -> DataFrame:
     """Probability that each physical flight ends cancelled or diverted, from a logistic model."""
     data = prepared(operating).withColumn(
         "label", F.coalesce(F.col("flight_status").isin("cancelled", "diverted"), F.lit(False)).cast("double"))
-    model = Pipeline(stages=_encoder_stages() + [
-        LogisticRegression(featuresCol="features", labelCol="label", regParam=0.1, maxIter=50)
-    ]).fit(data.filter(F.col("split") == "train"))
+    model = _fitted(LogisticRegression(maxIter=50), MulticlassClassificationEvaluator(metricName="logLoss"), data.filter(F.col("split") == "train"))
     return model.transform(data).select(*GRAIN, "split", F.col("label").cast("int").alias("cancelled_or_diverted"),
                                         vector_to_array("probability")[1].alias("risk"))

@@ -29,6 +29,21 @@ def gate_conflicts(wide: DataFrame, window_minutes: int = GATE_WINDOW_MINUTES) -
         F.floor(apart / F.lit(60_000_000)).cast("long").alias("minutes_apart"))
 
 
+LATE_MINUTES = 15
+
+
+def route_delay_propagation(wide: DataFrame, late: int = LATE_MINUTES) -> DataFrame:
+    """Per airport, how often a late arrival is followed by a late departure of the same aircraft."""
+    arrivals = wide.select("raw_id", F.col("arrival_airport_iata").alias("airport_iata"))
+    rotations = aircraft_rotations(wide).filter("same_airport").join(arrivals, "raw_id")
+    arrived_late = F.coalesce(F.col("arrival_delay") >= late, F.lit(False))
+    left = F.col("next_departure_delay")
+    counted = rotations.groupBy("airport_iata").agg(
+        F.count("*").alias("rotations"), F.count_if(arrived_late).alias("late_arrivals"),
+        F.count_if(arrived_late & left.isNotNull()).alias("reported_departures"), F.count_if(arrived_late & (left >= late)).alias("late_departures"))
+    return counted.withColumn("propagation_rate", F.try_divide("late_departures", "reported_departures"))
+
+
 def aircraft_rotations(wide: DataFrame) -> DataFrame:
     """Consecutive legs of each aircraft with turnaround minutes and the delay carried into the next leg.
 

@@ -11,16 +11,12 @@ from skymart import session
 from skymart.functions import calendar, payload
 from skymart.plans import staging
 
-# An ISO local time with a UTC offset (or Z), as the feed sends scheduled, estimated and actual times.
-ISO_OFFSET_TIME_PATTERN = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?"
-                           r"(Z|[+-][0-9]{2}:?[0-9]{2})$")
 TIME_KEYS = ["scheduled", "estimated", "actual"]
 
 
 def _bad_time(v: Column, path: str) -> Column:
     text = payload.text_at(v, path)
-    readable = text.rlike(ISO_OFFSET_TIME_PATTERN) & payload.instant_at(v, path).isNotNull()
-    return text.isNotNull() & ~F.coalesce(readable, F.lit(False))
+    return text.isNotNull() & payload.instant_at(v, path).isNull()
 
 
 def rejection_reasons(v: Column) -> Column:

@@ -49,7 +49,7 @@ def page_count_check(pages: DataFrame) -> DataFrame:
     """Declared record count beside the actual one, for every page."""
     env = with_envelope(pages)
     declared = F.col("declared_raw")
-    declared_int = F.when(declared == F.floor(declared), declared.cast("int"))
+    declared_int = F.when(declared == F.floor(declared), declared.try_cast("int"))
     actual = F.size("data")
     return env.select(
         "page_id", "http_status", "parse_ok", declared_int.alias("declared_count"),

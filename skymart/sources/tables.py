@@ -41,9 +41,9 @@ def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
     return df
 
 
-def raw_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_flights(spark: SparkSession, data_dir: str, name: str = "raw_flights") -> DataFrame:
     """Landed records: one row per inserted record, payload kept as JSON text."""
-    return spread(read_table(spark, data_dir, "raw_flights").select(*RAW_COLUMNS))
+    return spread(read_table(spark, data_dir, name).select(*RAW_COLUMNS))
 
 
 def api_pages(spark: SparkSession, data_dir: str) -> DataFrame:

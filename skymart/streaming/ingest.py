@@ -7,8 +7,10 @@ Each micro-batch of page files is processed in ``foreachBatch``:
    both partitioned by batch hour so later micro-batches read only the hours they touch;
 3. for every batch the micro-batch touched, the winning run is chosen again from all owners seen so far
    (latest ``execution_start``, then run id), and the batch's partition of the raw table is rewritten with
-   that run's stored records, so the latest run wins whatever order the files arrive in;
-4. one audit row is written for every run of the micro-batch.
+   that run's stored records, so the latest run wins whatever order the files arrive in.
+
+A later micro-batch can replace a run that an earlier one landed, so the audit is written once the stream is
+consumed, for all runs, from the final raw table.
 
 Every write of an epoch overwrites that epoch's folders, so replaying an epoch after a restart produces the
 same files again: no record is landed twice or lost.
@@ -49,6 +51,7 @@ class StreamingIngestion:
         self.owners_path = f"{self.root}/landing/owners"
         self.records_path = f"{self.root}/landing/records"
         self.decisions_path = f"{self.root}/control/decisions"
+        self.audit_path = f"{self.root}/audit_logs/pipeline_runs"
         self._decisions: DataFrame | None = None
 
     def decisions(self) -> DataFrame:
@@ -69,10 +72,10 @@ class StreamingIngestion:
         loadable = page_ops.with_envelope(pages).filter("loadable").select("pipeline_run_id").distinct()
         owners = landing.run_batches(self.runs).join(loadable, "pipeline_run_id").select(
             F.col("run_endpoint").alias("source_endpoint"), "batch_id", "pipeline_run_id", "execution_start")
-        owners.repartition("batch_id").write.mode("overwrite").partitionBy("batch_id").parquet(
+        owners.hint("rebalance", "batch_id").write.mode("overwrite").partitionBy("batch_id").parquet(
             f"{self.owners_path}/{epoch}")
         landed = landing.raw_land(pages, self.runs, dt.datetime.now(dt.timezone.utc), salt=f"{self.root}|{epoch_id}")
-        landed.repartition("batch_id").write.mode("overwrite").partitionBy("batch_id").parquet(f"{self.records_path}/{epoch}")
+        landed.hint("rebalance", "batch_id").write.mode("overwrite").partitionBy("batch_id").parquet(f"{self.records_path}/{epoch}")
 
         owner_schema = ("source_endpoint string, batch_id string, pipeline_run_id string, "
                         "execution_start timestamp, epoch int")
@@ -89,15 +92,17 @@ class StreamingIngestion:
             F.col("pipeline_run_id") == F.col("winning_run_id")).select(*landing.RAW_COLUMNS)
         landing.replace_batches(spark, self.raw_path, new_rows, winners)
 
-        decisions = self.decisions()
-        epoch_runs = self.runs.join(pages.select("pipeline_run_id").distinct(), "pipeline_run_id", "left_semi")
-        hours = winners.select("batch_id").distinct()
-        raw_after = (landing.read_raw_table(spark, self.raw_path).join(hours, "batch_id", "left_semi")
-                     .join(epoch_runs.select("pipeline_run_id"), "pipeline_run_id", "left_semi"))
-        control.run_audit(epoch_runs, decisions, pages, raw_after).write.mode("overwrite").parquet(
-            f"{self.root}/audit_logs/pipeline_runs/{epoch}")
         pages.unpersist()
 
-    def run(self, pages_stream: DataFrame) -> DataFrame:
+    def audit(self, pages: DataFrame) -> DataFrame:
+        """One row for every run, from all pages and the raw table as it stands, whatever order they came in."""
+        audit = control.run_audit(self.runs, self.decisions(), pages, landing.read_raw_table(self.spark, self.raw_path))
+        audit.write.mode("overwrite").parquet(self.audit_path)
+        return self.spark.read.parquet(self.audit_path)
+
+    def run(self, pages_stream: DataFrame, pages: DataFrame | None = None) -> DataFrame:
+        """Consume the stream and return the raw table; ``pages``, the same pages as a table, are then audited."""
         run_to_end(pages_stream.writeStream.foreachBatch(self.process), f"{self.root}/_checkpoint")
+        if pages is not None:
+            self.audit(pages)
         return landing.read_raw_table(self.spark, self.raw_path)

@@ -65,7 +65,7 @@ class KeyedTable:
         spark = self.spark
         keyed = rows.withColumn(KEY, key_of(self.key_cols)).withColumn(PART, self._part())
         epoch_dir = f"{self.store}/epoch={epoch_id}"
-        keyed.repartition(PART).write.mode("overwrite").partitionBy(PART).parquet(epoch_dir)
+        keyed.hint("rebalance", PART).write.mode("overwrite").partitionBy(PART).parquet(epoch_dir)
         store_schema = StructType(keyed.schema.fields + [StructField("epoch", IntegerType())])
         history = spark.read.schema(store_schema).option("basePath", self.store).parquet(self.store).drop("epoch")
         batch = spark.read.schema(keyed.schema).parquet(epoch_dir)
@@ -79,7 +79,7 @@ class KeyedTable:
             merged = kept.unionByName(fresh.select(*current.columns))
         else:
             merged = fresh
-        (merged.repartition(PART).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (merged.hint("rebalance", PART).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(PART).parquet(self.table))
         if self.table_schema is None:
             self.table_schema = StructType([f for f in merged.schema.fields if f.name != PART]

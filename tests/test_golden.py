@@ -117,3 +117,28 @@ def test_check_suite(golden):
     assert len(suite) == 17
     failed = {k: r.failures for k, r in suite.items() if not r.passed}
     assert failed == {"relationships_fact_flight_date_key": 1, "accepted_values_fact_flight_flight_status": 1}
+
+
+def test_unreadable_delays_and_times_are_null(spark):
+    from pyspark.sql import functions as F
+
+    from skymart.functions import payload
+
+    # Made up for the test: values that the feed never promises.
+    delays = {"15": 15, '"15"': 15, "7.5": 8, "true": None, "99999999999999999999": None, "1e50": None, '"x"': None, "null": None}
+    times = {'"2026-06-24T10:00:00+02:00"': "2026-06-24 08:00:00", '"2026-06-24T10:00:00"': None, '"2026-06-24"': None, "1750000000": None}
+    for values, read, as_text in ((delays, payload.minutes_at, False), (times, payload.instant_at, True)):
+        rows = spark.createDataFrame([(k, f'{{"v": {k}}}') for k in values], "k string, j string")
+        value = read(payload.parse(F.col("j")), "$.v")
+        found = dict(map(tuple, rows.select("k", value.cast("string") if as_text else value).collect()))
+        assert found == values
+
+
+def test_delays_follow_aircraft_within_their_counts(spark, sf_mid):
+    from skymart import jobs
+
+    rows = jobs.route_delay_propagation(spark, sf_mid).collect()
+    assert rows and sum(r.late_departures for r in rows) > 0
+    for r in rows:
+        assert r.late_departures <= r.reported_departures <= r.late_arrivals <= r.rotations
+        assert r.propagation_rate == (r.late_departures / r.reported_departures if r.reported_departures else None)

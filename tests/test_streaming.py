@@ -6,9 +6,10 @@ import tempfile
 
 import pyarrow.parquet as pq
 
-from skymart import oracles
+from skymart import jobs, oracles
 from skymart.sources import tables
 from skymart.streaming import ingest, live
+from skymart.streaming.sources import table_pattern
 from tests.compare import assert_same, duck
 
 
@@ -71,3 +72,23 @@ def test_status_board_resumes_after_restart(spark, odd_dir):
         shutil.copy(f, landing_dir)
     board = live.status_board_upsert(live.raw_record_stream(spark, landing_dir, "part_*.parquet", 1), root)
     assert_same(board, duck(odd_dir), oracles.sql("status_board_upsert"))
+
+
+def test_streams_read_tables_of_many_files(spark, odd_dir):
+    folder = tempfile.mkdtemp(prefix="many-files-")
+    for name in ("raw_flights", "api_pages", "extraction_runs", "quota_watermarks"):
+        spark.read.parquet(tables.table_path(odd_dir, name)).repartition(5).write.parquet(tables.table_path(folder, name))
+    con = duck(odd_dir)
+    for name in ("status_board_upsert", "stream_airport_movements", "stream_delay_alerts"):
+        assert_same(getattr(jobs, name)(spark, folder), con, oracles.sql(name))
+    assert_same(jobs.stream_ingest(spark, folder), con, oracles.sql("stream_ingest"), skip=("raw_id", "ingestion_timestamp"),
+                json_cols=("raw_payload",))
+
+
+def test_stream_audits_every_run(spark, odd_dir):
+    job = ingest.StreamingIngestion(spark, tempfile.mkdtemp(prefix="stream-audit-"), tables.extraction_runs(spark, odd_dir),
+                                    tables.quota_watermarks(spark, odd_dir))
+    job.start_from(tables.raw_flights(spark, odd_dir))
+    pages = tables.api_pages(spark, odd_dir)
+    job.run(ingest.page_stream(spark, table_pattern(tables.table_path(odd_dir, "api_pages")), "*.parquet"), pages)
+    assert_same(spark.read.parquet(job.audit_path), duck(odd_dir), oracles.sql("run_audit"))
