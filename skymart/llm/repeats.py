@@ -42,25 +42,36 @@ def symbols(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def anchors(codes: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The symbols with the smallest name in any stretch of ``window - 2 * MARGIN`` words: names, starts and ends.
+    """Places that two texts with a common passage of ``window`` words both choose in it: names, and the first and
+    last start that a window around each can have.
 
-    Two texts that share a passage of ``window`` words have such a symbol in common that overlaps it in both.
+    Chosen are the symbols with the smallest name in any stretch of ``window - 2 * MARGIN`` words. The middle of a
+    passage is such a stretch, so one of them starts there, and the words next to it that are surely in the passage
+    too give it a name that is hardly ever shared by chance. A longer run of one word is named by that word.
     """
     names, starts = symbols(codes)
     ends = np.append(starts[1:], len(codes))
-    span = window - 2 * MARGIN
+    span, longest = window - 2 * MARGIN, 1 << ROUNDS
     over_words = np.lib.stride_tricks.sliding_window_view(np.repeat(names, ends - starts), span).min(1)
     chosen = np.isin(names, over_words)
-    return names[chosen], starts[chosen], ends[chosen]
-
-
-def _merged(codes: np.ndarray, shared: list[int], window: int) -> np.ndarray:
-    """Starts of the windows that overlap a shared anchor."""
-    names, starts, ends = anchors(codes, window)
-    hit = np.isin(names, np.array(shared, np.int64).view(np.uint64))
+    names, starts, ends = names[chosen], starts[chosen], ends[chosen]
+    before, around = MARGIN - longest + 1, run_codes(codes, MARGIN - longest + 1 + MARGIN + 1)
+    run = ends - starts > longest
+    inside = (starts >= before) & (starts - before < len(around))
+    named = np.where(run, names, around[np.clip(starts - before, 0, len(around) - 1)])
+    first = np.where(run, starts - window + 1, starts + MARGIN - window + 1)
+    last = np.where(run, ends - 1, starts - before)
+    keep = run | inside
+    return named[keep], np.maximum(first[keep], 0), np.minimum(last[keep], len(codes) - window)
+
+
+def _suspect_starts(codes: np.ndarray, shared: list[int], window: int) -> np.ndarray:
+    """Starts of the windows that hold a shared anchor."""
+    names, first, last = anchors(codes, window)
+    hit = np.isin(names, np.array(shared, np.int64).view(np.uint64)) & (first <= last)
     change = np.zeros(len(codes) + 1, np.int32)
-    np.add.at(change, np.maximum(starts[hit] - window + 1, 0), 1)
-    np.add.at(change, ends[hit], -1)
+    np.add.at(change, first[hit], 1)
+    np.add.at(change, last[hit] + 1, -1)
     return np.flatnonzero(np.cumsum(change[: len(codes) - window + 1]) > 0)
 
 
@@ -107,7 +118,7 @@ def repeated_passages(docs: DataFrame, key: str, text: str, window: int) -> tupl
     def windows() -> Callable[..., tuple | None]:
         def apply(k: int, t: str, names: list[int]) -> tuple | None:
             codes = word_codes(words_of(t))
-            starts = _merged(codes, names, window)
+            starts = _suspect_starts(codes, names, window)
             return k, starts.tolist(), run_codes(codes, window)[starts].view(np.int64).tolist()
         return apply
 
