@@ -19,10 +19,10 @@ from skymart.llm.words import map_rows, mix, run_codes, word_codes, words_of
 from skymart.session import checkpointed
 
 #: Rounds of pair naming; a pair named in round r covers at most 2 ** r words.
-ROUNDS = 3
-#: A passage loses at most 18 words on either side to symbols that reach beyond it: 7 to a run of one word that goes
-#: on outside, and 1, 3 and 7 to the pairs of each round. So many words of the shortest passage are left.
-MARGIN = 18
+ROUNDS = 2
+#: So many words at either end of a passage may belong to symbols that reach beyond it: 3 to a run of one word that
+#: goes on outside, and 1 and 3 to the pairs of the two rounds.
+EDGE = 7
 
 
 def symbols(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -45,21 +45,23 @@ def anchors(codes: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.
     """Places that two texts with a common passage of ``window`` words both choose in it: names, and the first and
     last start that a window around each can have.
 
-    Chosen are the symbols with the smallest name in any stretch of ``window - 2 * MARGIN`` words. The middle of a
-    passage is such a stretch, so one of them starts there, and the words next to it that are surely in the passage
-    too give it a name that is hardly ever shared by chance. A longer run of one word is named by that word.
+    Chosen are the symbols with the smallest name in any stretch of about half a window. The middle of a passage is
+    such a stretch, so one of them starts there, and the words next to it that are surely in the passage too give it
+    a name that is hardly ever shared by chance. A longer run of one word is named by that word.
     """
     names, starts = symbols(codes)
     ends = np.append(starts[1:], len(codes))
-    span, longest = window - 2 * MARGIN, 1 << ROUNDS
-    over_words = np.lib.stride_tricks.sliding_window_view(np.repeat(names, ends - starts), span).min(1)
+    stretch, longest = window // 2 - 1, 1 << ROUNDS
+    side = (window - stretch) // 2
+    over_words = np.lib.stride_tricks.sliding_window_view(np.repeat(names, ends - starts), stretch).min(1)
     chosen = np.isin(names, over_words)
     names, starts, ends = names[chosen], starts[chosen], ends[chosen]
-    before, around = MARGIN - longest + 1, run_codes(codes, MARGIN - longest + 1 + MARGIN + 1)
+    before, latest = side - longest + 1, side + stretch - 1
+    around = run_codes(codes, before + window - latest)
     run = ends - starts > longest
     inside = (starts >= before) & (starts - before < len(around))
     named = np.where(run, names, around[np.clip(starts - before, 0, len(around) - 1)])
-    first = np.where(run, starts - window + 1, starts + MARGIN - window + 1)
+    first = np.where(run, starts - window + 1, starts - latest)
     last = np.where(run, ends - 1, starts - before)
     keep = run | inside
     return named[keep], np.maximum(first[keep], 0), np.minimum(last[keep], len(codes) - window)
@@ -122,9 +124,8 @@ def repeated_passages(docs: DataFrame, key: str, text: str, window: int) -> tupl
             return k, starts.tolist(), run_codes(codes, window)[starts].view(np.int64).tolist()
         return apply
 
-    placed = map_rows(suspects, windows, "id long, starts array<int>, codes array<long>").select(
-        "id", F.explode(F.arrays_zip("starts", "codes")).alias("at")).select("id", "at.*").withColumnsRenamed({"starts": "start", "codes": "code"})
-    placed = checkpointed(placed)
+    placed = checkpointed(map_rows(suspects, windows, "id long, start array<int>, code array<long>"))
+    placed = placed.select("id", F.explode(F.arrays_zip("start", "code")).alias("at")).select("id", "at.*")
     repeated = (placed.join(_first_holders(placed, "code"), "code").filter("id > first")
                 .groupBy("id").agg(F.collect_list("start").alias("starts")))
     return summary, suspects.select("id", "text").join(repeated, "id")
@@ -138,8 +139,8 @@ def drop_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", windo
     joined by one space; ``kept`` is that text if anything was removed, else null. Null texts and texts without
     words have no words. Keys must be unique whole numbers.
     """
-    if window <= 2 * MARGIN:
-        raise ValueError(f"window must be over {2 * MARGIN} words")
+    if window < 4 * EDGE:
+        raise ValueError(f"window must be {4 * EDGE} words or more")
     summary, cut = repeated_passages(docs, key, text, window)
 
     def remove() -> Callable[..., tuple]:
