@@ -54,6 +54,15 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """Like ``checkpointed``, but as a compressed table: long texts and lists take less disk, and later steps read only
+    the columns that they need.
+    """
+    path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/tables/{uuid.uuid4().hex}"
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job, so runs never overwrite tables another run still reads."""
     return f"{warehouse_root(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
