@@ -94,16 +94,25 @@ class PieceModel:
 
 def suffix_array(points: np.ndarray, depth: int) -> np.ndarray:
     """Places of a text in the order of their next ``depth`` characters at least."""
-    rank, step = points.astype(np.int64), 1
+    # Few characters occur, so that many fit side by side into one number, and then as many ranks.
+    occurs = np.zeros(int(points.max()) + 1, np.int64)
+    occurs[points] = 1
+    rank, step = np.cumsum(occurs)[points], 1
     while True:
-        key = rank << 32
-        key[:-step] |= rank[step:]
+        bits = int(rank.max()).bit_length()
+        key, span = rank, step
+        for _ in range(63 // bits - 1):
+            if span < depth:
+                key = key << bits
+                key[:-span] |= rank[span:]
+                span += step
         order = np.argsort(key)
-        if step * 2 >= depth:
+        if span >= depth:
             return order
         ordered = key[order]
+        rank = np.empty_like(key)
         rank[order] = np.cumsum(np.concatenate(([1], ordered[1:] != ordered[:-1])))
-        step *= 2
+        step = span
 
 
 def occurrences(model: PieceModel, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -167,16 +176,28 @@ def _read_back(model: PieceModel, points: np.ndarray, begins: np.ndarray, sizes:
     at, piece = (np.concatenate(part) for part in zip(*found, strict=True))
     order = np.argsort(at)
     at, ids = at[order], model.ids[piece[order]]
-    for i in np.flatnonzero(ids < 0)[::-1].tolist():
-        spelt = chr(points[at[i] - 1]).encode()
-        ids = np.concatenate((ids[:i], np.frombuffer(spelt, np.uint8).astype(np.int32) + model.bytes_from, ids[i + 1 :]))
-        at = np.concatenate((at[:i], np.full(len(spelt), at[i]), at[i + 1 :]))
+    unknown = ids < 0
+    spelt = points[at[unknown] - 1]
+    widths = np.ones(len(ids), np.int64)
+    widths[unknown] += (spelt >= 0x80).astype(np.int64) + (spelt >= 0x800) + (spelt >= 0x10000)
+    at, ids, unknown = (np.repeat(part, widths) for part in (at, ids, unknown))
+    ids[unknown] = np.frombuffer(spelt.tobytes().decode("utf-32-le").encode(), np.uint8) + np.int32(model.bytes_from)
     raw, cuts = ids.astype("<u4").tobytes(), 4 * np.searchsorted(at, np.append(begins, len(points)), side="right")
     return [raw[a:b] for a, b in pairwise(cuts.tolist())]
 
 
+def _split(text: str | None) -> list[str]:
+    """Words of a text, without the space before each; two spaces in a row have an empty word between them.
+
+    A line feed is never part of a longer piece, so a line's first word can be encoded without what precedes it.
+    """
+    return text.replace(SPACE, " ").replace("\n", " \n").split(" ") if text else []
+
+
 class PieceEncoder:
-    """Encodes texts, many at a time, and keeps the ids of words that it has met."""
+    """Encodes texts, many at a time, and keeps the ids of words that it has met; if they become too many, only those
+    that the next texts have too.
+    """
 
     def __init__(self, model: PieceModel, most_words: int = 1_000_000) -> None:
         self.model, self.most_words = model, most_words
@@ -206,12 +227,11 @@ class PieceEncoder:
         self.known.update(zip(words, encode_words(self.model, marked), strict=True))
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
-        # A line feed is never part of a longer piece, so a line's first word can be encoded without what precedes it.
-        split = [(t or "").replace(SPACE, " ").replace("\n", " \n").split(" ") if t else [] for t in texts]
+        words = set().union(*map(_split, texts)) - {""}
         if len(self.known) > self.most_words:
-            self.known.clear()
-        self._learn({word for words in split for word in words} - self.known.keys() - {""})
-        return [self._spaced(words) if "" in words else b"".join([self.known[w] for w in words]) for words in split]
+            self.known = {word: self.known[word] for word in words & self.known.keys()}
+        self._learn(words.difference(self.known))
+        return [self._spaced(words) if "" in words else b"".join(map(self.known.__getitem__, words)) for words in map(_split, texts)]
 
     def _spaced(self, words: list[str]) -> bytes:
         """Ids of a text with spaces in a row: those that no word joins are encoded as one run."""
@@ -241,10 +261,11 @@ def encode_texts(docs: DataFrame, model: PieceModel, key: str = "doc_id", text:
 
     Ids are those of the SentencePiece library. Null and empty texts have none.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    # A Python worker keeps what is broadcast from task to task, and so the words that its encoder has met.
+    shared = docs.sparkSession.sparkContext.broadcast(PieceEncoder(model))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PieceEncoder(shared.value)
+        encoder = shared.value
         for batch in batches:
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(encoder.encode(batch.column(1).to_pylist()), pa.binary())], [key, "ids"])
 
