@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skymart.llm.words import map_rows, mix, run_codes, word_codes, words_of
-from skymart.session import checkpointed
+from skymart.session import stored
 
 #: Rounds of pair naming; a pair named in round r covers at most 2 ** r words.
 ROUNDS = 2
@@ -108,14 +108,14 @@ def repeated_passages(docs: DataFrame, key: str, text: str, window: int) -> tupl
             return k, len(words), _digest(words), whole, np.unique(names).view(np.int64).tolist()
         return apply
 
-    rewritten = checkpointed(map_rows(texts, rewrite, "id long, n_words long, sha256 string, whole binary, names array<long>"))
+    rewritten = stored(map_rows(texts, rewrite, "id long, n_words long, sha256 string, whole binary, names array<long>"))
     copies = rewritten.filter("whole is not null").select("id", "whole").join(
         _first_holders(rewritten.filter("whole is not null"), "whole"), "whole").filter("id > first").select("id", F.lit(True).alias("copy"))
-    summary = checkpointed(rewritten.select("id", "n_words", "sha256").join(copies, "id", "left"))
+    summary = stored(rewritten.select("id", "n_words", "sha256").join(copies, "id", "left"))
 
     named = (rewritten.join(copies, "id", "left_anti").select("id", F.explode("names").alias("name")))
     shared = named.join(_first_holders(named, "name"), "name").groupBy("id").agg(F.collect_list("name").alias("names"))
-    suspects = checkpointed(texts.join(shared, "id"))
+    suspects = stored(texts.join(shared, "id"))
 
     def windows() -> Callable[..., tuple | None]:
         def apply(k: int, t: str, names: list[int]) -> tuple | None:
@@ -124,7 +124,7 @@ def repeated_passages(docs: DataFrame, key: str, text: str, window: int) -> tupl
             return k, starts.tolist(), run_codes(codes, window)[starts].view(np.int64).tolist()
         return apply
 
-    placed = checkpointed(map_rows(suspects, windows, "id long, start array<int>, code array<long>"))
+    placed = stored(map_rows(suspects, windows, "id long, start array<int>, code array<long>"))
     placed = placed.select("id", F.explode(F.arrays_zip("start", "code")).alias("at")).select("id", "at.*")
     repeated = (placed.join(_first_holders(placed, "code"), "code").filter("id > first")
                 .groupBy("id").agg(F.collect_list("start").alias("starts")))
