@@ -15,11 +15,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
-from skymart.llm.words import map_rows
+from skymart.llm.words import map_rows, small_batches
 
 SPACE = "▁"
 #: Characters of new words that one suffix array covers.
-CHUNK = 1_000_000
+CHUNK = 400_000
 
 
 def merged(symbols: list[str], ranks: dict[str, int]) -> list[str]:
@@ -199,7 +199,7 @@ class PieceEncoder:
     that the next texts have too.
     """
 
-    def __init__(self, model: PieceModel, most_words: int = 1_000_000) -> None:
+    def __init__(self, model: PieceModel, most_words: int = 400_000) -> None:
         self.model, self.most_words = model, most_words
         self.known: dict[str, bytes] = {}
         self.spaces: dict[int, bytes] = {}
@@ -266,7 +266,7 @@ def encode_texts(docs: DataFrame, model: PieceModel, key: str = "doc_id", text:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = shared.value
-        for batch in batches:
+        for batch in small_batches(batches):
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(encoder.encode(batch.column(1).to_pylist()), pa.binary())], [key, "ids"])
 
     return docs.select(key, text).mapInArrow(run, f"{key} {docs.schema[key].dataType.simpleString()}, ids binary")

@@ -61,6 +61,13 @@ def shingles(text: str | None, width: int = 5) -> np.ndarray:
     return np.unique(run_codes(codes, min(width, len(codes)))) if len(codes) else codes
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], most: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``most``, so that a task unpacks few texts at a time."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, most):
+            yield batch.slice(start, most)
+
+
 def map_rows(df: DataFrame, make: Callable[[], Callable[..., tuple | None]], schema: str) -> DataFrame:
     """Apply a Python function to every row and return its tuples as rows of ``schema``.
 
@@ -71,7 +78,7 @@ def map_rows(df: DataFrame, make: Callable[[], Callable[..., tuple | None]], sch
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         apply = make()
-        for batch in batches:
+        for batch in small_batches(batches):
             rows = [row for row in map(apply, *(column.to_pylist() for column in batch.columns)) if row is not None]
             if rows:
                 columns = zip(*rows, strict=True)
