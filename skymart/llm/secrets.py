@@ -17,7 +17,7 @@ KINDS = [
     ("access", r"AKIA[A-Z0-9]+", 0, 18),
     ("hex", r"[0-9a-f]{16,}", 0, 16),
 ]
-#: Long mixed tokens, which count as secrets only if a single owner has them.
+#: Long mixed tokens, which count as secrets only if a single owner has them, in few repositories.
 OPAQUE = ("opaque", r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{20,}", 0, 20)
 
 _FOUND = "array<struct<start: long, rank: int, kind: string, end: long, value: string>>"
@@ -64,12 +64,13 @@ def ownership(values: DataFrame) -> DataFrame:
 
 
 def find_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text", owner: str = "source",
-                 repository: str = "doc_id", copied_from: int = 3) -> DataFrame:
+                 repository: str = "doc_id", copied_from: int = 3, copied_in: int = 10) -> DataFrame:
     """One row per row of ``docs``: ``key``, base and found spans, n_live and n_copied.
 
-    ``base`` holds the matches of the fixed patterns. ``found`` adds opaque tokens that only one owner holds
-    and that overlap no base match. A base value held by ``copied_from`` owners or more counts in n_copied, as
-    a widely copied example; the others count in n_live. Null and empty texts have no spans; a null owner or
+    A value is widely copied if ``copied_from`` owners or more hold it, or ``copied_in`` repositories or more, be
+    they all of one owner. ``base`` holds the matches of the fixed patterns; n_copied counts those whose value is
+    widely copied, as examples are, and n_live the others. ``found`` adds opaque tokens that only one owner holds,
+    that are not widely copied and that overlap no base match. Null and empty texts have no spans; a null owner or
     repository counts as one of its own. ``key`` must be unique for the counts to be per row.
     """
     scanned = checkpointed(docs.select(
@@ -79,12 +80,13 @@ def find_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text", owner
     hits = hits.withColumn("code", F.sha2("hit.value", 256))
     judged = hits.join(ownership(hits), "code")
     is_base = F.col("hit.rank") < len(KINDS)
+    copied = (F.col("owners") >= copied_from) | (F.col("repositories") >= copied_in)
     span = F.struct("hit.start", "hit.rank", "hit.kind", "hit.end")
     per_doc = judged.groupBy("id").agg(
         F.collect_set(F.when(is_base, span)).cast(spans.SPANS).alias("base"),
-        F.collect_set(F.when(~is_base & (F.col("owners") == 1), span)).cast(spans.SPANS).alias("more"),
-        F.count_if(is_base & (F.col("owners") < copied_from)).alias("n_live"),
-        F.count_if(is_base & (F.col("owners") >= copied_from)).alias("n_copied"))
+        F.collect_set(F.when(~is_base & (F.col("owners") == 1) & ~copied, span)).cast(spans.SPANS).alias("more"),
+        F.count_if(is_base & ~copied).alias("n_live"),
+        F.count_if(is_base & copied).alias("n_copied"))
     apart = F.filter("more", lambda m: ~F.exists("base", lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"])))
     per_doc = per_doc.select("id", "base", F.concat("base", apart).alias("found"), "n_live", "n_copied")
     return scanned.select("id").join(per_doc, "id", "left").select(
