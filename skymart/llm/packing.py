@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import json
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -23,13 +24,17 @@ _RUN = re.compile(r"\s \s|\s \Z")
 class Encoder(dict):
     """Token ids of texts as little-endian 32-bit integers; keeps the ids of words it has met.
 
-    Names of special tokens inside a text are ordinary text.
+    ``ranks`` lies beside the JSON file of the same vocabulary, which lists its added tokens. Wherever a text spells
+    one of them, it becomes that token's one id, and the text on either side is encoded by itself.
     """
 
     def __init__(self, ranks: str, most_words: int = 500_000) -> None:
         pairs = (line.split() for line in Path(ranks).read_bytes().splitlines() if line)
         self.model = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks={base64.b64decode(a): int(b) for a, b in pairs}, special_tokens={})
         self.most_words = most_words
+        added = json.loads(Path(ranks).with_suffix(".json").read_bytes())["added_tokens"]
+        self.added = {token["content"]: np.array([token["id"]], "<u4").tobytes() for token in added}
+        self.spelled = re.compile("|".join(map(re.escape, sorted(self.added, key=len, reverse=True))) or r"(?!)")
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= self.most_words:
@@ -38,6 +43,13 @@ class Encoder(dict):
         return ids
 
     def ids(self, text: str) -> bytes:
+        out, at = [], 0
+        for token in self.spelled.finditer(text):
+            out += self._plain(text[at : token.start()]), self.added[token[0]]
+            at = token.end()
+        return b"".join([*out, self._plain(text[at:])])
+
+    def _plain(self, text: str) -> bytes:
         if _RUN.search(text):
             return np.array(self.model.encode_ordinary(text), "<u4").tobytes()
         first, *rest = text.split(" ")
