@@ -13,6 +13,8 @@ from skymart import session
 from skymart.llm import boilerplate, jobs, language, near_copies, packing, personal
 from skymart.sources.tables import read_table
 
+#: Column with a row's own number inside a stage.
+ROW = "__row"
 #: Texts whose language is less sure than this are taken for noise.
 LEAST_SCORE = 0.2
 
@@ -22,6 +24,11 @@ def _resized(docs: DataFrame, columns: list[str]) -> DataFrame:
     return docs.withColumn("n_chars", F.char_length("text").cast("long")).select(columns)
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a number for each row, stored so that it stays the same: doc_id may be null or repeated."""
+    return session.stored(docs.withColumn(ROW, F.monotonically_increasing_id()))
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without letters and those in no language that the labelled documents teach."""
     return language.keep_identified(docs, jobs.language_model(docs), LEAST_SCORE)
@@ -33,13 +40,17 @@ def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first document of every group of near copies."""
-    return docs.join(near_copies.near_copies(docs).filter("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """Keep the document with the smallest doc_id of every group of near copies, one row of it if it is repeated."""
+    rows = _numbered(docs)
+    groups = near_copies.near_copies(rows, ROW).select(ROW, "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", ROW)
+    first = rows.select(ROW, "doc_id").join(groups, ROW).groupBy("component_id").agg(F.min_by(ROW, order).alias(ROW))
+    return rows.join(first, ROW, "left_semi").select(docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Write over the personal data in every document."""
-    return _resized(personal.mask_personal(docs), docs.columns)
+    return _resized(personal.mask_personal(_numbered(docs), ROW), docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
