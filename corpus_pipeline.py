@@ -15,8 +15,10 @@ from skymart.sources.tables import read_table
 
 #: Column with a row's own number inside a stage.
 ROW = "__row"
-#: Texts whose language is less sure than this are taken for noise.
-LEAST_SCORE = 0.2
+#: Texts less familiar than this are noise or in a language that nobody taught. Held-out labelled documents have 1.2
+#: or more and plain prose in their languages 0.85; with a language left out of the teaching, its documents have
+#: 0.2 or less in the median and, unless they are short, seldom over 0.6.
+LEAST_FAMILIARITY = 0.6
 
 
 def _resized(docs: DataFrame, columns: list[str]) -> DataFrame:
@@ -31,7 +33,7 @@ def _numbered(docs: DataFrame) -> DataFrame:
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without letters and those in no language that the labelled documents teach."""
-    return language.keep_identified(docs, jobs.language_model(docs), LEAST_SCORE)
+    return language.keep_identified(docs, jobs.language_model(docs), LEAST_FAMILIARITY)
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

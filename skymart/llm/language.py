@@ -1,7 +1,8 @@
 """Language identification in two steps: the language family first, then the language within it.
 
 Texts become counts of hashed letter bigrams and trigrams. One linear support vector machine per pair of
-families picks the family, and one per pair of its languages tells those close relatives apart.
+families picks the family, and one per pair of its languages tells those close relatives apart. They always pick
+one of the languages taught; how familiar a text's letters are in it tells whether the text is in that language at all.
 """
 
 from __future__ import annotations
@@ -98,10 +99,14 @@ class Choice:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The family choice and, for each family, the choice among its languages."""
+    """The family choice, for each family the choice among its languages, and what is usual in each language.
+
+    ``usual`` has the logarithm of how much more often than by chance each bin occurs in a language's texts.
+    """
 
     family: Choice | None
     members: dict[str, Choice]
+    usual: dict[str, np.ndarray]
 
     def predict(self, text: str | None) -> tuple[str, float]:
         x = features(text) if self.family else None
@@ -111,6 +116,22 @@ class LanguageModel:
         language, within = self.members[family].pick(x)
         return language, sure * within
 
+    def familiarity(self, text: str | None) -> float:
+        """Mean over the text's bigrams and trigrams of how usual they are in its predicted language.
+
+        About 0 or less where letters follow each other as by chance or as in another language, and minus infinity
+        for a text without letters. The mean does not depend on the text's length.
+        """
+        x = features(text) if self.family else None
+        if x is None:
+            return -np.inf
+        return float(x**2 @ self.usual[self.members[self.family.pick(x)[0]].pick(x)[0]])
+
+
+def usual_bins(x: np.ndarray) -> np.ndarray:
+    """Logarithm of each bin's mean share in the texts over its share by chance; unseen bins are rare, not impossible."""
+    return np.log(((x**2).mean(0) * BINS + 0.05) / 1.05)
+
 
 def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id", sample_rows: int = 2000) -> LanguageModel:
     """Learn from labelled texts; rows with a null text or language and texts without letters teach nothing.
@@ -121,7 +142,7 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", key: str =
     labelled = labelled.filter(F.col(text).isNotNull() & F.col(lang).isNotNull())
     sizes = {row[0]: row[1] for row in labelled.groupBy(lang).count().collect()}
     if not sizes:
-        return LanguageModel(None, {})
+        return LanguageModel(None, {}, {})
     each, ticket = sample_rows / len(sizes), F.pmod(F.xxhash64(key), F.lit(1_000_000))
     rates = F.create_map(*(F.lit(x) for name, n in sizes.items() for x in (name, int(1_000_000 * min(1.0, each / n)))))
     sample = labelled.filter(ticket < rates[F.col(lang)]).select(text, lang)
@@ -131,11 +152,12 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", key: str =
 
     rows = sorted(map(tuple, map_rows(sample, vectors, "lang string, vector binary").collect()))
     if not rows:
-        return LanguageModel(None, {})
+        return LanguageModel(None, {}, {})
     labels = np.array([row[0] for row in rows], object)
     x = np.stack([np.frombuffer(row[1], np.float32) for row in rows])
     families = np.array([FAMILY_OF.get(label, label) for label in labels], object)
-    return LanguageModel(Choice.fit(x, families), {f: Choice.fit(x[families == f], labels[families == f]) for f in set(families)})
+    return LanguageModel(Choice.fit(x, families), {f: Choice.fit(x[families == f], labels[families == f]) for f in set(families)},
+                         {name: usual_bins(x[labels == name]) for name in set(labels)})
 
 
 def identify(docs: DataFrame, model: LanguageModel, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -151,7 +173,7 @@ def identify(docs: DataFrame, model: LanguageModel, key: str = "doc_id", text: s
     return map_rows(docs.select(key, text), predict, f"{key} {kind}, lang_pred string, score double")
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float, text: str = "text") -> DataFrame:
-    """The documents, all columns unchanged, whose language is identified with at least ``min_score``."""
-    accepts = F.udf(lambda t: (found := model.predict(t))[0] != UNDETERMINED and found[1] >= min_score, "boolean", useArrow=True)
+def keep_identified(docs: DataFrame, model: LanguageModel, least: float, text: str = "text") -> DataFrame:
+    """The documents, all columns unchanged, with a familiarity of at least ``least`` in one of the model's languages."""
+    accepts = F.udf(lambda t: model.familiarity(t) >= least, "boolean", useArrow=True)
     return docs.filter(accepts(text))
