@@ -2,7 +2,7 @@
 
 Matches of the fixed patterns are seeds. The words before a seed form a lexical pattern; patterns and the values
 that they introduce make a graph over which trust passes back and forth, and values that trusted patterns
-introduce count as personal data though no fixed pattern matches them.
+introduce count as personal data wherever they occur, though no fixed pattern matches them.
 """
 
 from __future__ import annotations
@@ -26,8 +26,14 @@ LOCAL = frozenset(string.ascii_letters + string.digits + "._%+-")
 IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-#: Number-like values that may be identifiers: seven digits or more with separators between them.
-LIKELY = re.compile(r"(?<![\w.+-])[0-9](?:[\x20().-]{0,2}[0-9]){6,}(?![\w-])")
+#: Values that may be identifiers: seven digits or more with separators between them; account numbers in groups of four;
+#: and seven letters and digits or more, four of them digits, with hyphens between them.
+VALUE = re.compile(r"""[0-9](?:[\x20().-]{0,2}[0-9]){6,}(?![\w-])
+    |[A-Z]{2}[0-9]{2}\x20?[A-Z0-9]{4}(?:\x20?(?=[A-Z]*[0-9])[A-Z0-9]{4})+(?:\x20?(?=[A-Z]*[0-9])[A-Z0-9]{1,3})?(?![\w-])
+    |(?=(?:[A-Za-z-]*[0-9]){4})(?=[0-9-]*[A-Za-z])[A-Za-z0-9](?:-?[A-Za-z0-9]){6,}(?![\w-])""", re.VERBOSE)
+LIKELY = re.compile(rf"(?<![\w.+-])(?:{VALUE.pattern})", re.VERBOSE)
+#: Where a value can start: at a word with a digit in it or in one that hyphens join to it.
+START = re.compile(r"(?<![^\W_])(?=[A-Za-z-]*[0-9])[A-Za-z0-9]")
 BEFORE = re.compile(r"([^\W\d_]+)\W+([^\W\d_]+)\W*$")
 
 
@@ -76,6 +82,20 @@ def instances(text: str, base: list[tuple[int, int, str, int]]) -> Iterator[tupl
                 yield start, end, text[start:end], f"{before[1]} {before[2]}".lower(), seed
 
 
+def occurrences(text: str, lengths: list[int]) -> Iterator[tuple[int, int, str]]:
+    """(start, end, value) of everything of the given ``lengths``, ascending, that has the form of an identifier.
+
+    Unlike the likely identifiers these overlap, so that a value is also found next to other numbers.
+    """
+    for match in START.finditer(text):
+        start = match.start()
+        for length in lengths:
+            if (end := start + length) > len(text):
+                break
+            if not text[end : end + 1].isalnum() and VALUE.fullmatch(text, start, end):
+                yield start, end, text[start:end]
+
+
 def trusted_values(links: DataFrame, rounds: int, min_seeds: int, trust: float) -> DataFrame:
     """Values, not seeds, that patterns of at least ``trust`` introduce.
 
@@ -95,7 +115,7 @@ def trusted_values(links: DataFrame, rounds: int, min_seeds: int, trust: float)
 def find_personal(docs: DataFrame, key: str = "doc_id", text: str = "text", rounds: int = 3, min_seeds: int = 5,
                   trust: float = 0.8) -> DataFrame:
     """One row per row of ``docs``: ``key``, ``base`` spans of the fixed patterns and ``found`` spans with the
-    contextual ones, of kind ``context``, added.
+    contextual ones, of kind ``context``, added. Those are all occurrences of the trusted values outside ``base`` spans.
 
     Null and empty texts have no spans. ``key`` must be unique.
     """
@@ -110,12 +130,22 @@ def find_personal(docs: DataFrame, key: str = "doc_id", text: str = "text", roun
         return apply
 
     scanned = checkpointed(map_rows(docs.select(key, text), scan, f"{key} {kind}, base {spans.SPANS}, places {places}"))
-    links = scanned.select(F.col(key).alias("id"), F.explode("places").alias("at")).select("id", "at.*")
-    hidden = links.filter("not seed").join(trusted_values(links, rounds, min_seeds, trust), "value")
+    trusted = checkpointed(trusted_values(scanned.select(F.explode("places").alias("at")).select("at.*"), rounds, min_seeds, trust))
+    lengths = sorted(row[0] for row in trusted.select(F.char_length("value")).distinct().collect())
+
+    def look_up() -> Callable[..., tuple | None]:
+        def apply(k: object, t: str | None) -> tuple | None:
+            met = [dict(zip(("start", "end", "value"), s, strict=True)) for s in occurrences(t or "", lengths)]
+            return (k, met) if met else None
+        return apply
+
+    met = map_rows(docs.select(key, text), look_up, f"id {kind}, met array<struct<start: long, end: long, value: string>>")
+    hidden = met.select("id", F.explode("met").alias("at")).select("id", "at.*").join(trusted, "value")
     span = F.struct("start", F.lit(len(KINDS)).alias("rank"), F.lit("context").alias("kind"), "end")
     more = hidden.groupBy("id").agg(F.collect_set(span).cast(spans.SPANS).alias("more"))
+    outside = F.filter("more", lambda m: ~F.exists("base", lambda b: (b["start"] <= m["start"]) & (m["end"] <= b["end"])))
     return scanned.join(more, F.col(key) == F.col("id"), "left").select(
-        key, "base", F.concat("base", F.coalesce("more", spans.none())).alias("found"))
+        key, "base", F.concat("base", F.coalesce(outside, spans.none())).alias("found"))
 
 
 def mask_personal(docs: DataFrame, key: str = "doc_id", text: str = "text", mark: str = "*") -> DataFrame:
