@@ -9,6 +9,9 @@ from skymart.session import checkpointed
 
 #: Up to this many line hashes, eight bytes each, are sent to every task; beyond it the texts are joined by site.
 BROADCAST_LINES = 1_000_000
+#: On a small site a line on so many pages, and on more than this share of all, is boilerplate too.
+SMALL_SITE_PAGES = 3
+SMALL_SITE_RATIO = 0.5
 
 
 def _code(line: Column) -> Column:
@@ -18,15 +21,18 @@ def _code(line: Column) -> Column:
 def boilerplate_lines(pages: DataFrame, text: str, site: str, ratio: float, min_pages: int) -> DataFrame:
     """(site, lines): hashes of the lines on more than ``ratio`` of a site's pages and on ``min_pages`` at least.
 
+    Sites too small for that have them too: lines on three pages or more and on over half of the site.
     A line counts once a page, without the blanks around it; blank lines never count. A site has at most
     1 / ``ratio`` times as many such lines as its pages have lines on average.
     """
     pages = pages.select(F.col(site).alias("site"), F.col(text).alias("text")).filter("site is not null")
     lines = F.filter(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(" \t\r")) != "")
     on_pages = (pages.select("site", F.explode(F.array_distinct(F.transform(lines, _code))).alias("line"))
-                .groupBy("site", "line").agg(F.count("*").alias("n")).filter(F.col("n") >= min_pages))
+                .groupBy("site", "line").agg(F.count("*").alias("n")).filter(F.col("n") >= min(min_pages, SMALL_SITE_PAGES)))
     totals = pages.groupBy("site").agg(F.count("*").alias("total"))
-    return (on_pages.join(totals, "site").filter(F.col("n") > ratio * F.col("total"))
+    often = (F.col("n") >= min_pages) & (F.col("n") > ratio * F.col("total"))
+    on_most = (F.col("n") >= SMALL_SITE_PAGES) & (F.col("n") > SMALL_SITE_RATIO * F.col("total"))
+    return (on_pages.join(totals, "site").filter(often | on_most)
             .groupBy("site").agg(F.collect_list("line").alias("lines")))
 
 
