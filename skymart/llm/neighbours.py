@@ -48,18 +48,25 @@ def _best_lists(lists: DataFrame, size: int) -> DataFrame:
 def _first_lists(vectors: DataFrame, width: int, count: int, size: int, tables: int) -> DataFrame:
     """Neighbours within random groups, ``tables`` times over.
 
-    A group holds the vectors that point most along the same one of some random directions; larger groups are
-    split at random.
+    A group holds the vectors that point most along the same one of some random directions. There are at most
+    ``width`` of these at a time, so many vectors are told apart by several sets of directions, one after the other.
+    Groups that are still larger, as of copies, are split at random.
     """
-    sides = max(1, min(width, round(count / GROUP / 2)))
-    turns = [random_rows(i, width, sides) for i in range(tables)]
+    sides, rest = [], count / GROUP
+    while not sides or rest >= 2:
+        sides.append(max(1, min(width, round(rest / 2))))
+        rest /= 2 * sides[-1]
+    turns = [[random_rows(i + tables * level, width, n) for level, n in enumerate(sides)] for i in range(tables)]
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             points = batch.column("vector").flatten().to_numpy().reshape(-1, width)
-            for i, turn in enumerate(turns):
-                along = np.hstack((points @ turn, -(points @ turn)))
-                yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(along.argmax(1) + 2 * sides * i)], ["id", "cell"])
+            for i, levels in enumerate(turns):
+                cell = np.full(len(points), i)
+                for turn in levels:
+                    along = np.hstack((points @ turn, -(points @ turn)))
+                    cell = cell * along.shape[1] + along.argmax(1)
+                yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(cell)], ["id", "cell"])
 
     placed = vectors.mapInArrow(place, "id long, cell long")
     sizes = placed.groupBy("cell").agg(F.ceil(F.count("*") / (2 * GROUP)).alias("parts"))
@@ -102,14 +109,25 @@ def _descend(graph: DataFrame, vectors: DataFrame, width: int, size: int, sample
     return _best_lists(graph.unionByName(met.select("guests").mapInArrow(introduce, _NEAR)), size)
 
 
-def neighbour_graph(vectors: DataFrame, width: int, size: int = 30, tables: int = 8, rounds: int = 2, sampled: int = 15) -> DataFrame:
+def _share_new(before: DataFrame, after: DataFrame) -> float:
+    """The share of all neighbours in the lists ``after`` that the lists ``before`` do not have."""
+    both = after.join(before.select("id", F.col("near.id").alias("old")), "id", "left")
+    new = F.size(F.array_except("near.id", F.coalesce("old", F.array().cast("array<long>"))))
+    found, total = both.agg(F.sum(new), F.sum(F.size("near"))).first()
+    return (found or 0) / (total or 1)
+
+
+def neighbour_graph(vectors: DataFrame, width: int, size: int = 30, tables: int = 8, settled: float = 0.001, sampled: int = 15) -> DataFrame:
     """(id, near): up to ``size`` approximate nearest neighbours of every vector, nearest first, as (gap, id).
 
-    A gap is the negative inner product. ``vectors`` has id and vector, all ``width`` long.
+    A gap is the negative inner product. ``vectors`` has id and vector, all ``width`` long. Rounds go on until one
+    brings no more than the share ``settled`` of new neighbours.
     """
     graph = checkpointed(_best_lists(_first_lists(vectors, width, vectors.count(), size, tables), size))
-    for _ in range(rounds):
-        graph = checkpointed(_descend(graph, vectors, width, size, sampled))
+    new = 1.0
+    while new > settled:
+        before, graph = graph, checkpointed(_descend(graph, vectors, width, size, sampled))
+        new = _share_new(before, graph)
     return graph
 
 

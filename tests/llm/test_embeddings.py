@@ -84,3 +84,13 @@ def test_neighbours_across_many_groups(dense, monkeypatch):
     monkeypatch.setattr(neighbours, "GROUP", 100)
     found = neighbours.nearest_neighbours(dense, "vec_id % 20 = 0 or vec_id > 4999").collect()
     assert recall(dense.collect(), found, lambda i: i % 20 == 0 or i > 4999) >= 0.9
+
+
+def test_rounds_go_on_until_lists_settle(spark, monkeypatch):
+    """Made-up vectors whose first groups are too small and too few to hold most true neighbours."""
+    monkeypatch.setattr(neighbours, "GROUP", 100)
+    x = np.random.default_rng(3).standard_normal((3000, 12))
+    vectors = spark.createDataFrame(list(enumerate(x.tolist())), "id long, vector array<double>")
+    graph = neighbours.neighbour_graph(vectors, 12, tables=2)
+    lists, further = ({r.id: {n.id for n in r.near} for r in g.collect()} for g in (graph, neighbours._descend(graph, vectors, 12, 30, 15)))
+    assert sum(len(near - lists[i]) for i, near in further.items()) <= 0.001 * sum(map(len, further.values()))
