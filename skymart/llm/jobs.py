@@ -10,7 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skymart.llm import boilerplate, language, near_copies, near_vectors, neighbours, packing, personal, pieces, repeats, secrets, spans
+from skymart.llm import (boilerplate, divergence, language, near_copies, near_vectors, neighbours, packing, personal, pieces, repeats, resampling,
+                         secrets, spans)
 from skymart.sources.tables import read_table
 
 #: Id that ends every packed document.
@@ -99,3 +100,13 @@ def encode_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     decoded = pieces.decode_ids(encoded.withColumn("doc", F.struct("doc_id", "ids")), model, "doc")
     return decoded.select("doc.doc_id", (F.length("doc.ids") / 4).cast("long").alias("n_ids"), F.crc32("doc.ids").alias("ids_crc32"),
                           F.crc32("text").alias("text_crc32"))
+
+
+def resample_towards_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quarter of the documents, drawn by how much their words and word pairs are like those of the benchmark."""
+    return resampling.resample(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents are prose of their language, by counts and by the shares of their characters and words."""
+    return divergence.judge(read_table(spark, data_dir, "documents"))
