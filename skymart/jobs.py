@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skymart import session
-from skymart.plans import (approximate, batches, checks, control, history, incremental, learning, marts, network,
+from skymart.plans import (approximate, batches, checks, control, history, incremental, ingestion, learning, marts, network,
                            operations, physical, quality, reports, staging)
 from skymart.sources import landing, pages, tables
 from skymart.streaming import ingest as stream_landing
@@ -323,44 +323,16 @@ def raw_land(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.raw_land(feed.pages, feed.runs)
 
 
-class Ingestion:
-    """One run of the whole ingestion job against a warehouse copy of the raw table.
-
-    Steps: the quota is replayed over the runs; unloadable pages go to the page quarantine; the raw table's
-    touched batches are replaced; each charged run appends a ledger entry; the control table is rewritten as
-    a merge; one audit row per run is appended.
-    """
-
-    def __init__(self, feed: Feed, raw_table: str | None = None):
-        """``raw_table`` is the path of the warehouse raw table to land into; without one, the feed's raw
-        table is first copied into a raw table of the run folder."""
-        self.feed = feed
-        self.root = session.new_run_dir(feed.spark, "ingest")
-        self.raw_path = raw_table or f"{self.root}/raw/flights_raw"
-        self.copy_raw = raw_table is None
-
-    def run(self) -> DataFrame:
-        feed, spark = self.feed, self.feed.spark
-        if self.copy_raw:
-            landing.write_raw_table(feed.raw, self.raw_path)
-        decisions = marts.publish_table(control.quota_check(feed.runs, feed.watermarks), f"{self.root}/control/decisions")
-        marts.publish_table(pages.page_validation(feed.envelopes), f"{self.root}/quarantine/pages")
-        winners = landing.batch_winners(feed.envelopes, feed.runs)
-        landed = landing.raw_land(feed.envelopes, feed.runs)
-        _, new = landing.replacement(feed.raw, landed, winners)
-        landing.replace_batches(spark, self.raw_path, new, winners)
-        raw_after = landing.read_raw_table(spark, self.raw_path)
-        control.charged_runs(feed.runs, decisions).write.mode("append").parquet(f"{self.root}/control/usage_ledger")
-        marts.publish_table(control.quota_watermark_upsert(feed.runs, feed.watermarks, decisions=decisions),
-                            f"{self.root}/control/watermarks")
-        audit = control.run_audit(feed.runs, decisions, feed.envelopes, raw_after)
-        audit.write.mode("append").parquet(f"{self.root}/audit_logs/pipeline_runs")
-        return raw_after
+def _ingested(feed: Feed) -> ingestion.Ingestion:
+    """Ingestion tables of a fresh run folder, after landing the whole landing zone."""
+    state = ingestion.Ingestion.create(feed.spark, session.new_run_dir(feed.spark, "ingest"), feed.raw, feed.watermarks)
+    state.load(feed.pages, feed.runs)
+    return state
 
 
 def extraction_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table after landing every loadable page of the landing zone."""
-    return Ingestion(Feed(spark, data_dir)).run()
+    return _ingested(Feed(spark, data_dir)).raw()
 
 
 def batch_replace(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -368,10 +340,34 @@ def batch_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = Feed(spark, data_dir)
     report = marts.publish_table(landing.batch_replace_report(feed.raw, feed.envelopes, feed.runs),
                                  session.new_run_dir(feed.spark, "batch_replace") + "/report")
-    Ingestion(feed).run()
+    _ingested(feed)
     return report
 
 
+#: Where the run log is cut into drops that arrive one after the other.
+DROP_CUTS = (dt.datetime(2026, 1, 16, tzinfo=dt.timezone.utc), dt.datetime(2026, 6, 16, tzinfo=dt.timezone.utc))
+
+
+def successive_landings(spark: SparkSession, data_dir: str, cuts: tuple[dt.datetime, ...] = DROP_CUTS) -> DataFrame:
+    """The landing zone in successive drops, cut at run start times, and the last drop once more.
+
+    One row per drop and source: what the audit log and the quota control table hold after it. The repeated drop
+    changes nothing, since its runs are logged already.
+    """
+    feed = Feed(spark, data_dir)
+    root = session.new_run_dir(feed.spark, "successive")
+    state = ingestion.Ingestion.create(feed.spark, root, feed.raw, feed.watermarks)
+    sources = feed.runs.select("source_name").union(feed.watermarks.select("source_name")).distinct()
+    start = F.col("execution_start")
+    drops = [feed.runs.filter((start >= low if low else F.lit(True)) & (start < high if high else F.lit(True)))
+             for low, high in zip((None, *cuts), (*cuts, None), strict=True)]
+    for number, runs in enumerate([*drops, drops[-1]], 1):
+        state.load(feed.pages.join(runs.select("pipeline_run_id"), "pipeline_run_id", "left_semi"), runs)
+        report = ingestion.source_usage(state, sources).select(F.lit(number).alias("drop_no"), "*")
+        report.write.mode("append").parquet(f"{root}/report")
+    return spark.read.parquet(f"{root}/report")
+
+
 def quota_check(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = Feed(spark, data_dir)
     return control.quota_check(feed.runs, feed.watermarks)
@@ -393,10 +389,7 @@ def quota_watermark_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    feed = Feed(spark, data_dir)
-    ingestion = Ingestion(feed)
-    ingestion.run()
-    return spark.read.parquet(f"{ingestion.root}/audit_logs/pipeline_runs")
+    return _ingested(Feed(spark, data_dir)).log().select(*ingestion.AUDIT_COLUMNS)
 
 
 def run_history_daily(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,9 @@
 """Landing records into the raw table and replacing whole batches idempotently.
 
-The raw table is Parquet partitioned by ``batch_id`` and ``source_endpoint``, so one batch is one partition
-and a load rewrites only the partitions of the batches it touches (dynamic partition overwrite). A batch
-whose newest run landed no records is rewritten with a single empty-batch marker row (``raw_id`` NULL), which
-``read_raw_table`` drops, because an overwrite with no rows would leave the old partition in place.
+The raw table is Parquet partitioned by batch hour and by a bucket of source endpoints, so a load rewrites only the
+buckets that hold the batches it touches (dynamic partition overwrite) and leaves the files of all others alone. Each
+rewritten bucket gets a marker row (``raw_id`` NULL), which ``read_raw_table`` drops, because an overwrite with no rows
+would leave the old partition in place.
 """
 
 from __future__ import annotations
@@ -19,6 +19,9 @@ from skymart.sources import pages as page_ops
 from skymart.sources.tables import RAW_COLUMNS
 
 BATCH = ["source_endpoint", "batch_id"]
+#: Source buckets of an hour. All raw tables share the number: a table written with another one must be rewritten.
+SOURCE_BUCKETS = 16
+PARTITION = ["batch_id", "source_bucket"]
 RAW_SCHEMA = ("raw_id string, source_endpoint string, batch_id string, pipeline_run_id string, "
               "ingestion_timestamp timestamp, raw_payload string")
 
@@ -66,15 +69,18 @@ def batch_winners(pages: DataFrame, runs: DataFrame) -> DataFrame:
             .select(*BATCH, F.col("pipeline_run_id").alias("winning_run_id")))
 
 
+def winning_rows(landed: DataFrame, winners: DataFrame) -> DataFrame:
+    """The landed rows that replace their batches: those of each batch's winning run."""
+    return landed.join(winners, BATCH, "inner").filter(F.col("pipeline_run_id") == F.col("winning_run_id")).select(*RAW_COLUMNS)
+
+
 def replacement(raw: DataFrame, landed: DataFrame, winners: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(untouched rows of ``raw``, new rows of the winning runs) for a batch replacement.
 
     The touched batches are one row per batch of the landing; adaptive execution broadcasts them when small.
     """
     kept = raw.join(winners.select(*BATCH), BATCH, "left_anti")
-    new = landed.join(winners, BATCH, "inner").filter(F.col("pipeline_run_id") == F.col("winning_run_id")).select(
-        *RAW_COLUMNS)
-    return kept, new
+    return kept, winning_rows(landed, winners)
 
 
 def replaced_raw(raw: DataFrame, pages: DataFrame, runs: DataFrame, load_time: dt.datetime | None = None
@@ -106,33 +112,42 @@ def read_raw_table(spark: SparkSession, path: str) -> DataFrame:
             .filter(F.col("raw_id").isNotNull()).select(*RAW_COLUMNS))
 
 
-def _clustered(df: DataFrame) -> DataFrame:
-    """Rows of one hour and source together, so each hour is written as a few files, one source per file."""
-    return df.select(*RAW_COLUMNS).repartition("batch_id", "source_endpoint")
+def source_bucket() -> Column:
+    return F.pmod(F.xxhash64("source_endpoint"), F.lit(SOURCE_BUCKETS)).cast("int").alias("source_bucket")
+
+
+def _write(df: DataFrame, path: str, mode: str) -> None:
+    """Write rows to their partitions, few files each; a partition with many rows is split over several tasks."""
+    (df.hint("rebalance", *PARTITION).write.mode("overwrite").option("partitionOverwriteMode", mode)
+     .partitionBy(*PARTITION).parquet(path))
 
 
 def write_raw_table(df: DataFrame, path: str) -> None:
-    """Write a whole raw table, one partition per batch hour."""
-    _clustered(df).write.mode("overwrite").partitionBy("batch_id").parquet(path)
+    """Write a whole raw table."""
+    _write(df.select(*RAW_COLUMNS, source_bucket()), path, "static")
 
 
-def _markers(hours: DataFrame) -> DataFrame:
-    return hours.select(F.lit(None).cast("string").alias("raw_id"), F.lit(None).cast("string").alias("source_endpoint"),
-                        "batch_id", F.lit(None).cast("string").alias("pipeline_run_id"),
-                        F.lit(None).cast("timestamp").alias("ingestion_timestamp"),
-                        F.lit(None).cast("string").alias("raw_payload"))
+def _markers(touched: DataFrame) -> DataFrame:
+    empty = [F.lit(None).cast("timestamp" if c == "ingestion_timestamp" else "string").alias(c) for c in RAW_COLUMNS if c != "batch_id"]
+    return touched.select("batch_id", "source_bucket", *empty)
+
+
+def touched_hours(batches: DataFrame) -> list[str]:
+    """The batch hours of some batches, as values: a filter on them is known when a scan is planned, so that it opens
+    only those partitions. A table gains 24 hours a day, however much it holds.
+    """
+    return [row.batch_id for row in batches.select("batch_id").distinct().collect()]
 
 
 def replace_batches(spark: SparkSession, path: str, new_rows: DataFrame, winners: DataFrame) -> None:
-    """Rewrite exactly the hours of the touched batches: other sources' rows stay, touched batches are replaced.
+    """Rewrite exactly the partitions of the touched batches: other sources' rows stay, touched batches are replaced.
 
-    One job reads the touched hours (partition-pruned), drops the touched batches, adds the new rows and a
-    marker row per hour, and swaps the hours in with dynamic partition overwrite, which stages its output
-    and replaces the partitions only when the job commits, so the read sees the old files throughout.
+    One job reads the touched partitions, drops the touched batches, adds the new rows and a marker row for each
+    partition, and swaps the partitions in with dynamic partition overwrite, which stages its output and replaces them
+    only when the job commits, so the read sees the old files throughout.
     """
-    hours = winners.select("batch_id").distinct()
-    current = read_raw_table(spark, path).join(hours, "batch_id", "left_semi")
-    kept = current.join(winners.select(*BATCH), BATCH, "left_anti")
-    content = kept.unionByName(new_rows.select(*RAW_COLUMNS)).unionByName(_markers(hours))
-    (_clustered(content).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(path))
+    touched = winners.select("batch_id", source_bucket()).distinct()
+    stored = (spark.read.schema(f"{RAW_SCHEMA}, source_bucket int").parquet(path)
+              .filter(F.col("batch_id").isin(touched_hours(winners)) & F.col("raw_id").isNotNull()))
+    kept = stored.join(touched, PARTITION, "left_semi").join(winners.select(*BATCH), BATCH, "left_anti")
+    _write(kept.unionByName(new_rows.select(*RAW_COLUMNS, source_bucket())).unionByName(_markers(touched)), path, "dynamic")

@@ -81,14 +81,15 @@ class StreamingIngestion:
                         "execution_start timestamp, epoch int")
         touched = (spark.read.schema(owner_schema).option("basePath", self.owners_path)
                    .parquet(f"{self.owners_path}/{epoch}").select(*landing.BATCH).distinct())
+        in_touched_hours = F.col("batch_id").isin(landing.touched_hours(touched))
         all_owners = spark.read.schema(owner_schema).option("basePath", self.owners_path).parquet(self.owners_path)
-        candidates = all_owners.join(touched, landing.BATCH, "left_semi")
+        candidates = all_owners.filter(in_touched_hours).join(touched, landing.BATCH, "left_semi")
         winners = keep_first(candidates, landing.BATCH,
                                      [F.col("execution_start").desc(), F.col("pipeline_run_id").desc()]).select(
             *landing.BATCH, F.col("pipeline_run_id").alias("winning_run_id"))
         records = spark.read.schema(landing.RAW_SCHEMA + ", epoch int").option("basePath", self.records_path).parquet(
             self.records_path)
-        new_rows = records.join(winners, landing.BATCH).filter(
+        new_rows = records.filter(in_touched_hours).join(winners, landing.BATCH).filter(
             F.col("pipeline_run_id") == F.col("winning_run_id")).select(*landing.RAW_COLUMNS)
         landing.replace_batches(spark, self.raw_path, new_rows, winners)
 
