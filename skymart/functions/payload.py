@@ -15,6 +15,8 @@ ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 # An ISO local time with a UTC offset (or Z), as the feed sends scheduled, estimated and actual times.
 ISO_OFFSET_TIME_PATTERN = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?"
                            r"(Z|[+-][0-9]{2}:?[0-9]{2})$")
+# A whole or decimal number as JSON or text writes it, however large.
+NUMBER_PATTERN = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 # The marketing airline name the feed sends when it has none.
 EMPTY_NAME_SENTINEL = "empty"
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from skymart import session
 from skymart.plans import (approximate, batches, checks, control, history, incremental, ingestion, learning, marts, network,
-                           operations, physical, quality, reports, staging)
+                           operations, physical, quality, refresh, reports, staging)
 from skymart.sources import landing, pages, tables
 from skymart.streaming import ingest as stream_landing
 from skymart.streaming import live
@@ -201,6 +201,16 @@ def check_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.check_suite(Feed(spark, data_dir).star_marts())
 
 
+def validated_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole scheduled cycle: land the landing zone, quarantine bad records, then rebuild, check and publish the marts.
+
+    One row per run: its raw rows, how many were rejected and staged, and how many the fact keeps.
+    """
+    feed = Feed(spark, data_dir)
+    releases = refresh.Releases.create(feed.spark, session.new_run_dir(feed.spark, "releases"))
+    return releases.refresh(_ingested(feed).raw(), feed.runs, 1)
+
+
 # --- raw feed quality ------------------------------------------------------------------------------------
 
 def quarantine_split(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -149,21 +149,26 @@ class StarSchema:
         return self.spark.read.parquet(self.path(name))
 
 
-def build_star_schema(raw: DataFrame, out_dir: str, as_of: Column | None = None,
-                      calendar_start: dt.date = CALENDAR_START, calendar_days: int = CALENDAR_DAYS
-                      ) -> tuple[StarSchema, DataFrame]:
-    """Publish staging, then rebuild the four dimensions and the fact in full.
-
-    The flattened feed is written once and every later model reads that table, so each record is parsed
-    once per build. Staging relations are published as views. Dimensions are written before the fact, and
-    the fact resolves its keys against the written dimensions, broadcasting each only if its row count is
-    within ``BROADCAST_MAX_ROWS``. Returns the schema handle and a report of rows written per mart.
-    """
-    spark = raw.sparkSession
-    star = StarSchema(spark, out_dir)
-    stamp = as_of if as_of is not None else F.lit(dt.datetime.now(dt.timezone.utc))
+def build_star_schema(raw: DataFrame, out_dir: str, as_of: Column | None = None) -> tuple[StarSchema, DataFrame]:
+    """Flatten the feed, write it as the staging table, and build the marts from that.
 
+    Each record is parsed once per build. Returns the schema handle and a report of rows written per mart.
+    """
+    star = StarSchema(raw.sparkSession, out_dir)
     flat = publish_table(staging.flatten(raw, keep_extras=True), star.path("stg_flights"))
+    return star, build_marts(flat, star, as_of)
+
+
+def build_marts(flat: DataFrame, star: StarSchema, as_of: Column | None = None, calendar_start: dt.date = CALENDAR_START,
+                calendar_days: int = CALENDAR_DAYS) -> DataFrame:
+    """Publish the staging relations of a stored flattened feed, then rebuild the four dimensions and the fact in full.
+
+    Staging relations are published as views. Dimensions are written before the fact, and the fact resolves its keys
+    against the written dimensions, broadcasting each only if its row count is within ``BROADCAST_MAX_ROWS``. Returns a
+    report of rows written per mart.
+    """
+    spark = star.spark
+    stamp = as_of if as_of is not None else F.lit(dt.datetime.now(dt.timezone.utc))
     stg = staging.publish_view(flat.select(*staging.STG_FLIGHT_COLUMNS), "stg_flights")
     staging.publish_view(staging.stg_airports(stg), "stg_airports")
     staging.publish_view(staging.stg_airlines(stg), "stg_airlines")
@@ -185,5 +190,4 @@ def build_star_schema(raw: DataFrame, out_dir: str, as_of: Column | None = None,
                        broadcast)
     written["fact_flight"] = publish_table(fact, star.path("fact_flight"))
     counts["fact_flight"] = written["fact_flight"].count()
-    report = spark.createDataFrame([(name, counts[name]) for name in MARTS], "table_name string, row_count bigint")
-    return star, report
+    return spark.createDataFrame([(name, counts[name]) for name in MARTS], "table_name string, row_count bigint")

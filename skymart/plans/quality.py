@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,18 +29,15 @@ def rejection_reasons(v: Column) -> Column:
         ("bad_flight_date", date_text.isNotNull() & payload.date_at(v, "$.flight_date").isNull()),
         ("missing_departure_airport", payload.text_at(v, "$.departure.iata").isNull()),
         ("missing_arrival_airport", payload.text_at(v, "$.arrival.iata").isNull()),
-        ("bad_delay", _any([payload.text_at(v, f"$.{s}.delay").isNotNull()
-                            & payload.minutes_at(v, f"$.{s}.delay").isNull() for s in payload.SIDES])),
+        ("bad_delay", _any([~payload.text_at(v, f"$.{s}.delay").rlike(payload.NUMBER_PATTERN) for s in payload.SIDES])),
         ("bad_timestamp", _any([_bad_time(v, f"$.{s}.{k}") for s in payload.SIDES for k in TIME_KEYS])),
     ]
     return F.array_compact(F.array(*[F.when(cond, F.lit(code)) for code, cond in rules]))
 
 
 def _any(conds: list[Column]) -> Column:
-    out = conds[0]
-    for c in conds[1:]:
-        out = out | c
-    return out
+    """Whether any condition holds; one that is null does not."""
+    return reduce(or_, (F.coalesce(c, F.lit(False)) for c in conds))
 
 
 def with_reasons(raw: DataFrame) -> DataFrame:
@@ -47,18 +46,20 @@ def with_reasons(raw: DataFrame) -> DataFrame:
 
 
 def quarantine_split(raw: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
-    """Split raw rows into (valid, rejected) in one pass; rejected rows carry ``reasons``.
+    """Split raw rows into (valid, rejected), flattened, in one pass; rejected rows also carry raw_payload and ``reasons``.
 
-    Every row is checked once and written once under ``path``, partitioned by a ``rejected`` flag; the two
-    sides are then read back by partition. Filtering on the computed reasons instead would let the optimizer
-    push the filter below the parse and repeat the JSON parse inside the predicate.
+    The valid side is a staging table with all extra columns, as ``staging.flatten`` makes it. Every row is parsed once
+    and written once under ``path``, partitioned by a ``rejected`` flag, and only rejected rows keep their payload. The
+    sides are then read back by partition: filtering on the computed reasons instead would let the optimizer push the
+    filter below the parse and repeat the JSON parse inside the predicate.
     """
-    checked = with_reasons(raw).withColumn("rejected", F.size("reasons") > 0)
+    flat = staging.flatten(raw, keep_extras=True, more=(rejection_reasons(F.col(payload.VARIANT)).alias("reasons"), F.col("raw_payload")))
+    rejected = F.size("reasons") > 0
+    checked = flat.withColumn("raw_payload", F.when(rejected, F.col("raw_payload"))).withColumn("rejected", rejected)
     checked.write.mode("overwrite").partitionBy("rejected").parquet(path)
     stored = raw.sparkSession.read.schema(checked.schema).parquet(path)
-    valid = stored.filter(~F.col("rejected")).drop("reasons", "rejected")
-    rejected = stored.filter(F.col("rejected")).drop("rejected")
-    return valid, rejected
+    return (stored.filter(~F.col("rejected")).drop("reasons", "raw_payload", "rejected"),
+            stored.filter("rejected").drop("rejected"))
 
 
 def raw_exact_duplicates(raw: DataFrame) -> DataFrame:

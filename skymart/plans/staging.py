@@ -6,7 +6,7 @@ airports, airlines and aircraft from it, in every role they appear in, and keep
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skymart.functions import payload
@@ -20,18 +20,19 @@ SOURCE_ENDPOINT = "source_endpoint"
 CODESHARE_OBJECT = "codeshare_is_object"
 
 
-def flatten(raw: DataFrame, keep_extras: bool = False) -> DataFrame:
+def flatten(raw: DataFrame, keep_extras: bool = False, more: tuple[Column, ...] = ()) -> DataFrame:
     """Parse each raw record once and read every modelled path from it.
 
     With ``keep_extras`` the result also carries ``source_endpoint`` and ``codeshare_is_object`` (the
     codeshare key holds an object, not JSON null), which later models need and staging does not publish.
+    ``more`` columns may read the raw columns and the parsed record, so they cost no parse of their own.
     """
     parsed = payload.with_variant(raw)
     v = F.col(payload.VARIANT)
     extras = []
     if keep_extras:
         extras = [F.col(SOURCE_ENDPOINT), payload.is_object_at(v, payload.CODESHARE_PATH).alias(CODESHARE_OBJECT)]
-    return parsed.select(*[F.col(c) for c in LINEAGE], *payload.flattened_columns(v), *extras)
+    return parsed.select(*[F.col(c) for c in LINEAGE], *payload.flattened_columns(v), *extras, *more)
 
 
 def stg_flights(raw: DataFrame) -> DataFrame:
