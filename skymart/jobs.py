@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skymart import session
-from skymart.plans import (approximate, batches, checks, control, history, incremental, ingestion, learning, marts, network,
-                           operations, physical, quality, refresh, reports, staging)
+from skymart.plans import (approximate, batches, checks, control, dashboard, history, incremental, ingestion, learning, marts,
+                           network, operations, physical, quality, refresh, reports, staging)
 from skymart.sources import landing, pages, tables
 from skymart.streaming import ingest as stream_landing
 from skymart.streaming import live
@@ -268,6 +268,12 @@ def airport_traffic_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.airport_traffic_daily(feed.physical_wide, feed.dim_airport)
 
 
+def dashboard_refresh(spark: SparkSession, data_dir: str, staging_table: str | None = None) -> DataFrame:
+    """Rewrite the five report tables behind the dashboards from one staging table, an existing one if given."""
+    feed = Feed(spark, data_dir, staging_table)
+    return dashboard.refresh(feed.flat, session.new_run_dir(feed.spark, "dashboard"))
+
+
 def airport_hourly_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.airport_hourly_peaks(Feed(spark, data_dir).physical_wide)
 

@@ -37,23 +37,42 @@ def airport_departure_delay(fact: DataFrame, dim_airport: DataFrame) -> DataFram
         "airport_iata", "flights", "mean_departure_delay")
 
 
-def _delay_stats(delay: Column) -> list[Column]:
+def delay_counts(wide: DataFrame) -> DataFrame:
+    """How many flights each day, route, scheduled hour and departure delay had, in the column ``n_flights``.
+
+    The delay and traffic reports take these counts in place of single flights and give the same rows. Counts of several
+    days can be put together, and still give exact medians.
+    """
+    hour = F.date_trunc("hour", "departure_scheduled").alias("departure_scheduled")
+    return wide.groupBy("flight_date", *ROUTE, hour, "departure_delay_minutes").agg(F.count("*").alias("n_flights"))
+
+
+def _flights_in(row_source: DataFrame) -> Column:
+    """How many flights a row stands for: one, unless it counts them."""
+    return F.col("n_flights") if "n_flights" in row_source.columns else F.lit(1)
+
+
+def _mean_delay(delay: Column, flights: Column) -> Column:
+    return F.sum(delay * flights) / F.sum(F.when(delay.isNotNull(), flights))
+
+
+def _delay_stats(delay: Column, flights: Column) -> list[Column]:
     """Flights, reported delays and their mean, median and maximum.
 
     The exact median keeps a count per distinct delay value, so its state is bounded by the number of
     distinct delays, not by the number of flights.
     """
     return [
-        F.count(F.lit(1)).alias("flights"),
-        F.count(delay).alias("reported_delays"),
-        F.avg(delay).alias("mean_delay"),
-        F.median(delay).cast("double").alias("median_delay"),
+        F.sum(flights).cast("long").alias("flights"),
+        F.coalesce(F.sum(F.when(delay.isNotNull(), flights)), F.lit(0)).cast("long").alias("reported_delays"),
+        _mean_delay(delay, flights).alias("mean_delay"),
+        F.percentile(delay, 0.5, flights).cast("double").alias("median_delay"),
         F.max(delay).alias("max_delay"),
     ]
 
 
 def delay_by_route(wide: DataFrame) -> DataFrame:
-    return wide.groupBy(*ROUTE).agg(*_delay_stats(F.col("departure_delay_minutes")))
+    return wide.groupBy(*ROUTE).agg(*_delay_stats(F.col("departure_delay_minutes"), _flights_in(wide)))
 
 
 def delay_by_calendar(wide: DataFrame, dim_date: DataFrame) -> DataFrame:
@@ -64,20 +83,20 @@ def delay_by_calendar(wide: DataFrame, dim_date: DataFrame) -> DataFrame:
     """
     days = F.broadcast(dim_date.select(F.col("full_date").alias("flight_date"), "month_name", "day_of_week_name",
                                        "season", "is_weekend"))
-    joined = wide.select("flight_date", "departure_delay_minutes").join(days, "flight_date", "inner")
+    joined = wide.select("flight_date", "departure_delay_minutes", _flights_in(wide).alias("n")).join(days, "flight_date", "inner")
     attributes = F.array(*[
         F.struct(F.lit(name).alias("attribute"), F.col(name).cast("string").alias("value"))
         for name in ("month_name", "day_of_week_name", "season", "is_weekend")])
-    exploded = joined.select(F.inline(attributes), "departure_delay_minutes")
-    return exploded.groupBy("attribute", "value").agg(*_delay_stats(F.col("departure_delay_minutes")))
+    exploded = joined.select(F.inline(attributes), "departure_delay_minutes", "n")
+    return exploded.groupBy("attribute", "value").agg(*_delay_stats(F.col("departure_delay_minutes"), F.col("n")))
 
 
 def delay_by_hour(wide: DataFrame) -> DataFrame:
-    delay = F.col("departure_delay_minutes")
+    delay, flights = F.col("departure_delay_minutes"), _flights_in(wide)
+    delayed = F.coalesce(F.sum(F.when(delay >= 15, flights)), F.lit(0)).cast("long")
     return (wide.filter(F.col("departure_scheduled").isNotNull())
             .groupBy(F.hour("departure_scheduled").alias("hour_utc"))
-            .agg(F.count(F.lit(1)).alias("flights"), F.count(delay).alias("reported_delays"),
-                 F.avg(delay).alias("mean_delay"), F.count_if(delay >= 15).alias("delayed_15")))
+            .agg(*_delay_stats(delay, flights)[:3], delayed.alias("delayed_15")))
 
 
 def _rate(part: Column, whole: Column) -> Column:
@@ -103,11 +122,11 @@ def airline_reliability(operating: DataFrame, on_time_minutes: int = ON_TIME_MIN
 
 
 def _movements(wide: DataFrame, time_col: str | None = None) -> DataFrame:
-    """One row per departure and per arrival: (airport_iata, flight_date, is_departure[, hour])."""
+    """One row per departure and per arrival: (airport_iata, flight_date, is_departure, n[, at]), for ``n`` flights each."""
     sides = []
     for side, is_dep in (("departure", True), ("arrival", False)):
         cols = [F.col(f"{side}_airport_iata").alias("airport_iata"), F.col("flight_date"),
-                F.lit(is_dep).alias("is_departure")]
+                F.lit(is_dep).alias("is_departure"), _flights_in(wide).alias("n")]
         if time_col:
             cols.append(F.col(f"{side}_{time_col}").alias("at"))
         sides.append(wide.select(*cols))
@@ -116,8 +135,8 @@ def _movements(wide: DataFrame, time_col: str | None = None) -> DataFrame:
 
 def airport_traffic_daily(wide: DataFrame, dim_airport: DataFrame) -> DataFrame:
     moves = _movements(wide).groupBy("airport_iata", "flight_date").agg(
-        F.count_if(F.col("is_departure")).alias("departures"),
-        F.count_if(~F.col("is_departure")).alias("arrivals"))
+        F.sum(F.when(F.col("is_departure"), F.col("n")).otherwise(0)).cast("long").alias("departures"),
+        F.sum(F.when(F.col("is_departure"), 0).otherwise(F.col("n"))).cast("long").alias("arrivals"))
     keyed = lookup(moves, F.col("airport_iata"), dim_airport, F.col("airport_iata"), F.col("airport_key"),
                    "airport_key")
     return keyed.select("airport_iata", "airport_key", "flight_date", "departures", "arrivals",
