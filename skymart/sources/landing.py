@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -132,11 +134,15 @@ def _markers(touched: DataFrame) -> DataFrame:
     return touched.select("batch_id", "source_bucket", *empty)
 
 
-def touched_hours(batches: DataFrame) -> list[str]:
-    """The batch hours of some batches, as values: a filter on them is known when a scan is planned, so that it opens
-    only those partitions. A table gains 24 hours a day, however much it holds.
+def in_touched(batches: DataFrame, *columns: Column | str) -> Column:
+    """A filter for rows whose partition ``columns``, the batch hour unless told otherwise, have values of these batches.
+
+    The values are looked up first, so that a scan knows them when it is planned and opens only those partitions. A table
+    gains 24 hours a day and has a fixed number of source buckets, however much it holds.
     """
-    return [row.batch_id for row in batches.select("batch_id").distinct().collect()]
+    touched = batches.select(*(columns or ["batch_id"])).distinct()
+    rows = touched.collect()
+    return reduce(and_, (F.col(name).isin(sorted({row[name] for row in rows})) for name in touched.columns))
 
 
 def replace_batches(spark: SparkSession, path: str, new_rows: DataFrame, winners: DataFrame) -> None:
@@ -148,6 +154,6 @@ def replace_batches(spark: SparkSession, path: str, new_rows: DataFrame, winners
     """
     touched = winners.select("batch_id", source_bucket()).distinct()
     stored = (spark.read.schema(f"{RAW_SCHEMA}, source_bucket int").parquet(path)
-              .filter(F.col("batch_id").isin(touched_hours(winners)) & F.col("raw_id").isNotNull()))
+              .filter(in_touched(touched, *PARTITION) & F.col("raw_id").isNotNull()))
     kept = stored.join(touched, PARTITION, "left_semi").join(winners.select(*BATCH), BATCH, "left_anti")
     _write(kept.unionByName(new_rows.select(*RAW_COLUMNS, source_bucket())).unionByName(_markers(touched)), path, "dynamic")

@@ -59,23 +59,23 @@ class KeyedTable:
     def merge(self, rows: DataFrame, epoch_id: int) -> None:
         """Add one micro-batch: store its rows under its epoch, then rewrite the rows of the keys it touched.
 
-        Store and table are partitioned by the text of the coarse column, so reading the touched keys' history
-        and the touched partitions of the table is pruned to those partitions (dynamic partition pruning).
+        Store and table are partitioned by the text of the coarse column. The partitions that the micro-batch touched
+        are looked up first, so that only those are opened, however long the history has grown.
         """
         spark = self.spark
         keyed = rows.withColumn(KEY, key_of(self.key_cols)).withColumn(PART, self._part())
         epoch_dir = f"{self.store}/epoch={epoch_id}"
         keyed.hint("rebalance", PART).write.mode("overwrite").partitionBy(PART).parquet(epoch_dir)
         store_schema = StructType(keyed.schema.fields + [StructField("epoch", IntegerType())])
-        history = spark.read.schema(store_schema).option("basePath", self.store).parquet(self.store).drop("epoch")
         batch = spark.read.schema(keyed.schema).parquet(epoch_dir)
         keys = batch.select(KEY, PART).distinct()
+        touched = F.col(PART).isin([row[PART] for row in batch.select(PART).distinct().collect()])
+        history = spark.read.schema(store_schema).option("basePath", self.store).parquet(self.store).drop("epoch").filter(touched)
         fresh = (self.compute(history.join(keys, [KEY, PART], "left_semi").drop(PART))
                  .withColumn(KEY, key_of(self.key_cols)).withColumn(PART, self._part()))
         current = self._read_table()
         if current is not None:
-            kept = (current.join(keys.select(PART).distinct(), PART, "left_semi")
-                    .join(keys.select(KEY), KEY, "left_anti"))
+            kept = current.filter(touched).join(keys.select(KEY), KEY, "left_anti")
             merged = kept.unionByName(fresh.select(*current.columns))
         else:
             merged = fresh

@@ -73,18 +73,27 @@ def test_stopped_load_is_started_again(spark, start, monkeypatch, broken):
 
 
 def test_landing_one_batch_leaves_other_files_alone(spark, tmp_path):
-    """Forty sources have a batch in the same hour; replacing one rewrites the files of its source bucket only."""
+    """Forty sources have a batch in the same hour; replacing one reads and rewrites the files of its source bucket only.
+
+    The files of all other buckets are overwritten with made-up text, which no reader would survive.
+    """
     path = str(tmp_path / "raw")
     stamp = dt.datetime(2026, 1, 1, tzinfo=UTC)
     rows = [(f"id{i}", f"/e/{i}", "batch_20260101_10", f"old{i}", stamp, "{}") for i in range(40)]
     landing.write_raw_table(spark.createDataFrame(rows, landing.RAW_SCHEMA), path)
-    before = set(Path(path).rglob("*.parquet"))
+    before = {file: file.read_bytes() for file in Path(path).rglob("*.parquet")}
+    own = {row[0] for row in spark.createDataFrame([("/e/7",)], "source_endpoint string").select(landing.source_bucket()).collect()}
+    for file in before:
+        if file.parent.name != f"source_bucket={min(own)}":
+            file.write_text("not a table")
     runs = spark.createDataFrame([run("new", 10, endpoint="/e/7")], RUN_SCHEMA)
     pages = spark.createDataFrame([page(1, "new", 2, "/e/7")], PAGE_SCHEMA)
     winners = landing.batch_winners(pages, runs)
     landing.replace_batches(spark, path, landing.winning_rows(landing.raw_land(pages, runs), winners), winners)
     after = set(Path(path).rglob("*.parquet"))
-    assert len({file.parent for file in before ^ after}) == 1 < len({file.parent for file in before})
+    assert len({file.parent for file in before.keys() ^ after}) == 1 < len({file.parent for file in before})
+    for file in before.keys() & after:
+        file.write_bytes(before[file])
     counts = {r.source_endpoint: r["count"] for r in landing.read_raw_table(spark, path).groupBy("source_endpoint").count().collect()}
     assert counts == {f"/e/{i}": 2 if i == 7 else 1 for i in range(40)}
 

@@ -5,10 +5,12 @@ import shutil
 import tempfile
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from skymart import jobs, oracles
 from skymart.sources import tables
 from skymart.streaming import ingest, live
+from skymart.streaming.keyed import KeyedTable
 from skymart.streaming.sources import table_pattern
 from tests.compare import assert_same, duck
 
@@ -92,3 +94,18 @@ def test_stream_audits_every_run(spark, odd_dir):
     pages = tables.api_pages(spark, odd_dir)
     job.run(ingest.page_stream(spark, table_pattern(tables.table_path(odd_dir, "api_pages")), "*.parquet"), pages)
     assert_same(spark.read.parquet(job.audit_path), duck(odd_dir), oracles.sql("run_audit"))
+
+
+def test_live_table_opens_only_the_days_of_a_micro_batch(spark, tmp_path):
+    """What is stored for another day is overwritten with made-up text, which no reader would survive."""
+    table = KeyedTable(spark, str(tmp_path), ["k"], "day", lambda rows: rows.groupBy("k", "day").agg(F.sum("n").alias("n")))
+    schema = "k string, day string, n long"
+    table.merge(spark.createDataFrame([("a", "1", 1), ("b", "2", 1)], schema), 0)
+    stored = {file: file.read_bytes() for file in tmp_path.rglob("*.parquet") if file.parent.name == "__part=p1"}
+    assert len(stored) == 2
+    for file in stored:
+        file.write_text("not a table")
+    table.merge(spark.createDataFrame([("b", "2", 5), ("c", "2", 1)], schema), 1)
+    for file, content in stored.items():
+        file.write_bytes(content)
+    assert {tuple(row) for row in table.read().select("k", "n").collect()} == {("a", 1), ("b", 6), ("c", 1)}
