@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from itertools import combinations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skymart.llm.words import map_rows
@@ -133,6 +133,12 @@ def usual_bins(x: np.ndarray) -> np.ndarray:
     return np.log(((x**2).mean(0) * BINS + 0.05) / 1.05)
 
 
+def drawn(key: Column, share: Column) -> Column:
+    """Whether a row is in a sample of this share of all rows, by hashes of its key; a trillionth is not too small a share."""
+    millionths = F.pmod(F.xxhash64(key), F.lit(1_000_000)) + F.pmod(F.xxhash64(key, F.lit(0)), F.lit(1_000_000)) / 1_000_000
+    return millionths < 1_000_000 * share
+
+
 def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id", sample_rows: int = 2000) -> LanguageModel:
     """Learn from labelled texts; rows with a null text or language and texts without letters teach nothing.
 
@@ -143,9 +149,8 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", key: str =
     sizes = {row[0]: row[1] for row in labelled.groupBy(lang).count().collect()}
     if not sizes:
         return LanguageModel(None, {}, {})
-    each, ticket = sample_rows / len(sizes), F.pmod(F.xxhash64(key), F.lit(1_000_000))
-    rates = F.create_map(*(F.lit(x) for name, n in sizes.items() for x in (name, int(1_000_000 * min(1.0, each / n)))))
-    sample = labelled.filter(ticket < rates[F.col(lang)]).select(text, lang)
+    shares = F.create_map(*(F.lit(x) for name, n in sizes.items() for x in (name, min(1.0, sample_rows / len(sizes) / n))))
+    sample = labelled.filter(drawn(F.col(key), shares[F.col(lang)])).select(text, lang)
 
     def vectors() -> Callable[..., tuple | None]:
         return lambda t, label: None if (x := features(t)) is None else (label, x.tobytes())
