@@ -6,6 +6,9 @@ return documents with the columns they were given.
 
 from __future__ import annotations
 
+import contextlib
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +18,8 @@ from skymart.sources.tables import read_table
 
 #: Column with a row's own number inside a stage.
 ROW = "__row"
+#: Most files whose names are sent to every task, about 20 MB.
+MOST_FILES = 100_000
 #: Texts less familiar than this are noise or in a language that nobody taught. Held-out labelled documents have 1.2
 #: or more and plain prose in their languages 0.85; with a language left out of the teaching, its documents have
 #: 0.2 or less in the median and, unless they are short, seldom over 0.6.
@@ -27,8 +32,19 @@ def _resized(docs: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
-    """The documents with a number for each row, stored so that it stays the same: doc_id may be null or repeated."""
-    return session.stored(docs.withColumn(ROW, F.monotonically_increasing_id()))
+    """The documents with a number for each row that stays the same at every reading: doc_id may be null or repeated.
+
+    It is the row's place in its file, counted on from file to file. Rows that come straight from no file, or from too
+    many, are stored with a number instead.
+    """
+    files = []
+    with contextlib.suppress(AnalysisException):
+        placed = docs.select("*", F.col("_metadata.file_path").alias("__file"), F.col("_metadata.row_index").alias("__place"))
+        files = placed.select("__file").distinct().limit(MOST_FILES + 1).collect()
+    if not 0 < len(files) <= MOST_FILES:
+        return session.stored(docs.withColumn(ROW, F.monotonically_increasing_id()))
+    starts = docs.sparkSession.createDataFrame([(path, number << 40) for number, (path,) in enumerate(sorted(files))], "__file string, __start long")
+    return placed.join(F.broadcast(starts), "__file").withColumn(ROW, F.col("__start") + F.col("__place")).drop("__file", "__place", "__start")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -1,18 +1,23 @@
 """Stages of the corpus pipeline on made-up documents."""
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from skymart.llm import jobs
 
 
-def test_null_and_repeated_ids_pass_every_stage_once(spark):
-    """Made-up texts and addresses."""
+@pytest.mark.parametrize("in_files", [False, True])
+def test_null_and_repeated_ids_pass_every_stage_once(spark, tmp_path, in_files):
+    """Made-up texts and addresses, given as rows or as a table of several files."""
     schema = "doc_id long, text string, lang string, source string, n_chars long"
     texts = {7: "write to someone@example.org about the garden and the old house by the lake",
              None: "other@example.org sells apples, pears and plums at the market every week"}
     rows = [(7, texts[7], "en", "a", 0)] * 3 + [(None, texts[None], "en", "a", 0), (None, None, "en", "a", 0), (9, texts[7], "en", "b", 0)]
     docs = spark.createDataFrame(rows, schema)
+    if in_files:
+        docs.repartition(3).write.parquet(str(tmp_path / "docs"))
+        docs = spark.read.parquet(str(tmp_path / "docs"))
     kept = corpus_pipeline.keep_one_of_near_copies(spark, docs, "")
     assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == sorted([(7, texts[7]), (None, texts[None]), (None, None)], key=str)
     masked = [r.text for r in corpus_pipeline.mask_personal_data(spark, docs, "").collect()]
