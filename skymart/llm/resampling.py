@@ -71,6 +71,18 @@ def _frequent(counts: Counter, most: int) -> Counter:
     return Counter(dict(counts.most_common(most)))
 
 
+def _most_frequent(counted: DataFrame, most: int) -> list[bytes]:
+    """The features above the lowest frequency, in steps of a fifth, that no more than ``most`` of them reach."""
+    step = F.floor(4 * F.log2("n"))
+    held, least = 0, math.inf
+    for at, n in sorted(counted.groupBy(step.alias("step")).count().collect(), reverse=True):
+        held += n
+        if held > most:
+            break
+        least = at
+    return [bytes(r.feature) for r in counted.filter(step >= least).select("feature").collect()]
+
+
 def vocabulary(docs: DataFrame, text: str, buckets: int) -> Vocabulary:
     """The words and pairs that are frequent over all texts.
 
@@ -93,8 +105,7 @@ def vocabulary(docs: DataFrame, text: str, buckets: int) -> Vocabulary:
                                              ["length", "feature", "n"])
 
     found = stored(docs.select(text).mapInArrow(count, "length int, feature binary, n long").groupBy("length", "feature").agg(F.sum("n").alias("n")))
-    words, pairs = ([bytes(r.feature) for r in found.filter(F.col("length") == length).orderBy(F.desc("n"), "feature").limit(most).collect()]
-                    for length, most in ((1, HEAD_WORDS), (2, HEAD_PAIRS)))
+    words, pairs = (_most_frequent(found.filter(F.col("length") == length), most) for length, most in ((1, HEAD_WORDS), (2, HEAD_PAIRS)))
     return Vocabulary(words, pairs, buckets)
 
 
