@@ -54,11 +54,17 @@ def sketches(docs: DataFrame, key: str, text: str, width: int, bands: int, rows:
 
 
 def _links_to_first(shared: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links (src, dst) between the first document of each band and its others."""
-    first = shared.groupBy("band").agg(F.min(F.struct("id", "size", "common")).alias("first"))
+    """Links (src, dst) between the first document of each band and its others.
+
+    Two documents alone in a band are always compared. In larger bands, a document is compared only with the smallest of
+    the first ones it meets, so that a large group of near copies, which shares many bands, makes one pair each.
+    """
+    first = shared.groupBy("band").agg(F.min(F.struct("id", "size", "common")).alias("first"), (F.count("*") == 2).alias("alone"))
     most = F.least("common", "first.common")
     pairs = shared.join(first, "band").filter((F.col("id") != F.col("first.id")) & (100 * most >= percent * (F.col("size") + F.col("first.size") - most)))
-    both = (pairs.select(F.col("first.id").alias("src"), F.col("id").alias("dst")).distinct()
+    met = pairs.groupBy(F.col("id").alias("dst")).agg(
+        F.min(F.when(~F.col("alone"), F.col("first.id"))).alias("least"), F.collect_set(F.when(F.col("alone"), F.col("first.id"))).alias("others"))
+    both = (met.select(F.explode(F.array_distinct(F.array_compact(F.concat("others", F.array("least"))))).alias("src"), "dst")
             .join(sets.toDF("dst", "codes"), "dst").join(sets.toDF("src", "others"), "src"))
     common = F.size(F.array_intersect("codes", "others"))
     return both.filter(100 * common >= percent * (F.size("codes") + F.size("others") - common)).select("src", "dst")
