@@ -15,11 +15,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skymart.llm.vectors import random_rows, usable_vectors
+from skymart.llm.words import small_batches
 from skymart.session import checkpointed
 
 #: Vectors in one random group, and queries whose vectors are sent to every task at once.
 GROUP = 2048
 QUERY_BLOCK = 20_000
+#: Queries that are compared with all vectors at once, where the graph gave them too few.
+SCAN_BLOCK = 1000
 
 _NEAR = "id long, near array<struct<gap: float, id: long>>"
 
@@ -158,6 +161,40 @@ def _walk(queries: DataFrame, graph: DataFrame, vectors: DataFrame, beam: int) -
     return state.filter("query != id").select("query", "id", "score")
 
 
+def _scan(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
+    """(query, id, score): each task's ``k`` nearest vectors to every query, among which are the nearest of all."""
+    rows = sorted(map(tuple, queries.select("id", "vector").collect()))
+    ids, points = np.array([row[0] for row in rows]), np.array([row[1] for row in rows], np.float64)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best_ids, best = np.zeros((len(ids), 0), np.int64), np.zeros((len(ids), 0))
+        for batch in small_batches(batches):
+            others = batch.column("id").to_numpy()
+            scores = points @ batch.column("vector").flatten().to_numpy().reshape(batch.num_rows, -1).astype(np.float64).T
+            scores[ids[:, None] == others] = -np.inf
+            best_ids, best = np.hstack((best_ids, np.tile(others, (len(ids), 1)))), np.hstack((best, scores))
+            first = np.lexsort((best_ids, -best))[:, :k]
+            best_ids, best = np.take_along_axis(best_ids, first, 1), np.take_along_axis(best, first, 1)
+        query, place = np.nonzero(best > -np.inf)
+        yield pa.RecordBatch.from_arrays([pa.array(ids[query]), pa.array(best_ids[query, place]), pa.array(best[query, place])], ["query", "id", "score"])
+
+    return vectors.mapInArrow(score, "query long, id long, score double")
+
+
+def _completed(found: DataFrame, queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
+    """What the walks found, but for queries that met fewer than ``k`` vertices the nearest of all vectors.
+
+    Few vectors are so far from all others that the graph does not lead on from them.
+    """
+    enough = found.groupBy("query").count().filter(F.col("count") >= min(k, vectors.count() - 1)).select(F.col("query").alias("id"))
+    short = checkpointed(queries.join(enough, "id", "left_anti"))
+    blocks = -(-short.count() // SCAN_BLOCK)
+    whole = found.join(short.select(F.col("id").alias("query")), "query", "left_anti") if blocks else found
+    for block in range(blocks):
+        whole = whole.unionByName(_scan(short.filter(F.pmod(F.xxhash64("id"), F.lit(blocks)) == block), vectors, k))
+    return whole
+
+
 def nearest_neighbours(df: DataFrame, is_query: str, key: str = "vec_id", vector: str = "embedding", k: int = 20, beam: int = 120) -> DataFrame:
     """The ``k`` nearest rows found for every row that the condition ``is_query`` selects: query_id, rank, ``key``, score.
 
@@ -177,7 +214,7 @@ def nearest_neighbours(df: DataFrame, is_query: str, key: str = "vec_id", vector
         blocks = 1 + queries.count() // QUERY_BLOCK
         for block in range(blocks):
             part = queries.filter(F.pmod(F.xxhash64("id"), F.lit(blocks)) == block)
-            result = result.unionByName(_walk(part, graph, vectors, beam))
+            result = result.unionByName(_completed(_walk(part, graph, vectors, beam), part, vectors, k))
     best = Window.partitionBy("query").orderBy(F.desc("score"), "id")
     return result.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k).select(
         F.col("query").alias("query_id"), "rank", F.col("id").alias(key), "score")

@@ -94,3 +94,17 @@ def test_rounds_go_on_until_lists_settle(spark, monkeypatch):
     graph = neighbours.neighbour_graph(vectors, 12, tables=2)
     lists, further = ({r.id: {n.id for n in r.near} for r in g.collect()} for g in (graph, neighbours._descend(graph, vectors, 12, 30, 15)))
     assert sum(len(near - lists[i]) for i, near in further.items()) <= 0.001 * sum(map(len, further.values()))
+
+
+@pytest.mark.parametrize("apart", [1, 10])
+def test_isolated_vectors_and_small_islands_get_all_their_neighbours(spark, apart):
+    """Made-up vectors: fifty point one way, and one or ten of them the other way."""
+    rng = np.random.default_rng(5)
+    points = np.abs(rng.standard_normal((50 + apart, 6))) + 1
+    points[:apart] *= -1
+    rows = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
+    found = {}
+    for r in neighbours.nearest_neighbours(rows, "vec_id < 12").orderBy("rank").collect():
+        found.setdefault(r.query_id, []).append(r.vec_id)
+    scores = points @ points.T
+    assert found == {q: sorted(set(range(len(points))) - {q}, key=lambda i: (-scores[q, i], i))[:20] for q in range(12)}
