@@ -474,6 +474,11 @@ def flight_state_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.publish_table(history.flight_state_periods(feed.stg), session.new_run_dir(feed.spark, "history") + "/flight_states")
 
 
+def estimate_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far estimated arrival times miss the actual ones, by hours ahead."""
+    return history.estimate_accuracy(Feed(spark, data_dir).stg)
+
+
 def status_transition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.status_transition_counts(Feed(spark, data_dir).stg)
 
@@ -493,6 +498,11 @@ def route_delay_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
     return operations.route_delay_propagation(Feed(spark, data_dir, records="tracked_flights").physical_wide)
 
 
+def delay_root_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the delays that aircraft carry from leg to leg began, over the feed that reports aircraft."""
+    return operations.delay_root_causes(Feed(spark, data_dir, records="tracked_flights").physical_wide)
+
+
 def connection_opportunities(spark: SparkSession, data_dir: str) -> DataFrame:
     return operations.connection_opportunities(Feed(spark, data_dir).physical_wide)
 

@@ -2,15 +2,17 @@
 
 Each ``plans/sql/NAME.sql`` file computes the relation NAME from the input tables (registered as views under
 their table names) or from other such relations, which it lists on a ``-- uses:`` line. ``sql(name)`` chains
-the file and everything it uses into one statement of common table expressions.
+the file and everything it uses into one statement of common table expressions. A ``-- records:`` line names the table
+of raw records that all of them read instead of ``raw_flights``.
 """
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 SQL_DIR = Path(__file__).parent / "plans" / "sql"
-INPUT_TABLES = {"raw_flights", "api_pages", "extraction_runs", "quota_watermarks", "source_schedules"}
+INPUT_TABLES = {"raw_flights", "api_pages", "extraction_runs", "quota_watermarks", "source_schedules", "tracked_flights"}
 # Relations that are building blocks rather than jobs of their own.
 HELPERS = {"stg_flights_wide", "fact_grain", "physical_wide", "operating_wide", "not_null_counts", "page_envelope",
            "page_records", "run_batch", "batch_winner", "current_watermark", "charged_run", "listing_snapshot",
@@ -21,15 +23,15 @@ def _text(name: str) -> str:
     return (SQL_DIR / f"{name}.sql").read_text()
 
 
-def _uses(name: str) -> list[str]:
+def _listed(name: str, header: str) -> list[str]:
     for line in _text(name).splitlines():
-        if line.startswith("-- uses:"):
-            return [u.strip() for u in line[len("-- uses:"):].split(",") if u.strip()]
+        if line.startswith(f"-- {header}:"):
+            return [u.strip() for u in line.split(":", 1)[1].split(",") if u.strip()]
     return []
 
 
 def _order(name: str, seen: list[str]) -> None:
-    for dep in _uses(name):
+    for dep in _listed(name, "uses"):
         if dep not in INPUT_TABLES and dep not in seen:
             _order(dep, seen)
     if name not in seen:
@@ -42,6 +44,12 @@ def _body(name: str) -> str:
 
 def sql(name: str) -> str:
     """One DuckDB statement computing ``name``."""
+    for records in _listed(name, "records"):
+        return re.sub(r"\braw_flights\b", records, _statement(name))
+    return _statement(name)
+
+
+def _statement(name: str) -> str:
     chain: list[str] = []
     _order(name, chain)
     ctes = [f"{dep} AS (\n{_body(dep)}\n)" for dep in chain[:-1]]

@@ -102,3 +102,25 @@ def flight_state_periods(stg: DataFrame) -> DataFrame:
     opened = snapshots.withColumn("opens", before.isNull() | ~before.eqNullSafe(F.col("state"))).filter("opens")
     return opened.select(*LISTING, *[F.col(f"state.{c}").alias(c) for c in STATE], F.col("ingestion_timestamp").alias("valid_from"),
                          F.lead("ingestion_timestamp").over(w).alias("valid_to"))
+
+
+TRUSTED_MINUTES = 15
+
+
+def estimate_accuracy(stg: DataFrame, trusted_minutes: int = TRUSTED_MINUTES) -> DataFrame:
+    """Per whole hour before the actual arrival, how far the arrival times estimated then were off.
+
+    The actual arrival is the one that a listing's newest snapshot with such a time reports; it is found by an aggregate that
+    combines map-side, and only snapshots with an estimate meet it. Copies of a snapshot count once.
+    """
+    keyed = stg.select(*listing_key(), "raw_id", "ingestion_timestamp", "arrival_estimated", "arrival_actual").dropna(how="any", subset=LISTING)
+    actual = keyed.filter(F.col("arrival_actual").isNotNull()).groupBy(*LISTING).agg(
+        F.min_by("arrival_actual", newest_first_key("ingestion_timestamp", "raw_id")).alias("arrived_at"))
+    estimates = keyed.filter(F.col("arrival_estimated").isNotNull()).drop("arrival_actual").dropDuplicates(["raw_id"])
+    forecasts = estimates.join(actual, LISTING).filter(F.col("ingestion_timestamp") < F.col("arrived_at"))
+    arrived = F.unix_micros("arrived_at")
+    error = (F.unix_micros("arrival_estimated") - arrived) / F.lit(60_000_000)
+    lead = F.floor((arrived - F.unix_micros("ingestion_timestamp")) / F.lit(3_600_000_000)).cast("long")
+    return forecasts.select(lead.alias("lead_hours"), error.alias("error")).groupBy("lead_hours").agg(
+        F.count("*").alias("forecasts"), F.avg("error").alias("mean_error_minutes"), F.avg(F.abs("error")).alias("mean_abs_error_minutes"),
+        (F.count_if(F.abs("error") < trusted_minutes) / F.count("*")).alias("within_15_rate"))

@@ -30,6 +30,7 @@ def gate_conflicts(wide: DataFrame, window_minutes: int = GATE_WINDOW_MINUTES) -
 
 
 LATE_MINUTES = 15
+MOST_TURNAROUND_MINUTES = 360
 
 
 def route_delay_propagation(wide: DataFrame, late: int = LATE_MINUTES) -> DataFrame:
@@ -44,24 +45,47 @@ def route_delay_propagation(wide: DataFrame, late: int = LATE_MINUTES) -> DataFr
     return counted.withColumn("propagation_rate", F.try_divide("late_departures", "reported_departures"))
 
 
-def aircraft_rotations(wide: DataFrame) -> DataFrame:
-    """Consecutive legs of each aircraft with turnaround minutes and the delay carried into the next leg.
+def leg_pairs(wide: DataFrame) -> DataFrame:
+    """Each leg that the same aircraft follows with another, and what that next leg reports.
 
     The window holds one aircraft's legs, which flying time bounds, not the data volume.
     """
     legs = wide.filter(F.col("aircraft_icao24").isNotNull() & F.col("departure_scheduled").isNotNull()
                        & F.col("arrival_scheduled").isNotNull())
     w = Window.partitionBy("aircraft_icao24").orderBy("departure_scheduled", "raw_id")
-    paired = legs.select("aircraft_icao24", "raw_id", "arrival_airport_iata", "arrival_scheduled",
+    paired = legs.select("aircraft_icao24", "raw_id", "departure_airport_iata", "departure_scheduled", "arrival_airport_iata", "arrival_scheduled",
                          F.col("arrival_delay_minutes").alias("arrival_delay"),
                          F.lead("raw_id").over(w).alias("next_raw_id"), F.lead("departure_airport_iata").over(w).alias("next_departure"),
                          F.lead("departure_scheduled").over(w).alias("next_scheduled"),
                          F.lead("departure_delay_minutes").over(w).alias("next_departure_delay"))
-    return paired.filter(F.col("next_raw_id").isNotNull()).select(
-        "aircraft_icao24", "raw_id", "next_raw_id",
-        (F.col("next_departure") == F.col("arrival_airport_iata")).alias("same_airport"),
-        calendar.whole_minutes_between(F.col("arrival_scheduled"), F.col("next_scheduled")).alias("turnaround_minutes"),
-        "arrival_delay", "next_departure_delay")
+    return (paired.filter(F.col("next_raw_id").isNotNull())
+            .withColumn("same_airport", F.col("next_departure") == F.col("arrival_airport_iata"))
+            .withColumn("turnaround_minutes", calendar.whole_minutes_between(F.col("arrival_scheduled"), F.col("next_scheduled"))))
+
+
+def aircraft_rotations(wide: DataFrame) -> DataFrame:
+    """Consecutive legs of each aircraft with turnaround minutes and the delay carried into the next leg."""
+    return leg_pairs(wide).select("aircraft_icao24", "raw_id", "next_raw_id", "same_airport", "turnaround_minutes", "arrival_delay",
+                                  "next_departure_delay")
+
+
+def delay_root_causes(wide: DataFrame, late: int = LATE_MINUTES, most_turnaround: int = MOST_TURNAROUND_MINUTES) -> DataFrame:
+    """Chains of legs over which an aircraft carried a delay along, each with the leg where it began.
+
+    A late arrival is passed on if the next leg leaves the same airport within ``most_turnaround`` minutes, late as well.
+    Chains are numbered by the rotations before them that pass nothing on, in the same window that pairs the legs.
+    """
+    passes = (F.col("same_airport") & (F.least("arrival_delay", "next_departure_delay") >= late)
+              & F.col("arrival_delay").isNotNull() & F.col("next_departure_delay").isNotNull() & (F.col("turnaround_minutes") <= most_turnaround))
+    w = Window.partitionBy("aircraft_icao24").orderBy("departure_scheduled", "raw_id")
+    judged = leg_pairs(wide).withColumn("passes", F.coalesce(passes, F.lit(False)))
+    chains = judged.withColumn("chain", F.count_if(~F.col("passes")).over(w)).filter("passes").groupBy("aircraft_icao24", "chain").agg(
+        F.min(F.struct("departure_scheduled", "raw_id", "departure_airport_iata")).alias("first"),
+        F.max(F.struct("departure_scheduled", "raw_id", "next_raw_id")).alias("last"),
+        F.count("*").alias("delayed_legs"), F.sum(F.least("arrival_delay", "next_departure_delay")).alias("carried_minutes"))
+    return chains.select("aircraft_icao24", F.col("first.raw_id").alias("first_raw_id"), F.col("last.next_raw_id").alias("last_raw_id"),
+                         F.col("first.departure_airport_iata").alias("root_airport_iata"), F.col("first.departure_scheduled").alias("started_at"),
+                         "delayed_legs", "carried_minutes")
 
 
 def connection_opportunities(wide: DataFrame, min_minutes: int = CONNECT_MIN_MINUTES,

@@ -10,7 +10,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["raw_flights", "api_pages", "extraction_runs", "quota_watermarks", "source_schedules"]
+TABLES = ["raw_flights", "api_pages", "extraction_runs", "quota_watermarks", "source_schedules", "tracked_flights"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
