@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skymart import session
-from skymart.plans import (approximate, batches, checks, control, dashboard, history, incremental, ingestion, learning, marts,
+from skymart.plans import (approximate, batches, checks, closing, control, dashboard, history, incremental, ingestion, learning, marts,
                            network, operations, physical, quality, refresh, reports, staging)
 from skymart.sources import landing, pages, tables
 from skymart.streaming import ingest as stream_landing
@@ -474,6 +474,14 @@ def flight_state_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.publish_table(history.flight_state_periods(feed.stg), session.new_run_dir(feed.spark, "history") + "/flight_states")
 
 
+def daily_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Close every flight date that is due, and show how later records restate its figures."""
+    feed = Feed(spark, data_dir)
+    days = closing.ClosedDays.create(feed.spark, session.new_run_dir(feed.spark, "closing"))
+    days.close(feed.flat)
+    return days.restatements(feed.flat)
+
+
 def estimate_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far estimated arrival times miss the actual ones, by hours ahead."""
     return history.estimate_accuracy(Feed(spark, data_dir).stg)
