@@ -8,6 +8,8 @@ them in that order settles the last piece of every beginning of every word, and
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import cached_property
+from heapq import heapify, heappop, heappush
 from itertools import pairwise
 
 import numpy as np
@@ -20,15 +22,27 @@ from skymart.llm.words import map_rows, small_batches
 SPACE = "▁"
 #: Characters of new words that one suffix array covers.
 CHUNK = 400_000
+#: Words that are relaxed one by one once so few are left that go on: arrays do not pay for them.
+FEW = 8
 
 
 def merged(symbols: list[str], ranks: dict[str, int]) -> list[str]:
     """Byte-pair encoding by definition: merge the pair of lowest rank, leftmost first, until none is known."""
-    symbols = list(symbols)
-    while pairs := [(ranks[a + b], i) for i, (a, b) in enumerate(pairwise(symbols)) if a + b in ranks]:
-        _, i = min(pairs)
-        symbols[i : i + 2] = [symbols[i] + symbols[i + 1]]
-    return symbols
+    # The last entry is an empty symbol, which joins nothing. Merged symbols become None, and their pairs in the heap void.
+    symbols: list[str | None] = [*symbols, ""]
+    after, before = list(range(1, len(symbols) + 1)), list(range(-1, len(symbols) - 1))
+    heap = [(ranks[a + b], i) for i, (a, b) in enumerate(pairwise(symbols[:-1])) if a + b in ranks]
+    heapify(heap)
+    while heap:
+        rank, i = heappop(heap)
+        if symbols[i] is None or not symbols[j := after[i]] or ranks.get(symbols[i] + symbols[j]) != rank:
+            continue
+        symbols[i], symbols[j], after[i] = symbols[i] + symbols[j], None, after[j]
+        before[after[i]] = i
+        for first in (before[i], i):
+            if first >= 0 and symbols[after[first]] and (known := ranks.get(symbols[first] + symbols[after[first]])) is not None:
+                heappush(heap, (known, first))
+    return [s for s in symbols if s]
 
 
 class PieceModel:
@@ -91,6 +105,21 @@ class PieceModel:
             open_ = open_[on]
         return apart
 
+    @cached_property
+    def _merges(self) -> tuple[dict[int, int], list[int], list[int], list[int]]:
+        return dict(zip(self.pair_keys.tolist(), self.pair_ranks.tolist(), strict=True)), self.rank.tolist(), self.left.tolist(), self.right.tolist()
+
+    def stays_apart(self, left: int, right: int) -> bool:
+        """``stay_apart`` for a single pair."""
+        pairs, rank, left_of, right_of = self._merges
+        limit = len(rank) * len(rank)
+        while pairs.get(left * len(rank) + right, limit) >= limit:
+            a, b = rank[left], rank[right]
+            if a < 0 and b < 0:
+                return True
+            limit, left, right = (a, right_of[left], right) if a > b else (b + 1, left, left_of[right])
+        return False
+
 
 def suffix_array(points: np.ndarray, depth: int) -> np.ndarray:
     """Places of a text in the order of their next ``depth`` characters at least."""
@@ -120,22 +149,27 @@ def occurrences(model: PieceModel, points: np.ndarray) -> tuple[np.ndarray, np.n
     order = suffix_array(points, model.longest)
     padded = np.concatenate((points, np.zeros(model.longest, points.dtype)))
     inside = np.arange(model.longest) < model.lengths[:-1, None]
-    rows = np.arange(len(model.points))
 
-    def bound(after_equal: bool) -> np.ndarray:
-        low, high = np.zeros(len(rows), np.int64), np.full(len(rows), len(order))
+    def bound(rows: np.ndarray, low: np.ndarray, after_equal: bool) -> np.ndarray:
+        """First place in the order, from ``low`` on, whose text does not come before each piece, or else after it."""
+        high, at = np.full(len(rows), len(order)), np.arange(len(rows))
+        pieces, within = model.points[rows], inside[rows]
         while (low < high).any():
             middle = (low + high) // 2
-            there = padded[order[np.minimum(middle, len(order) - 1)][:, None] + np.arange(model.longest)] * inside
-            first = (there != model.points).argmax(1)
-            mine, theirs = model.points[rows, first], there[rows, first]
+            there = padded[order[np.minimum(middle, len(order) - 1)][:, None] + np.arange(model.longest)] * within
+            first = (there != pieces).argmax(1)
+            mine, theirs = pieces[at, first], there[at, first]
             before = (theirs <= mine if after_equal else theirs < mine) & (low < high)
             high = np.where(before | (low >= high), high, middle)
             low = np.where(before, middle + 1, low)
         return low
 
-    start, end = bound(False), bound(True)
-    counts = end - start
+    rows = np.arange(len(model.points))
+    start = bound(rows, np.zeros(len(rows), np.int64), False)
+    there = padded[order[np.minimum(start, len(order) - 1)][:, None] + np.arange(model.longest)] * inside
+    rows = np.flatnonzero((there == model.points).all(1) & (start < len(order)))
+    start = start[rows]
+    counts = bound(rows, start, True) - start
     piece = np.repeat(rows, counts)
     return piece, order[np.arange(counts.sum()) + np.repeat(start - np.cumsum(counts) + counts, counts)]
 
@@ -154,6 +188,9 @@ def encode_words(model: PieceModel, words: list[str]) -> list[bytes]:
     new_end = np.flatnonzero(np.concatenate(([True], end[1:] != end[:-1], [True]))) if len(end) else np.zeros(1, int)
     offset = (end - begin_of[start])[new_end[:-1]]
     for a, b in pairwise(np.flatnonzero(np.concatenate(([True], offset[1:] != offset[:-1], [True]))) if len(offset) else []):
+        if b - a <= FEW:
+            _relax_one_by_one(model, *(part[new_end[a] :].tolist() for part in (piece, start, end, begin_of[start])), last)
+            break
         edge, stop = new_end[a:b], new_end[a + 1 : b + 1]
         while len(edge):
             settled = start[edge] == begin_of[start[edge]]
@@ -165,14 +202,38 @@ def encode_words(model: PieceModel, words: list[str]) -> list[bytes]:
     return _read_back(model, points, begins, sizes, last)
 
 
+def _relax_one_by_one(model: PieceModel, piece: list[int], start: list[int], end: list[int], begin: list[int], last: np.ndarray) -> None:
+    """Settle the last pieces at all further ends, for which the edges come in order."""
+    settled, apart = {}, {}
+    for p, s, e, b in zip(piece, start, end, begin, strict=True):
+        if e in settled:
+            continue
+        if s != b:
+            pair = settled.get(s, -1), p
+            if pair[0] < 0:
+                pair = int(last[s]), p
+            if pair not in apart:
+                apart[pair] = model.stays_apart(*pair)
+            if not apart[pair]:
+                continue
+        settled[e] = p
+    last[list(settled)] = list(settled.values())
+
+
 def _read_back(model: PieceModel, points: np.ndarray, begins: np.ndarray, sizes: np.ndarray, last: np.ndarray) -> list[bytes]:
     """Follow the last pieces from the end of every word to its beginning."""
     at, word, found = begins + sizes, np.arange(len(begins)), []
-    while len(word):
+    while len(word) > FEW:
         on = at > begins[word]
         at, word = at[on], word[on]
         found.append((at, last[at]))
         at = at - model.lengths[last[at]]
+    rest = []
+    for place, begin in zip(at.tolist(), begins[word].tolist(), strict=True):
+        while place > begin:
+            rest.append(place)
+            place -= int(model.lengths[last[place]])
+    found.append((np.array(rest, np.int64), last[rest]))
     at, piece = (np.concatenate(part) for part in zip(*found, strict=True))
     order = np.argsort(at)
     at, ids = at[order], model.ids[piece[order]]

@@ -33,3 +33,11 @@ def test_whole_table_gets_the_library_s_ids_and_comes_back(spark, library, odd_d
         ids = np.array(library.encode(texts[row.doc_id]), "<u4")
         assert (row.n_ids, row.ids_crc32) == (len(ids), zlib.crc32(ids.tobytes()))
         assert row.text_crc32 == zlib.crc32(texts[row.doc_id].encode())
+
+
+def test_very_long_runs_get_the_library_s_ids(library):
+    """Made-up texts of one long run each, which take seconds only if the time grows in step with their length."""
+    rng = random.Random(4)
+    texts = [" " * 300_000 + "x", "7" * 300_000, "a-" * 150_000, "".join(rng.choices("aeinorstlhd", k=300_000))]
+    found = pieces.PieceEncoder(jobs.piece_model()).encode(texts)
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [library.encode(t) for t in texts]
