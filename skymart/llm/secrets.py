@@ -5,7 +5,7 @@ Everything is built from column expressions and aggregates, so the scan stays in
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skymart.llm import spans
@@ -20,36 +20,35 @@ KINDS = [
 #: Long mixed tokens, which count as secrets only if a single owner has them, in few repositories.
 OPAQUE = ("opaque", r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{20,}", 0, 20)
 
-_FOUND = "array<struct<start: long, rank: int, kind: string, end: long, value: string>>"
-
-
 def _matches(text: Column, rank: int, kind: str, pattern: str, group: int, least: int) -> Column:
-    """Leftmost non-overlapping matches whose value is long enough, with their places.
-
-    The text between matches and the matches themselves give every start by adding up lengths.
+    """Leftmost non-overlapping matches in their order: characters since the last one, own characters, value, and whether
+    the value is long enough.
     """
     whole = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     value = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else whole
     parts = F.arrays_zip(whole.alias("whole"), value.alias("value"), F.split(text, pattern, -1).alias("before"))
+    # The last part is the text after the last match.
+    matches = F.transform(F.filter(parts, lambda p: p["whole"].isNotNull()), lambda p: F.struct(
+        F.char_length(p["before"]).alias("gap"), F.char_length(p["whole"]).alias("width"), p["value"].alias("value"),
+        (F.char_length(p["value"]) >= least).alias("fits")))
+    return F.struct(F.lit(rank).alias("rank"), F.lit(kind).alias("kind"), F.when(text.rlike(pattern), matches).alias("matches"))
 
-    def step(seen: Column, part: Column) -> Column:
-        start = seen["at"] + F.char_length(part["before"])
-        end = start + F.coalesce(F.char_length(part["whole"]), F.lit(0))
-        hit = F.struct(start.alias("start"), F.lit(rank).alias("rank"), F.lit(kind).alias("kind"), end.alias("end"),
-                       part["value"].alias("value"))
-        long_enough = F.char_length(part["value"]) >= least
-        return F.struct(end.alias("at"), F.when(long_enough, F.concat(seen["hits"], F.array(hit))).otherwise(seen["hits"]).alias("hits"))
 
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(_FOUND).alias("hits"))
-    places = F.aggregate(parts, start, lambda seen, part: step(seen, part).cast(f"struct<at: long, hits: {_FOUND}>"), lambda seen: seen["hits"])
-    return F.when(text.rlike(pattern), places).otherwise(F.array().cast(_FOUND))
+def candidates(scanned: DataFrame) -> DataFrame:
+    """One row per base match and opaque token: row, owner, repository, start, rank, kind, end, value and overlaps.
 
-
-def candidates(text: Column) -> Column:
-    """Every base match and every opaque token of a text; a null text has none."""
-    text = F.coalesce(text, F.lit(""))
-    mixed = F.filter(_matches(text, len(KINDS), *OPAQUE), lambda s: s["value"].rlike("[A-Z]") & s["value"].rlike("[a-z]"))
-    return F.concat(*(_matches(text, rank, *kind) for rank, kind in enumerate(KINDS)), mixed)
+    ``scanned`` has ``found``, the matches of every kind. Adding up lengths gives their places, in windows of one text
+    each; overlaps says whether an opaque token shares characters with a base match.
+    """
+    matches = (scanned.select("row", "owner", "repository", F.inline("found")).select("*", F.posexplode("matches").alias("place", "match"))
+               .drop("matches").repartition("row"))
+    end = F.sum(F.col("match.gap") + F.col("match.width")).over(Window.partitionBy("row", "rank").orderBy("place"))
+    is_base, value = F.col("rank") < len(KINDS), F.col("match.value")
+    hits = matches.withColumn("end", end).filter(F.col("match.fits") & (is_base | (value.rlike("[A-Z]") & value.rlike("[a-z]"))))
+    hits = hits.select("row", "owner", "repository", (F.col("end") - F.col("match.width")).alias("start"), "rank", "kind", "end", value.alias("value"))
+    reached = F.max(F.when(is_base, F.col("end"))).over(Window.partitionBy("row").orderBy("start"))
+    follows = F.min(F.when(is_base, F.col("start"))).over(Window.partitionBy("row").orderBy(F.desc("start")))
+    return hits.withColumn("overlaps", F.coalesce(reached > F.col("start"), F.lit(False)) | F.coalesce(follows < F.col("end"), F.lit(False)))
 
 
 def ownership(values: DataFrame) -> DataFrame:
@@ -71,24 +70,23 @@ def find_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text", owner
     they all of one owner. ``base`` holds the matches of the fixed patterns; n_copied counts those whose value is
     widely copied, as examples are, and n_live the others. ``found`` adds opaque tokens that only one owner holds,
     that are not widely copied and that overlap no base match. Null and empty texts have no spans; a null owner or
-    repository counts as one of its own. ``key`` must be unique for the counts to be per row.
+    repository counts as one of its own. Rows with a null or repeated key each keep their own result.
     """
+    body = F.coalesce(F.col(text), F.lit(""))
     scanned = checkpointed(docs.select(
-        F.col(key).alias("id"), F.coalesce(F.col(owner).cast("string"), F.lit("")).alias("owner"),
-        F.coalesce(F.col(repository).cast("string"), F.lit("")).alias("repository"), candidates(F.col(text)).alias("hits")))
-    hits = scanned.filter(F.size("hits") > 0).select("id", "owner", "repository", F.explode("hits").alias("hit"))
-    hits = hits.withColumn("code", F.sha2("hit.value", 256))
+        F.monotonically_increasing_id().alias("row"), F.col(key).alias("id"), F.coalesce(F.col(owner).cast("string"), F.lit("")).alias("owner"),
+        F.coalesce(F.col(repository).cast("string"), F.lit("")).alias("repository"),
+        F.array(*(_matches(body, rank, *kind) for rank, kind in enumerate([*KINDS, OPAQUE]))).alias("found")))
+    hits = candidates(scanned).withColumn("code", F.sha2("value", 256)).drop("value")
     judged = hits.join(ownership(hits), "code")
-    is_base = F.col("hit.rank") < len(KINDS)
+    is_base = F.col("rank") < len(KINDS)
     copied = (F.col("owners") >= copied_from) | (F.col("repositories") >= copied_in)
-    span = F.struct("hit.start", "hit.rank", "hit.kind", "hit.end")
-    per_doc = judged.groupBy("id").agg(
-        F.collect_set(F.when(is_base, span)).cast(spans.SPANS).alias("base"),
-        F.collect_set(F.when(~is_base & (F.col("owners") == 1) & ~copied, span)).cast(spans.SPANS).alias("more"),
+    span = F.struct("start", "rank", "kind", "end")
+    per_row = judged.groupBy("row").agg(
+        F.array_sort(F.collect_list(F.when(is_base, span))).cast(spans.SPANS).alias("base"),
+        F.array_sort(F.collect_list(F.when(is_base | ((F.col("owners") == 1) & ~copied & ~F.col("overlaps")), span))).cast(spans.SPANS).alias("found"),
         F.count_if(is_base & ~copied).alias("n_live"),
         F.count_if(is_base & copied).alias("n_copied"))
-    apart = F.filter("more", lambda m: ~F.exists("base", lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"])))
-    per_doc = per_doc.select("id", "base", F.concat("base", apart).alias("found"), "n_live", "n_copied")
-    return scanned.select("id").join(per_doc, "id", "left").select(
+    return scanned.select("row", "id").join(per_row, "row", "left").select(
         F.col("id").alias(key), F.coalesce("base", spans.none()).alias("base"), F.coalesce("found", spans.none()).alias("found"),
         F.coalesce("n_live", F.lit(0)).alias("n_live"), F.coalesce("n_copied", F.lit(0)).alias("n_copied"))
