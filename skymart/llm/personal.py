@@ -13,6 +13,7 @@ from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,18 +24,22 @@ from skymart.session import checkpointed
 KINDS = ["email", "ip", "card", "phone"]
 EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 LOCAL = frozenset(string.ascii_letters + string.digits + "._%+-")
-IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+IP = re.compile(r"(?<![0-9])[0-9]++(\.[0-9]++){3}")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 #: Values that may be identifiers: seven digits or more with separators between them; account numbers in groups of four;
 #: and seven letters and digits or more, four of them digits, with hyphens between them.
 VALUE = re.compile(r"""[0-9](?:[\x20().-]{0,2}[0-9]){6,}(?![\w-])
-    |[A-Z]{2}[0-9]{2}\x20?[A-Z0-9]{4}(?:\x20?(?=[A-Z]*[0-9])[A-Z0-9]{4})+(?:\x20?(?=[A-Z]*[0-9])[A-Z0-9]{1,3})?(?![\w-])
+    |[A-Z]{2}[0-9]{2}\x20?[A-Z0-9]{4}(?:\x20?(?=[A-Z]{0,30}[0-9])[A-Z0-9]{4})+(?:\x20?(?=[A-Z]{0,2}[0-9])[A-Z0-9]{1,3})?(?![\w-])
     |(?=(?:[A-Za-z-]*[0-9]){4})(?=[0-9-]*[A-Za-z])[A-Za-z0-9](?:-?[A-Za-z0-9]){6,}(?![\w-])""", re.VERBOSE)
 LIKELY = re.compile(rf"(?<![\w.+-])(?:{VALUE.pattern})", re.VERBOSE)
-#: Where a value can start: at a word with a digit in it or in one that hyphens join to it.
-START = re.compile(r"(?<![^\W_])(?=[A-Za-z-]*[0-9])[A-Za-z0-9]")
-BEFORE = re.compile(r"([^\W\d_]+)\W+([^\W\d_]+)\W*$")
+#: No identifier is longer.
+LONGEST = 64
+#: Letters and hyphens up to a digit, and where in them a value can start.
+TO_DIGIT = re.compile(r"(?<![A-Za-z-])[A-Za-z-]*+[0-9]")
+START = re.compile(r"(?<![^\W_])[A-Za-z0-9]")
+#: The two words before a place, read backwards from there.
+BACKWARDS = re.compile(r"\W*+([^\W\d_]++)\W++([^\W\d_]++)")
 
 
 def luhn(digits: str) -> bool:
@@ -75,11 +80,12 @@ def instances(text: str, base: list[tuple[int, int, str, int]]) -> Iterator[tupl
     """(start, end, value, pattern, is seed) of every seed and likely identifier that two words introduce."""
     taken = [(start, end) for start, _, _, end in base]
     starts, reach = [start for start, _ in taken], [-1, *accumulate((end for _, end in taken), max)]
-    free = [m.span() for m in LIKELY.finditer(text) if reach[bisect_left(starts, m.end())] <= m.start()]
+    free = [m.span() for m in LIKELY.finditer(text) if len(m[0]) <= LONGEST and reach[bisect_left(starts, m.end())] <= m.start()]
+    backwards = text[::-1] if taken or free else ""
     for seed, places in ((True, taken), (False, free)):
         for start, end in places:
-            if before := BEFORE.search(text, max(0, start - 60), start):
-                yield start, end, text[start:end], f"{before[1]} {before[2]}".lower(), seed
+            if before := BACKWARDS.match(backwards, len(text) - start):
+                yield start, end, text[start:end], f"{before[2][::-1]} {before[1][::-1]}".lower(), seed
 
 
 def occurrences(text: str, lengths: list[int]) -> Iterator[tuple[int, int, str]]:
@@ -87,8 +93,7 @@ def occurrences(text: str, lengths: list[int]) -> Iterator[tuple[int, int, str]]
 
     Unlike the likely identifiers these overlap, so that a value is also found next to other numbers.
     """
-    for match in START.finditer(text):
-        start = match.start()
+    for start in (first.start() for run in TO_DIGIT.finditer(text) for first in START.finditer(text, *run.span())):
         for length in lengths:
             if (end := start + length) > len(text):
                 break
@@ -148,6 +153,15 @@ def find_personal(docs: DataFrame, key: str = "doc_id", text: str = "text", roun
         key, "base", F.concat("base", F.coalesce(outside, spans.none())).alias("found"))
 
 
+def masked(text: str, places: list[tuple[int, int]], mark: str) -> str:
+    """The text with every character between the given places replaced."""
+    parts, at = [], 0
+    for start, end in sorted(places):
+        parts += [text[at:start], mark * (end - max(at, start))]
+        at = max(at, end)
+    return "".join([*parts, text[at:]])
+
+
 def mask_personal(docs: DataFrame, key: str = "doc_id", text: str = "text", mark: str = "*") -> DataFrame:
     """The documents with each character of their personal data replaced by ``mark``.
 
@@ -155,9 +169,12 @@ def mask_personal(docs: DataFrame, key: str = "doc_id", text: str = "text", mark
     """
     found = find_personal(docs, key, text).filter(F.size("found") > 0).select(F.col(key).alias("__id"), F.col("found").alias("__found"))
 
-    def covered(masked: object, span: object) -> object:
-        return F.overlay(masked, F.repeat(F.lit(mark), (span["end"] - span["start"]).cast("int")), (span["start"] + 1).cast("int"))
+    @F.arrow_udf("string")
+    def mask(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
+        return pa.array([t.as_py() and masked(t.as_py(), list(zip(a.as_py(), b.as_py(), strict=True)), mark)
+                         for t, a, b in zip(texts, starts, ends, strict=True)], pa.string())
 
     joined = docs.join(found, F.col(key) == F.col("__id"), "left")
-    masked = F.when(F.col("__found").isNull(), F.col(text)).otherwise(F.aggregate("__found", F.col(text), covered))
-    return joined.withColumn(text, masked).drop("__id", "__found")
+    # Only texts with personal data leave the JVM.
+    hidden = mask(F.when(F.col("__found").isNotNull(), F.col(text)), F.col("__found.start"), F.col("__found.end"))
+    return joined.withColumn(text, F.coalesce(hidden, F.col(text))).drop("__id", "__found")
