@@ -21,7 +21,7 @@ from skymart.llm.words import map_rows, small_batches
 
 SPACE = "▁"
 #: Characters of new words that one suffix array covers.
-CHUNK = 400_000
+CHUNK = 200_000
 #: Words that are relaxed one by one once so few are left that go on: arrays do not pay for them.
 FEW = 8
 
@@ -260,7 +260,7 @@ class PieceEncoder:
     that the next texts have too.
     """
 
-    def __init__(self, model: PieceModel, most_words: int = 400_000) -> None:
+    def __init__(self, model: PieceModel, most_words: int = 200_000) -> None:
         self.model, self.most_words = model, most_words
         self.known: dict[str, bytes] = {}
         self.spaces: dict[int, bytes] = {}
