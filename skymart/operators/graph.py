@@ -30,20 +30,27 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
     ``nodes`` has a ``node`` column and ``edges`` has ``src`` and ``dst``. Returns (node, component).
 
-    In each step every node takes the smallest label among its neighbours, and then the label of the node that
-    its own label names, so labels travel twice as far in every step. A star is done after the first one.
+    In each step every node takes the smallest label among its neighbours and passes it on to the node that its own label
+    names, and then takes the label of the node that its new label names. So whole groups join at once, and a long chain
+    needs few steps. A star is done after the first one.
+
+    Labels are stored as tables between steps. A checkpoint would keep Spark's size estimate of the joins behind it, which
+    the next step's joins multiply, so the driver would handle numbers with three times as many digits after every step.
     """
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    links = session.checkpointed(both.filter(F.col("src") != F.col("dst")).distinct())
-    labels = session.checkpointed(links.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("component"))
-                                  .select("node", F.least("node", "component").alias("component")))
+    links = session.stored(both.filter(F.col("src") != F.col("dst")).distinct())
+    labels = session.stored(links.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("component"))
+                            .select("node", F.least("node", "component").alias("component")))
     changed = True
     while changed:
         offers = links.join(labels.withColumnRenamed("node", "dst"), "dst").groupBy(F.col("src").alias("node")).agg(
             F.min("component").alias("offer"))
-        nearer = labels.join(offers, "node").select("node", "component", F.least("component", "offer").alias("label"))
+        told = labels.join(offers, "node").select(F.explode(F.array(
+            F.struct("node", "component", F.least("component", "offer").alias("label")),
+            F.struct(F.col("component").alias("node"), F.lit(None).alias("component"), F.col("offer").alias("label")))).alias("told"))
+        nearer = told.select("told.*").groupBy("node").agg(F.min("component").alias("component"), F.min("label").alias("label"))
         jumps = labels.select(F.col("node").alias("label"), F.col("component").alias("jump"))
-        updated = session.checkpointed(nearer.join(jumps, "label", "left").select(
+        updated = session.stored(nearer.join(jumps, "label", "left").select(
             "node", F.least("label", "jump").alias("label"), (F.least("label", "jump") < F.col("component")).alias("changed")))
         changed = not updated.filter("changed").isEmpty()
         labels = updated.select("node", F.col("label").alias("component"))

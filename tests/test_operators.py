@@ -6,9 +6,11 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from skymart import session
 from skymart.operators.bands import band_join
 from skymart.operators.checks import duplicate_groups
 from skymart.operators.dedup import asc_last, keep_first
+from skymart.operators.graph import connected_components
 from skymart.operators.lookup import lookup
 
 SETTINGS = settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
@@ -69,3 +71,14 @@ def test_band_join_matches_brute_force(spark, left, right, low, span):
     want = sorted((i, j) for i, (g1, m1) in enumerate(left) for j, (g2, m2) in enumerate(right)
                   if g1 == g2 and lo <= (m2 - m1) * 60 <= hi)
     assert got == want
+
+
+def test_components_of_long_chains_take_few_steps(spark, monkeypatch):
+    """A chain whose nodes are numbered out of order, and a pair: a step for every few nodes would never end."""
+    n, steps = 1009, []
+    monkeypatch.setattr("skymart.session.stored", lambda df, stored=session.stored: steps.append(1) or stored(df))
+    chain = spark.range(n - 1).select((F.col("id") * 353 % n).alias("src"), ((F.col("id") + 1) * 353 % n).alias("dst"))
+    pair = spark.createDataFrame([(5001, 5000)], "src long, dst long")
+    got = connected_components(spark.range(n).union(spark.range(5000, 5003)).toDF("node"), chain.union(pair))
+    assert {(r.component, r["count"]) for r in got.groupBy("component").count().collect()} == {(0, n), (5000, 2), (5002, 1)}
+    assert 0 < len(steps) <= 25
