@@ -91,8 +91,8 @@ class Ingestion:
         landing.replace_batches(self.spark, self.raw_path, landing.winning_rows(landing.raw_land(envelopes, runs), winners), winners)
         self._write(control.charged_runs(runs, decisions), self.ledger_path, number)
         self._write(control.quota_watermark_upsert(runs, watermarks, decisions=decisions), self.watermarks_path, number)
-        own_hours = landing.in_touched(landing.run_batches(runs))
-        audit = control.run_audit(runs, decisions, envelopes, self.raw().filter(own_hours))
+        own_hours = landing.read_raw_table(self.spark, self.raw_path, landing.run_batches(runs))
+        audit = control.run_audit(runs, decisions, envelopes, own_hours)
         named = audit.join(runs.select("pipeline_run_id", "source_name"), "pipeline_run_id")
         self._write(named.select("pipeline_run_id", "source_name", *AUDIT_COLUMNS[1:]), self.log_path, number)
         envelopes.unpersist()

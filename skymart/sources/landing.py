@@ -1,9 +1,10 @@
 """Landing records into the raw table and replacing whole batches idempotently.
 
-The raw table is Parquet partitioned by batch hour and by a bucket of source endpoints, so a load rewrites only the
-buckets that hold the batches it touches (dynamic partition overwrite) and leaves the files of all others alone. Each
-rewritten bucket gets a marker row (``raw_id`` NULL), which ``read_raw_table`` drops, because an overwrite with no rows
-would leave the old partition in place.
+The raw table is Parquet partitioned by batch day and by a bucket of source endpoints, so a load rewrites only the
+buckets that hold the batches it touches (dynamic partition overwrite) and leaves the files of all others alone. A table
+gains a few files a day; with one per hour and bucket, opening and committing files would take longer than their rows.
+Each rewritten bucket gets a marker row (``raw_id`` NULL), which ``read_raw_table`` drops, because an overwrite with no
+rows would leave the old partition in place.
 """
 
 from __future__ import annotations
@@ -21,11 +22,12 @@ from skymart.sources import pages as page_ops
 from skymart.sources.tables import RAW_COLUMNS
 
 BATCH = ["source_endpoint", "batch_id"]
-#: Source buckets of an hour. All raw tables share the number: a table written with another one must be rewritten.
-SOURCE_BUCKETS = 16
-PARTITION = ["batch_id", "source_bucket"]
+#: Source buckets of a day. All raw tables share the number: a table written with another one must be rewritten.
+SOURCE_BUCKETS = 4
+PARTITION = ["batch_day", "source_bucket"]
 RAW_SCHEMA = ("raw_id string, source_endpoint string, batch_id string, pipeline_run_id string, "
               "ingestion_timestamp timestamp, raw_payload string")
+STORED_SCHEMA = f"{RAW_SCHEMA}, batch_day string, source_bucket int"
 
 
 def row_uuid(salt: str, *parts: Column) -> Column:
@@ -108,10 +110,17 @@ def batch_replace_report(raw: DataFrame, pages: DataFrame, runs: DataFrame) -> D
 
 # --- the stored raw table ----------------------------------------------------------------------------------
 
-def read_raw_table(spark: SparkSession, path: str) -> DataFrame:
-    """The stored raw table, without empty-batch markers."""
-    return (spark.read.schema(RAW_SCHEMA).option("basePath", path).parquet(path)
-            .filter(F.col("raw_id").isNotNull()).select(*RAW_COLUMNS))
+def read_raw_table(spark: SparkSession, path: str, batches: DataFrame | None = None) -> DataFrame:
+    """The stored raw table, without empty-batch markers; with ``batches``, only the rows of their hours."""
+    stored = spark.read.schema(STORED_SCHEMA).option("basePath", path).parquet(path).filter(F.col("raw_id").isNotNull())
+    if batches is not None:
+        stored = stored.filter(in_touched(batches, batch_day(), "batch_id"))
+    return stored.select(*RAW_COLUMNS)
+
+
+def batch_day() -> Column:
+    """The day of a batch label, such as batch_20260624 of batch_20260624_12."""
+    return F.substring("batch_id", 1, len("batch_yyyyMMdd")).alias("batch_day")
 
 
 def source_bucket() -> Column:
@@ -126,21 +135,21 @@ def _write(df: DataFrame, path: str, mode: str) -> None:
 
 def write_raw_table(df: DataFrame, path: str) -> None:
     """Write a whole raw table."""
-    _write(df.select(*RAW_COLUMNS, source_bucket()), path, "static")
+    _write(df.select(*RAW_COLUMNS, batch_day(), source_bucket()), path, "static")
 
 
 def _markers(touched: DataFrame) -> DataFrame:
-    empty = [F.lit(None).cast("timestamp" if c == "ingestion_timestamp" else "string").alias(c) for c in RAW_COLUMNS if c != "batch_id"]
-    return touched.select("batch_id", "source_bucket", *empty)
+    empty = [F.lit(None).cast("timestamp" if c == "ingestion_timestamp" else "string").alias(c) for c in RAW_COLUMNS]
+    return touched.select(*empty, *PARTITION)
 
 
 def in_touched(batches: DataFrame, *columns: Column | str) -> Column:
-    """A filter for rows whose partition ``columns``, the batch hour unless told otherwise, have values of these batches.
+    """A filter for rows whose partition ``columns``, the batch day unless told otherwise, have values of these batches.
 
     The values are looked up first, so that a scan knows them when it is planned and opens only those partitions. A table
-    gains 24 hours a day and has a fixed number of source buckets, however much it holds.
+    gains one day or 24 hours a day and has a fixed number of source buckets, however much it holds.
     """
-    touched = batches.select(*(columns or ["batch_id"])).distinct()
+    touched = batches.select(*(columns or [batch_day()])).distinct()
     rows = touched.collect()
     return reduce(and_, (F.col(name).isin(sorted({row[name] for row in rows})) for name in touched.columns))
 
@@ -152,8 +161,8 @@ def replace_batches(spark: SparkSession, path: str, new_rows: DataFrame, winners
     partition, and swaps the partitions in with dynamic partition overwrite, which stages its output and replaces them
     only when the job commits, so the read sees the old files throughout.
     """
-    touched = winners.select("batch_id", source_bucket()).distinct()
-    stored = (spark.read.schema(f"{RAW_SCHEMA}, source_bucket int").parquet(path)
+    touched = winners.select(batch_day(), source_bucket()).distinct()
+    stored = (spark.read.schema(STORED_SCHEMA).parquet(path)
               .filter(in_touched(touched, *PARTITION) & F.col("raw_id").isNotNull()))
     kept = stored.join(touched, PARTITION, "left_semi").join(winners.select(*BATCH), BATCH, "left_anti")
-    _write(kept.unionByName(new_rows.select(*RAW_COLUMNS, source_bucket())).unionByName(_markers(touched)), path, "dynamic")
+    _write(kept.unionByName(new_rows.select(*RAW_COLUMNS, batch_day(), source_bucket())).unionByName(_markers(touched)), path, "dynamic")

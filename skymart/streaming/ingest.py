@@ -81,7 +81,7 @@ class StreamingIngestion:
                         "execution_start timestamp, epoch int")
         touched = (spark.read.schema(owner_schema).option("basePath", self.owners_path)
                    .parquet(f"{self.owners_path}/{epoch}").select(*landing.BATCH).distinct())
-        in_touched_hours = landing.in_touched(touched)
+        in_touched_hours = landing.in_touched(touched, "batch_id")
         all_owners = spark.read.schema(owner_schema).option("basePath", self.owners_path).parquet(self.owners_path)
         candidates = all_owners.filter(in_touched_hours).join(touched, landing.BATCH, "left_semi")
         winners = keep_first(candidates, landing.BATCH,

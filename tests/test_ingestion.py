@@ -98,6 +98,23 @@ def test_landing_one_batch_leaves_other_files_alone(spark, tmp_path):
     assert counts == {f"/e/{i}": 2 if i == 7 else 1 for i in range(40)}
 
 
+def test_raw_table_opens_few_partitions_a_day(spark, tmp_path):
+    """Twenty sources with a batch in every hour of a day fill the partitions of that day, not some for every hour."""
+    path = str(tmp_path / "raw")
+    stamp = dt.datetime(2026, 1, 1, tzinfo=UTC)
+    rows = [(f"id{i}-{h}", f"/e/{i}", f"batch_20260101_{h:02d}", f"old{i}", stamp, "{}") for i in range(20) for h in range(24)]
+    landing.write_raw_table(spark.createDataFrame(rows, landing.RAW_SCHEMA), path)
+    assert len({file.parent for file in Path(path).rglob("*.parquet")}) <= landing.SOURCE_BUCKETS
+    runs = spark.createDataFrame([run("new", 10, endpoint="/e/7")], RUN_SCHEMA)
+    pages = spark.createDataFrame([page(1, "new", 2, "/e/7")], PAGE_SCHEMA)
+    winners = landing.batch_winners(pages, runs)
+    replaced = winners.first().batch_id
+    landing.replace_batches(spark, path, landing.winning_rows(landing.raw_land(pages, runs), winners), winners)
+    kept = {(r.raw_id, r.batch_id) for r in landing.read_raw_table(spark, path).filter("pipeline_run_id != 'new'").collect()}
+    assert kept == {(r[0], r[2]) for r in rows if (r[1], r[2]) != ("/e/7", replaced)}
+    assert {(r.source_endpoint, r.batch_id) for r in landing.read_raw_table(spark, path, winners).collect()} == {(f"/e/{i}", replaced) for i in range(20)}
+
+
 def test_drops_end_in_the_same_raw_table_as_one_run(spark, sf_small, monkeypatch):
     states = []
     create = Ingestion.create.__func__
