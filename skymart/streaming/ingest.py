@@ -4,9 +4,9 @@ Each micro-batch of page files is processed in ``foreachBatch``:
 
 1. unloadable pages are written to the page quarantine;
 2. the runs owning loadable pages and the records of those pages are stored under the micro-batch's epoch,
-   both partitioned by batch hour so later micro-batches read only the hours they touch;
+   both partitioned by batch day so later micro-batches read only the days they touch;
 3. for every batch the micro-batch touched, the winning run is chosen again from all owners seen so far
-   (latest ``execution_start``, then run id), and the batch's partition of the raw table is rewritten with
+   (latest ``execution_start``, then run id), and the batch's rows in the raw table are replaced with
    that run's stored records, so the latest run wins whatever order the files arrive in.
 
 A later micro-batch can replace a run that an earlier one landed, so the audit is written once the stream is
@@ -72,24 +72,26 @@ class StreamingIngestion:
         loadable = page_ops.with_envelope(pages).filter("loadable").select("pipeline_run_id").distinct()
         owners = landing.run_batches(self.runs).join(loadable, "pipeline_run_id").select(
             F.col("run_endpoint").alias("source_endpoint"), "batch_id", "pipeline_run_id", "execution_start")
-        owners.hint("rebalance", "batch_id").write.mode("overwrite").partitionBy("batch_id").parquet(
+        owners = owners.withColumn("batch_day", landing.batch_day())
+        owners.hint("rebalance", "batch_day").write.mode("overwrite").partitionBy("batch_day").parquet(
             f"{self.owners_path}/{epoch}")
         landed = landing.raw_land(pages, self.runs, dt.datetime.now(dt.timezone.utc), salt=f"{self.root}|{epoch_id}")
-        landed.hint("rebalance", "batch_id").write.mode("overwrite").partitionBy("batch_id").parquet(f"{self.records_path}/{epoch}")
+        landed = landed.withColumn("batch_day", landing.batch_day())
+        landed.hint("rebalance", "batch_day").write.mode("overwrite").partitionBy("batch_day").parquet(f"{self.records_path}/{epoch}")
 
         owner_schema = ("source_endpoint string, batch_id string, pipeline_run_id string, "
-                        "execution_start timestamp, epoch int")
+                        "execution_start timestamp, epoch int, batch_day string")
         touched = (spark.read.schema(owner_schema).option("basePath", self.owners_path)
                    .parquet(f"{self.owners_path}/{epoch}").select(*landing.BATCH).distinct())
-        in_touched_hours = landing.in_touched(touched, "batch_id")
+        in_touched_days = landing.in_touched(touched)
         all_owners = spark.read.schema(owner_schema).option("basePath", self.owners_path).parquet(self.owners_path)
-        candidates = all_owners.filter(in_touched_hours).join(touched, landing.BATCH, "left_semi")
+        candidates = all_owners.filter(in_touched_days).join(touched, landing.BATCH, "left_semi")
         winners = keep_first(candidates, landing.BATCH,
                                      [F.col("execution_start").desc(), F.col("pipeline_run_id").desc()]).select(
             *landing.BATCH, F.col("pipeline_run_id").alias("winning_run_id"))
-        records = spark.read.schema(landing.RAW_SCHEMA + ", epoch int").option("basePath", self.records_path).parquet(
+        records = spark.read.schema(landing.RAW_SCHEMA + ", epoch int, batch_day string").option("basePath", self.records_path).parquet(
             self.records_path)
-        new_rows = records.filter(in_touched_hours).join(winners, landing.BATCH).filter(
+        new_rows = records.filter(in_touched_days).join(winners, landing.BATCH).filter(
             F.col("pipeline_run_id") == F.col("winning_run_id")).select(*landing.RAW_COLUMNS)
         landing.replace_batches(spark, self.raw_path, new_rows, winners)
 

@@ -12,6 +12,7 @@ from skymart import jobs
 from skymart.plans import control
 from skymart.plans.ingestion import Ingestion
 from skymart.sources import landing
+from skymart.streaming.ingest import StreamingIngestion
 from tests.test_scenarios import PAGE_SCHEMA, RUN_SCHEMA, UTC, WM_SCHEMA, page, run, wm
 
 
@@ -115,6 +116,19 @@ def test_raw_table_opens_few_partitions_a_day(spark, tmp_path):
     assert {(r.source_endpoint, r.batch_id) for r in landing.read_raw_table(spark, path, winners).collect()} == {(f"/e/{i}", replaced) for i in range(20)}
 
 
+def test_stream_stores_landings_by_day(spark, tmp_path):
+    """A micro-batch with pages of every hour of a day writes one partition of owners and one of records."""
+    runs = spark.createDataFrame([run(f"r{h}", h) for h in range(24)], RUN_SCHEMA)
+    pages = spark.createDataFrame([page(h, f"r{h}", 2) for h in range(24)], PAGE_SCHEMA)
+    job = StreamingIngestion(spark, str(tmp_path), runs, spark.createDataFrame([wm(0, "2026-01")], WM_SCHEMA))
+    job.start_from(spark.createDataFrame([], landing.RAW_SCHEMA))
+    job.process(pages, 0)
+    for path in (job.owners_path, job.records_path):
+        assert len({file.parent for file in Path(path).rglob("*.parquet")}) == 1
+    counts = landing.read_raw_table(spark, job.raw_path).groupBy("batch_id").count().collect()
+    assert len(counts) == 24 and {r["count"] for r in counts} == {2}
+
+
 def test_drops_end_in_the_same_raw_table_as_one_run(spark, sf_small, monkeypatch):
     states = []
     create = Ingestion.create.__func__
