@@ -16,21 +16,20 @@ from skymart.plans import staging
 TIME_KEYS = ["scheduled", "estimated", "actual"]
 
 
-def _bad_time(v: Column, path: str) -> Column:
-    text = payload.text_at(v, path)
-    return text.isNotNull() & payload.instant_at(v, path).isNull()
+def _unreadable(path: str, column: str) -> Column:
+    """Whether the record has a text at ``path`` that its staged column could not take."""
+    return payload.recorded_text(path).isNotNull() & F.col(column).isNull()
 
 
-def rejection_reasons(v: Column) -> Column:
-    """The failed rule codes of one record, in rule order; an empty array for a valid record."""
-    date_text = payload.text_at(v, "$.flight_date")
+def rejection_reasons() -> Column:
+    """The failed rule codes of one flattened record, in rule order; an empty array for a valid record."""
     rules = [
-        ("missing_flight_date", date_text.isNull()),
-        ("bad_flight_date", date_text.isNotNull() & payload.date_at(v, "$.flight_date").isNull()),
-        ("missing_departure_airport", payload.text_at(v, "$.departure.iata").isNull()),
-        ("missing_arrival_airport", payload.text_at(v, "$.arrival.iata").isNull()),
-        ("bad_delay", _any([~payload.text_at(v, f"$.{s}.delay").rlike(payload.NUMBER_PATTERN) for s in payload.SIDES])),
-        ("bad_timestamp", _any([_bad_time(v, f"$.{s}.{k}") for s in payload.SIDES for k in TIME_KEYS])),
+        ("missing_flight_date", payload.recorded_text("$.flight_date").isNull()),
+        ("bad_flight_date", _unreadable("$.flight_date", "flight_date")),
+        ("missing_departure_airport", F.col("departure_airport_iata").isNull()),
+        ("missing_arrival_airport", F.col("arrival_airport_iata").isNull()),
+        ("bad_delay", _any([~payload.recorded_text(f"$.{s}.delay").rlike(payload.NUMBER_PATTERN) for s in payload.SIDES])),
+        ("bad_timestamp", _any([_unreadable(f"$.{s}.{k}", f"{s}_{k}") for s in payload.SIDES for k in TIME_KEYS])),
     ]
     return F.array_compact(F.array(*[F.when(cond, F.lit(code)) for code, cond in rules]))
 
@@ -41,8 +40,9 @@ def _any(conds: list[Column]) -> Column:
 
 
 def with_reasons(raw: DataFrame) -> DataFrame:
-    parsed = payload.with_variant(raw)
-    return parsed.withColumn("reasons", rejection_reasons(F.col(payload.VARIANT))).drop(payload.VARIANT)
+    """The flattened feed with all extra columns, and for each record its ``reasons`` and ``raw_payload``."""
+    flat = staging.flatten(raw, keep_extras=True, more=(F.col(payload.RECORD), F.col("raw_payload")))
+    return flat.withColumn("reasons", rejection_reasons()).drop(payload.RECORD)
 
 
 def quarantine_split(raw: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
@@ -53,9 +53,8 @@ def quarantine_split(raw: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
     sides are then read back by partition: filtering on the computed reasons instead would let the optimizer push the
     filter below the parse and repeat the JSON parse inside the predicate.
     """
-    flat = staging.flatten(raw, keep_extras=True, more=(rejection_reasons(F.col(payload.VARIANT)).alias("reasons"), F.col("raw_payload")))
     rejected = F.size("reasons") > 0
-    checked = flat.withColumn("raw_payload", F.when(rejected, F.col("raw_payload"))).withColumn("rejected", rejected)
+    checked = with_reasons(raw).withColumn("raw_payload", F.when(rejected, F.col("raw_payload"))).withColumn("rejected", rejected)
     checked.write.mode("overwrite").partitionBy("rejected").parquet(path)
     stored = raw.sparkSession.read.schema(checked.schema).parquet(path)
     return (stored.filter(~F.col("rejected")).drop("reasons", "raw_payload", "rejected"),

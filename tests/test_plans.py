@@ -6,7 +6,7 @@ import io
 import pytest
 
 from skymart import jobs
-from skymart.plans import marts
+from skymart.plans import marts, quality, staging
 
 PLAN_CHECKED = ["stg_flights", "stg_airports", "physical_flights", "airport_departure_delay", "delay_by_route",
                 "airline_reliability", "airport_traffic_daily", "latest_flight_status", "flight_status_history",
@@ -43,3 +43,11 @@ def test_staged_scan_reads_only_needed_columns(spark, sf_small):
     text = plan_text(feed.stg.groupBy("departure_airport_iata").count())
     schema_line = next(line for line in text.splitlines() if "ReadSchema" in line)
     assert "departure_airport_iata" in schema_line and "raw_id" not in schema_line
+
+
+def test_each_record_is_searched_once(spark, sf_small):
+    """However many of its values are staged or judged, all are read in one pass over the parsed record."""
+    raw = jobs.Feed(spark, sf_small).raw
+    staged = staging.flatten(raw).select("departure_airport_iata", "arrival_airport_iata", "departure_scheduled", "flight_status")
+    judged = quality.with_reasons(raw).select("raw_id", "reasons")
+    assert [plan_text(df).count("variant_get(") for df in (staged, judged)] == [1, 1]
