@@ -88,14 +88,24 @@ def common_counts(a: list[np.ndarray], b: list[np.ndarray]) -> np.ndarray:
     return counts
 
 
+def _band_links(shared: DataFrame) -> DataFrame:
+    """Links (src, dst) that join all documents of every band.
+
+    A document is linked with the smallest of its bands' first documents only, and that one with the others. Near copies
+    meet the same first documents in many bands, so a large group needs about one link a document, not one a band.
+    """
+    first = shared.groupBy("band").agg(F.min("id").alias("first"))
+    met = shared.join(first, "band").groupBy("id").agg(F.collect_set("first").alias("firsts"))
+    return met.select(F.array_min("firsts").alias("src"), F.explode(F.array_union("firsts", F.array("id"))).alias("dst")).filter("src != dst").distinct()
+
+
 def _links_in_blocks(shared: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links (src, dst) between components that share a band, with one link for every two components at least.
 
     Documents that bands connect are dealt to blocks, and every two blocks meet in a row of their own, so a large
     group is neither gathered in one task nor written out as pairs.
     """
-    first = shared.groupBy("band").agg(F.min("id").alias("src"))
-    groups = checkpointed(connected_components(shared.select(F.col("id").alias("node")), shared.join(first, "band").select("src", F.col("id").alias("dst"))))
+    groups = checkpointed(connected_components(shared.select(F.col("id").alias("node")), _band_links(shared)))
     sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     dealt = groups.join(sizes, "component").select(F.col("component").alias("group"), F.col("node").alias("id"), "blocks",
                                                    F.pmod(F.xxhash64("node"), F.col("blocks")).alias("block"))
