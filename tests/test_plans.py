@@ -51,3 +51,9 @@ def test_each_record_is_searched_once(spark, sf_small):
     staged = staging.flatten(raw).select("departure_airport_iata", "arrival_airport_iata", "departure_scheduled", "flight_status")
     judged = quality.with_reasons(raw).select("raw_id", "reasons")
     assert [plan_text(df).count("variant_get(") for df in (staged, judged)] == [1, 1]
+
+
+def test_fact_takes_only_its_own_columns_from_staging(spark, sf_small):
+    """Names and zones belong to the dimensions: the fact's scan does not read them, so its shuffle does not carry them."""
+    scans = [line for line in plan_text(jobs.Feed(spark, sf_small).fact).splitlines() if "ReadSchema" in line and "arrival_gate" in line]
+    assert scans and not any(name in line for line in scans for name in ("airport_name", "timezone", "aircraft_registration"))
